@@ -14,6 +14,7 @@ from radlens.operators.typing import type_patients, type_studies, with_study_mon
 from radlens.session import job_folder
 from radlens.sources.readers import read_table, read_tables
 from radlens.sources.schemas import NOT_NULL, SCHEMAS
+from radlens.plans.sql_fragments import iso_date as _d, modality_group as _group
 
 
 class SchemaViolationError(ValueError):
@@ -267,3 +268,92 @@ def partitioned_study_archive(spark: SparkSession, source_dir: str, output_dir:
     return spark.read.parquet(out).select(
         "study_id", "patient_id", "modality", "study_date", "quality_score", "report_xml",
         F.col("study_month").cast("string"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LOAD_STUDIES_SQL = f"""
+SELECT study_id, patient_id, modality, {_d('study_date')} AS study_date, quality_score, report_xml FROM studies
+"""
+
+LOAD_PATIENTS_SQL = f"SELECT patient_id, name, {_d('dob')} AS dob, gender FROM patients"
+
+
+def _null_count_sql(table: str, columns: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+        f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count, "
+        f"CAST(count(*) AS BIGINT) AS row_count FROM {table}" for c in columns)
+
+
+LOAD_TYPED_TABLES_SQL = " UNION ALL ".join(
+    _null_count_sql(t, NOT_NULL[t]) for t in ("reports", "exam_orders", "physicians", "locations"))
+
+NULL_VIOLATION_SCORECARD_SQL = (
+    "SELECT table_name, column_name, row_count, null_count, null_count / row_count AS null_fraction FROM ("
+    + " UNION ALL ".join(_null_count_sql(t, SCHEMAS[t].fieldNames()) for t in SCHEMAS) + ")")
+
+CAST_STUDY_DATES_SQL = f"""
+SELECT study_id, study_date, {_d('study_date')} AS parsed_date,
+       CASE WHEN study_date IS NULL OR regexp_full_match(study_date, '\\s*') THEN 'missing'
+            WHEN {_d('study_date')} IS NOT NULL THEN 'valid' ELSE 'invalid' END AS status
+FROM studies
+"""
+
+
+def _integrity_sql(relation: str, child: str, col: str, target: str, target_col: str) -> str:
+    return f"""
+SELECT '{relation}' AS relation, CAST(count(*) AS BIGINT) AS child_rows,
+       CAST(count(*) FILTER (WHERE c.{col} IS NOT NULL AND c.{col} NOT IN (SELECT {target_col} FROM {target}
+                                        WHERE {target_col} IS NOT NULL)) AS BIGINT) AS orphan_rows,
+       CAST(count(DISTINCT c.{col}) FILTER (WHERE c.{col} IS NOT NULL AND c.{col} NOT IN (
+            SELECT {target_col} FROM {target} WHERE {target_col} IS NOT NULL)) AS BIGINT) AS orphan_keys,
+       CAST(count(*) FILTER (WHERE c.{col} IS NULL) AS BIGINT) AS null_rows
+FROM {child} c"""
+
+
+REFERENTIAL_INTEGRITY_REPORT_SQL = " UNION ALL ".join(_integrity_sql(*r) for r in _RELATIONS)
+
+ORPHAN_REPORTS_SQL = """
+SELECT * FROM reports r WHERE NOT EXISTS (SELECT 1 FROM exam_orders o WHERE o.order_id = r.order_id)
+"""
+
+MODALITY_CODE_AUDIT_SQL = f"""
+SELECT source_table, raw_modality, {_group('raw_modality')} AS normalized_modality,
+       CAST(count(*) AS BIGINT) AS row_count
+FROM (SELECT 'studies' AS source_table, modality AS raw_modality FROM studies
+      UNION ALL SELECT 'exam_orders', modality FROM exam_orders)
+GROUP BY ALL
+"""
+
+DUPLICATE_PATIENT_IDS_SQL = """
+SELECT patient_id, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(count(DISTINCT (patient_id, name, dob, gender)) AS BIGINT) AS distinct_rows,
+       CAST(count(DISTINCT name) AS BIGINT) AS distinct_names
+FROM patients GROUP BY patient_id HAVING count(*) > 1
+"""
+
+REPORTS_INGEST_QUARANTINE_SQL = """
+SELECT *, CASE WHEN report_id IS NULL THEN 'null report_id' WHEN order_id IS NULL THEN 'null order_id'
+               WHEN report_datetime IS NULL THEN 'null report_datetime'
+               WHEN critical_finding_flag IS NULL THEN 'null critical_finding_flag'
+               WHEN report_text IS NULL THEN 'null report_text' END AS reason
+FROM reports
+WHERE report_id IS NULL OR order_id IS NULL OR report_datetime IS NULL
+   OR critical_finding_flag IS NULL OR report_text IS NULL
+"""
+
+ORDERS_INGEST_QUARANTINE_SQL = """
+SELECT *, CASE WHEN order_id IS NULL THEN 'null order_id' WHEN patient_id IS NULL THEN 'null patient_id'
+               WHEN modality IS NULL THEN 'null modality' WHEN location_id IS NULL THEN 'null location_id'
+               WHEN attending_physician_id IS NULL THEN 'null attending_physician_id' END AS reason
+FROM exam_orders
+WHERE order_id IS NULL OR patient_id IS NULL OR modality IS NULL OR location_id IS NULL
+   OR attending_physician_id IS NULL
+"""
+
+PARTITIONED_STUDY_ARCHIVE_SQL = f"""
+SELECT study_id, patient_id, modality, {_d('study_date')} AS study_date, quality_score, report_xml,
+       strftime({_d('study_date')}, '%Y-%m') AS study_month
+FROM studies
+"""

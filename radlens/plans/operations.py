@@ -12,6 +12,7 @@ from radlens.functions.timing import hours_between_exact
 from radlens.operators import aggregates, pairs
 from radlens.plans.common import as_datetime
 from radlens.sources.readers import read_table, read_tables
+from radlens.plans.sql_fragments import clean_pairs as _pairs, modality_group as _group
 
 from datetime import timedelta
 
@@ -175,3 +176,95 @@ def approx_frequent_patients(spark: SparkSession, source_dir: str, share: float
     total = studies.count()
     counts = studies.groupBy("patient_id").agg(F.count(F.lit(1)).alias("est_studies"))
     return counts.where(F.col("est_studies") > F.lit(share * total))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+DAILY_TURNAROUND_TREND_SQL = f"""
+SELECT CAST(report_datetime AS DATE) AS report_date, modality, CAST(count(*) AS BIGINT) AS total_studies,
+       sum(minutes) / (60.0 * count(*)) AS avg_turnaround_hrs,
+       CAST(count(*) FILTER (WHERE critical_finding_flag) AS BIGINT) AS critical_findings
+FROM ({_pairs()}) GROUP BY ALL
+"""
+
+ROLLING_7DAY_TURNAROUND_SQL = f"""
+WITH p AS ({_pairs()}),
+days AS (SELECT DISTINCT location_id, CAST(report_datetime AS DATE) AS report_date FROM p)
+SELECT days.location_id, days.report_date, CAST(count(*) AS BIGINT) AS window_studies,
+       sum(p.minutes) / (60.0 * count(*)) AS avg_turnaround_hrs_7d
+FROM days JOIN p ON p.location_id = days.location_id
+ AND CAST(p.report_datetime AS DATE) BETWEEN days.report_date - INTERVAL 6 DAY AND days.report_date
+GROUP BY days.location_id, days.report_date
+"""
+
+TURNAROUND_SLA_BREACH_SQL = f"""
+SELECT modality, location_id, CAST(count(*) AS BIGINT) AS total_studies,
+       CAST(count(*) FILTER (WHERE minutes / 60.0 > 24) AS BIGINT) AS breaches,
+       count(*) FILTER (WHERE minutes / 60.0 > 24) / count(*) AS breach_rate
+FROM ({_pairs()}) GROUP BY ALL
+"""
+
+MODALITY_MIX_BY_LOCATION_SQL = f"""
+SELECT location_id,
+       CAST(count(*) FILTER (WHERE g = 'CT') AS BIGINT) AS ct, CAST(count(*) FILTER (WHERE g = 'MRI') AS BIGINT) AS mri,
+       CAST(count(*) FILTER (WHERE g = 'XRAY') AS BIGINT) AS xray, CAST(count(*) FILTER (WHERE g = 'US') AS BIGINT) AS us,
+       CAST(count(*) FILTER (WHERE g = 'OTHER') AS BIGINT) AS other, CAST(count(*) AS BIGINT) AS total
+FROM (SELECT location_id, {_group('modality')} AS g FROM exam_orders) GROUP BY location_id
+"""
+
+_ALL_PAIRS = "reports r JOIN exam_orders o ON r.order_id = o.order_id"
+
+PHYSICIAN_CRITICAL_RATE_SQL = f"""
+SELECT o.attending_physician_id, CAST(count(*) AS BIGINT) AS total_studies,
+       CAST(count(*) FILTER (WHERE r.critical_finding_flag) AS BIGINT) AS critical_findings,
+       count(*) FILTER (WHERE r.critical_finding_flag) / count(*) AS critical_rate
+FROM {_ALL_PAIRS} GROUP BY o.attending_physician_id
+"""
+
+TOP_PHYSICIANS_BY_VOLUME_SQL = f"""
+SELECT location_id, CAST(rank_no AS INTEGER) AS rank_no, attending_physician_id, total_studies FROM (
+  SELECT o.location_id, o.attending_physician_id, CAST(count(*) AS BIGINT) AS total_studies,
+         row_number() OVER (PARTITION BY o.location_id ORDER BY count(*) DESC, o.attending_physician_id) AS rank_no
+  FROM {_ALL_PAIRS} GROUP BY o.location_id, o.attending_physician_id)
+WHERE rank_no <= 5
+"""
+
+PHYSICIAN_HOURLY_WORKLOAD_SQL = f"""
+SELECT o.attending_physician_id, CAST(hour(r.report_datetime) AS INTEGER) AS hour_of_day,
+       CAST(count(*) AS BIGINT) AS signed_reports
+FROM {_ALL_PAIRS} WHERE r.report_datetime IS NOT NULL GROUP BY ALL
+"""
+
+TURNAROUND_HISTOGRAM_SQL = f"""
+SELECT modality, CAST(floor(minutes / 60.0) AS BIGINT) AS bucket_hr, CAST(count(*) AS BIGINT) AS pairs
+FROM ({_pairs()}) GROUP BY ALL
+"""
+
+REPORT_LENGTH_STATS_SQL = f"""
+SELECT {_group('o.modality')} AS modality, CAST(count(*) AS BIGINT) AS reports,
+       CAST(count(*) FILTER (WHERE length(r.report_text) = 0) AS BIGINT) AS empty_reports,
+       avg(length(r.report_text)) AS avg_chars, CAST(max(length(r.report_text)) AS INTEGER) AS max_chars
+FROM {_ALL_PAIRS} GROUP BY ALL
+"""
+
+REPORT_TEXT_SEARCH_SQL = """
+SELECT report_id, order_id,
+       CAST((length(lower(report_text)) - length(replace(lower(report_text), 'effusion', ''))) / 8 AS INTEGER)
+         AS occurrences
+FROM reports WHERE contains(lower(report_text), 'effusion')
+"""
+
+OVERDUE_ORDERS_SQL = """
+SELECT o.order_id, o.modality, o.order_datetime, o.location_id, o.attending_physician_id,
+       epoch_us(TIMESTAMP '2025-12-24 00:00:00' - o.order_datetime) / 3600000000.0 AS hours_waiting
+FROM exam_orders o
+WHERE o.order_datetime <= TIMESTAMP '2025-12-23 00:00:00'
+  AND NOT EXISTS (SELECT 1 FROM reports r WHERE r.order_id = o.order_id
+                  AND r.report_datetime <= TIMESTAMP '2025-12-24 00:00:00')
+"""
+
+ADDENDUM_REPORTS_SQL = """
+SELECT order_id, CAST(count(DISTINCT report_id) AS BIGINT) AS report_count,
+       min(report_datetime) AS first_report_datetime, max(report_datetime) AS last_report_datetime
+FROM reports GROUP BY order_id HAVING count(DISTINCT report_id) >= 2
+"""

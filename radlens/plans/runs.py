@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from radlens.functions.timing import minutes_between_exact
 from radlens.sinks.audit import FAILED, STARTED, SUCCESS, latest_run_status
 from radlens.sources.readers import read_table
+from radlens.plans.sql_fragments import final_run_events as _final
 
 
 def run_audit_log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -38,3 +39,28 @@ def run_duration_stats(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_if(F.col("status") == F.lit(STARTED)).alias("unfinished"),
         F.avg(minutes).alias("avg_success_minutes"),
         F.max(minutes).alias("max_success_minutes"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+RUN_AUDIT_LOG_SQL = f"""
+SELECT job_id, job_name, start_time, end_time, status, error_message FROM ({_final()}) WHERE rk = 1
+"""
+
+STUCK_RUNS_SQL = """
+SELECT job_id, arg_min(job_name, (start_time, job_name)) AS job_name, min(start_time) AS start_time,
+       CAST(count(*) AS BIGINT) AS events
+FROM run_audit GROUP BY job_id
+HAVING count(*) FILTER (WHERE status IN ('SUCCESS', 'FAILED')) = 0
+"""
+
+RUN_DURATION_STATS_SQL = f"""
+WITH f AS (SELECT * FROM ({_final()}) WHERE rk = 1)
+SELECT job_name, CAST(count(*) AS BIGINT) AS runs,
+       CAST(count(*) FILTER (WHERE status = 'SUCCESS') AS BIGINT) AS succeeded,
+       CAST(count(*) FILTER (WHERE status = 'FAILED') AS BIGINT) AS failed,
+       CAST(count(*) FILTER (WHERE status = 'STARTED') AS BIGINT) AS unfinished,
+       avg(epoch_us(end_time - start_time) / 60000000.0) FILTER (WHERE status = 'SUCCESS') AS avg_success_minutes,
+       max(epoch_us(end_time - start_time) / 60000000.0) FILTER (WHERE status = 'SUCCESS') AS max_success_minutes
+FROM f GROUP BY job_name
+"""

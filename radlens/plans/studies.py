@@ -13,6 +13,7 @@ from radlens.operators import filters, sequences
 from radlens.operators.typing import type_patients, type_studies
 from radlens.session import job_folder
 from radlens.sources.readers import read_table, read_tables
+from radlens.plans.sql_fragments import iso_date as _d, modality_group as _group
 
 HISTORY_COLUMNS = ["study_id", "patient_id", "modality", "study_date", "quality_score",
                    "report_title", "impression", "days_since_last"]
@@ -252,3 +253,103 @@ def study_order_match(spark: SparkSession, source_dir: str, days_before: int = 3
                        F.to_date("order_datetime").alias("order_date")))
     return dated.join(ordered, ["patient_id", "modality", "order_date"], "inner") \
         .select("study_id", "order_id", "patient_id", "modality", F.col("days_before").cast("int"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_DATED = f"SELECT *, {_d('study_date')} AS d FROM studies"
+
+DAYS_SINCE_LAST_STUDY_SQL = f"""
+SELECT study_id, patient_id, d AS study_date,
+       CAST(d - lag(d) OVER (PARTITION BY patient_id ORDER BY d NULLS FIRST, study_id) AS INTEGER)
+         AS days_since_last
+FROM ({_DATED})
+"""
+
+PATIENT_AGE_AT_STUDY_SQL = f"""
+SELECT s.study_id, s.patient_id, s.d AS study_date, p.b AS dob,
+       CAST(year(s.d) - year(p.b)
+            - CASE WHEN month(s.d) * 100 + day(s.d) < month(p.b) * 100 + day(p.b) THEN 1 ELSE 0 END AS INTEGER)
+         AS age_years
+FROM ({_DATED}) s JOIN (SELECT patient_id, {_d('dob')} AS b FROM patients) p ON s.patient_id = p.patient_id
+WHERE s.d IS NOT NULL AND p.b IS NOT NULL
+"""
+
+AGE_BAND_MODALITY_COUNTS_SQL = f"""
+WITH b AS (SELECT patient_id, min({_d('dob')}) AS b FROM patients GROUP BY patient_id HAVING min({_d('dob')}) IS NOT NULL),
+a AS (SELECT s.patient_id, {_group('s.modality')} AS modality,
+             year(s.d) - year(b.b) - CASE WHEN month(s.d) * 100 + day(s.d) < month(b.b) * 100 + day(b.b)
+                                          THEN 1 ELSE 0 END AS age
+      FROM ({_DATED}) s JOIN b ON s.patient_id = b.patient_id WHERE s.d IS NOT NULL)
+SELECT CASE WHEN age < 0 THEN 'invalid' WHEN age <= 17 THEN '0-17' WHEN age <= 39 THEN '18-39'
+            WHEN age <= 64 THEN '40-64' ELSE '65+' END AS age_band,
+       modality, CAST(count(*) AS BIGINT) AS studies, CAST(count(DISTINCT patient_id) AS BIGINT) AS patients
+FROM a GROUP BY ALL
+"""
+
+REPEAT_IMAGING_30D_SQL = f"""
+WITH s AS (SELECT study_id, patient_id, {_group('modality')} AS modality, d FROM ({_DATED}) WHERE d IS NOT NULL),
+days AS (SELECT DISTINCT patient_id, modality, d FROM s),
+prev AS (SELECT *, lag(d) OVER (PARTITION BY patient_id, modality ORDER BY d) AS p FROM days)
+SELECT s.study_id, s.patient_id, s.modality, s.d AS study_date, CAST(s.d - prev.p AS INTEGER) AS days_since_prior
+FROM s JOIN prev USING (patient_id, modality, d)
+WHERE s.d - prev.p BETWEEN 1 AND 30
+"""
+
+IMAGING_EPISODES_SQL = f"""
+WITH s AS (SELECT patient_id, modality, d FROM ({_DATED}) WHERE d IS NOT NULL),
+days AS (SELECT DISTINCT patient_id, d FROM s),
+flag AS (SELECT *, CASE WHEN lag(d) OVER w IS NULL OR d - lag(d) OVER w > 30 THEN 1 ELSE 0 END AS nf
+         FROM days WINDOW w AS (PARTITION BY patient_id ORDER BY d)),
+ep AS (SELECT patient_id, d, CAST(sum(nf) OVER (PARTITION BY patient_id ORDER BY d) AS INTEGER) AS episode_no FROM flag)
+SELECT patient_id, episode_no, min(d) AS start_date, max(d) AS end_date, CAST(count(*) AS BIGINT) AS studies,
+       CAST(count(DISTINCT modality) AS BIGINT) AS modalities
+FROM s JOIN ep USING (patient_id, d) GROUP BY patient_id, episode_no
+"""
+
+STUDY_GAP_STATS_SQL = f"""
+WITH s AS (SELECT patient_id, d FROM ({_DATED}) WHERE d IS NOT NULL),
+g AS (SELECT patient_id, d, d - lag(d) OVER (PARTITION BY patient_id ORDER BY d) AS gap FROM s)
+SELECT patient_id, CAST(count(*) AS BIGINT) AS dated_studies, CAST(max(d) - min(d) AS INTEGER) AS span_days,
+       (max(d) - min(d)) / (count(*) - 1) AS mean_gap_days, CAST(coalesce(max(gap), 0) AS INTEGER) AS max_gap_days
+FROM g GROUP BY patient_id HAVING count(*) >= 2
+"""
+
+FIRST_LAST_STUDY_SQL = f"""
+WITH s AS (SELECT patient_id, study_id, d FROM ({_DATED}) WHERE d IS NOT NULL),
+m AS (SELECT patient_id, min(d) AS first_date, max(d) AS last_date, CAST(count(*) AS BIGINT) AS dated_studies
+      FROM s GROUP BY patient_id)
+SELECT m.patient_id, m.first_date,
+       (SELECT min(study_id) FROM s WHERE s.patient_id = m.patient_id AND s.d = m.first_date) AS first_study_id,
+       m.last_date,
+       (SELECT max(study_id) FROM s WHERE s.patient_id = m.patient_id AND s.d = m.last_date) AS last_study_id,
+       m.dated_studies
+FROM m
+"""
+
+QUALITY_SCORE_HISTOGRAM_SQL = f"""
+SELECT {_group('modality')} AS modality,
+       CASE WHEN quality_score IS NULL THEN NULL
+            WHEN quality_score BETWEEN 0 AND 100 THEN CAST(floor(quality_score / 10) * 10 AS INTEGER)
+            ELSE -1 END AS bucket,
+       CAST(count(*) AS BIGINT) AS studies
+FROM studies GROUP BY ALL
+"""
+
+QUALITY_OUTLIERS_BY_MODALITY_SQL = f"""
+WITH s AS (SELECT study_id, {_group('modality')} AS modality, quality_score FROM studies
+           WHERE quality_score IS NOT NULL),
+st AS (SELECT modality, avg(quality_score) AS m, stddev_pop(quality_score) AS sd FROM s GROUP BY modality)
+SELECT s.study_id, s.modality, s.quality_score, (s.quality_score - st.m) / st.sd AS z
+FROM s JOIN st USING (modality)
+WHERE st.sd > 0 AND abs((s.quality_score - st.m) / st.sd) > 3
+"""
+
+STUDY_ORDER_MATCH_SQL = f"""
+SELECT s.study_id, o.order_id, s.patient_id, {_group('s.modality')} AS modality,
+       CAST(s.d - CAST(o.order_datetime AS DATE) AS INTEGER) AS days_before
+FROM ({_DATED}) s JOIN exam_orders o
+  ON s.patient_id = o.patient_id AND {_group('s.modality')} = {_group('o.modality')}
+WHERE s.d IS NOT NULL AND o.order_datetime IS NOT NULL
+  AND s.d - CAST(o.order_datetime AS DATE) BETWEEN 0 AND 3
+"""

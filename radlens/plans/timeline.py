@@ -16,6 +16,7 @@ from radlens.operators import aggregates, filters
 from radlens.operators.typing import type_patients, type_studies
 from radlens.session import job_folder
 from radlens.sources.readers import read_table, read_tables
+from radlens.plans.sql_fragments import iso_date as _d
 
 TIMELINE_COLUMNS = ["patient_id", "name", "dob", "gender",
                     "last_ct", "last_mri", "last_xray", "total_studies"]
@@ -65,3 +66,40 @@ def join_patients(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = studies.groupBy("patient_id").agg(F.count(F.lit(1)).alias("total_studies"))
     return counts.join(type_patients(patients), "patient_id", "inner") \
         .select("patient_id", "name", "dob", "gender", "total_studies")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TIMELINE_SQL = f"""
+WITH s AS (
+  SELECT patient_id, modality, {_d('study_date')} AS d FROM studies WHERE quality_score >= 0),
+agg AS (
+  SELECT patient_id,
+         max(CASE WHEN modality = 'CT' THEN d END) AS last_ct,
+         max(CASE WHEN modality = 'MRI' THEN d END) AS last_mri,
+         max(CASE WHEN modality = 'XRAY' THEN d END) AS last_xray,
+         CAST(count(*) AS BIGINT) AS total_studies
+  FROM s GROUP BY patient_id)
+SELECT a.patient_id, p.name, {_d('p.dob')} AS dob, p.gender, a.last_ct, a.last_mri, a.last_xray, a.total_studies
+FROM agg a JOIN patients p ON a.patient_id = p.patient_id
+"""
+
+QUALITY_FILTER_SQL = "SELECT * FROM studies WHERE quality_score >= 0"
+
+LATEST_STUDY_BY_MODALITY_SQL = f"""
+SELECT patient_id,
+       max(CASE WHEN modality = 'CT' THEN {_d('study_date')} END) AS last_ct,
+       max(CASE WHEN modality = 'MRI' THEN {_d('study_date')} END) AS last_mri,
+       max(CASE WHEN modality = 'XRAY' THEN {_d('study_date')} END) AS last_xray
+FROM studies GROUP BY patient_id
+"""
+
+STUDIES_PER_PATIENT_SQL = """
+SELECT patient_id, CAST(count(*) AS BIGINT) AS total_studies FROM studies GROUP BY patient_id
+"""
+
+JOIN_PATIENTS_SQL = f"""
+SELECT c.patient_id, p.name, {_d('p.dob')} AS dob, p.gender, c.total_studies
+FROM (SELECT patient_id, CAST(count(*) AS BIGINT) AS total_studies FROM studies GROUP BY patient_id) c
+JOIN patients p ON c.patient_id = p.patient_id
+"""

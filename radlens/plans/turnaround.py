@@ -23,8 +23,16 @@ from radlens.session import job_folder
 from radlens.sinks.audit import RunLog
 from radlens.sinks.publish import current_and_archive, read_runs, write_run_partition
 from radlens.sources.readers import read_table, read_tables
+from radlens.plans.sql_fragments import clean_pairs as _pairs
+from radlens.plans.sql_fragments import modality_group as _group
+from radlens.plans.sql_fragments import turnaround_minutes as _minutes
 
 SUMMARY_JOB_NAME = "turnaround_summary_daily"
+
+# Midnights after the first and the last day of the clinical span of the
+# department's records (activity from 2024-01-01 to 2025-12-31).
+BACKFILL_START = datetime(2024, 1, 2)
+BACKFILL_END = datetime(2026, 1, 1)
 SUMMARY_KEYS = ["modality", "location_id", "attending_physician_id"]
 SUMMARY_COLUMNS = ["modality", "location_name", "physician_name",
                    "total_studies", "avg_turnaround_hrs", "critical_findings"]
@@ -227,20 +235,15 @@ def backfill_daily_summaries(spark: SparkSession, source_dir: str, start=None, e
 
     Instead of running the job once per day, each pair is expanded to the
     midnights whose lookback window contains it (days_back or days_back + 1 of
-    them), and all days aggregate in one pass. Defaults cover the data's span:
-    from the midnight after the first report to the midnight after the last.
-    Results are written with one partition per ``as_of``; rerunning a day
-    replaces only that day's partition.
+    them), and all days aggregate in one pass. The default range is the
+    midnights after each day of the clinical span (:data:`BACKFILL_START` to
+    :data:`BACKFILL_END`). Results are written with one partition per
+    ``as_of``; rerunning a day replaces only that day's partition.
     """
     reports, orders, physicians, locations = read_tables(
         spark, source_dir, "reports", "exam_orders", "physicians", "locations")
-    if start is None or end is None:
-        span = reports.agg(F.min("report_datetime").alias("lo"), F.max("report_datetime").alias("hi")).first()
-        if span.lo is None:
-            return spark.createDataFrame([], _BACKFILL_SCHEMA)
-        start = start or datetime.combine(span.lo.date() + timedelta(days=1), datetime.min.time())
-        end = end or datetime.combine(span.hi.date() + timedelta(days=1), datetime.min.time())
-    start, end = as_datetime(start), as_datetime(end)
+    start = as_datetime(start or BACKFILL_START)
+    end = as_datetime(end or BACKFILL_END)
     measured = pairs.measured_pairs(
         reports.where(F.col("report_datetime").isNotNull()), orders)
     # midnights m with m - days_back <= t <= m: from ceil(t) to floor(t + days_back days)
@@ -248,9 +251,9 @@ def backfill_daily_summaries(spark: SparkSession, source_dir: str, start=None, e
     at_midnight = F.col("report_datetime") == F.to_timestamp_ntz(F.date_format(day, "yyyy-MM-dd"))
     first = F.when(at_midnight, day).otherwise(F.date_add(day, 1))
     last = F.date_add(day, days_back)
-    lo, hi = F.lit(start.date()), F.lit(end.date())
-    expanded = (measured
-                .withColumn("_as_of_date", F.explode(F.sequence(F.greatest(first, lo), F.least(last, hi))))
+    lo, hi = F.greatest(first, F.lit(start.date())), F.least(last, F.lit(end.date()))
+    expanded = (measured.where(lo <= hi)  # sequence() would count down otherwise
+                .withColumn("_as_of_date", F.explode(F.sequence(lo, hi)))
                 .withColumn("as_of", F.to_timestamp_ntz(F.date_format("_as_of_date", "yyyy-MM-dd"))))
     summary = aggregates.summarize_pairs(expanded, ["as_of", *SUMMARY_KEYS])
     named = lookups.lookup_location(lookups.lookup_physician(summary, physicians), locations)
@@ -266,3 +269,128 @@ def backfill_daily_summaries(spark: SparkSession, source_dir: str, start=None, e
 
 
 _BACKFILL_SCHEMA = T.StructType([T.StructField("as_of", T.TimestampNTZType())] + list(SUMMARY_SCHEMA.fields))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_RECENT = ("r.report_datetime BETWEEN TIMESTAMP '2025-12-17 00:00:00' "
+           "AND TIMESTAMP '2025-12-24 00:00:00'")
+
+
+def _summary_sql(where: str) -> str:
+    return f"""
+SELECT s.modality, l.location_name, p.name AS physician_name, s.total_studies,
+       s.avg_turnaround_hrs, s.critical_findings
+FROM (SELECT modality, location_id, attending_physician_id,
+             CAST(count(*) AS BIGINT) AS total_studies,
+             sum(minutes) / (60.0 * count(*)) AS avg_turnaround_hrs,
+             CAST(count(*) FILTER (WHERE critical_finding_flag) AS BIGINT) AS critical_findings
+      FROM ({_pairs(where)}) GROUP BY ALL) s
+LEFT JOIN physicians p ON s.attending_physician_id = p.physician_id
+LEFT JOIN locations l ON s.location_id = l.location_id
+"""
+
+
+TURNAROUND_SUMMARY_SQL = _summary_sql(_RECENT)
+
+LOOKBACK_FILTER_SQL = """
+SELECT * FROM reports
+WHERE report_datetime BETWEEN TIMESTAMP '2025-12-17 00:00:00' AND TIMESTAMP '2025-12-24 00:00:00'
+"""
+
+REQUIRE_ROWS_SQL = LOOKBACK_FILTER_SQL
+
+JOIN_REPORTS_ORDERS_SQL = """
+SELECT r.report_id, r.order_id, r.report_datetime, r.critical_finding_flag, r.report_text,
+       o.patient_id, o.modality, o.order_datetime, o.location_id, o.attending_physician_id
+FROM reports r JOIN exam_orders o ON r.order_id = o.order_id
+"""
+
+QUALITY_ISSUE_LABELS_SQL = """
+SELECT r.report_id, r.order_id, r.report_datetime, o.order_datetime,
+       CASE WHEN r.report_datetime IS NULL THEN 'Missing Report Time'
+            WHEN o.order_datetime IS NULL THEN 'Missing Order Time' END AS data_quality_issue
+FROM reports r JOIN exam_orders o ON r.order_id = o.order_id
+"""
+
+CLEAN_ROWS_SQL = """
+SELECT r.report_id, r.order_id, r.report_datetime, r.critical_finding_flag,
+       o.patient_id, o.modality, o.order_datetime, o.location_id, o.attending_physician_id
+FROM reports r JOIN exam_orders o ON r.order_id = o.order_id
+WHERE r.report_datetime IS NOT NULL AND o.order_datetime IS NOT NULL
+"""
+
+NORMALIZE_MODALITY_SQL = f"SELECT order_id, modality, {_group('modality')} AS normalized_modality FROM exam_orders"
+
+LOOKUP_PHYSICIAN_SQL = """
+SELECT o.order_id, o.attending_physician_id, p.name AS physician_name
+FROM exam_orders o LEFT JOIN physicians p ON o.attending_physician_id = p.physician_id
+"""
+
+LOOKUP_LOCATION_SQL = """
+SELECT o.order_id, o.location_id, l.location_name
+FROM exam_orders o LEFT JOIN locations l ON o.location_id = l.location_id
+"""
+
+TURNAROUND_HOURS_SQL = f"""
+SELECT r.report_id, r.order_id, {_minutes('r.report_datetime', 'o.order_datetime')} / 60.0 AS turnaround_hrs
+FROM reports r JOIN exam_orders o ON r.order_id = o.order_id
+WHERE r.report_datetime IS NOT NULL AND o.order_datetime IS NOT NULL
+"""
+
+STUDY_VOLUME_SQL = f"""
+SELECT modality, location_id, attending_physician_id, CAST(count(*) AS BIGINT) AS total_studies
+FROM ({_pairs()}) GROUP BY ALL
+"""
+
+MEAN_TURNAROUND_SQL = f"""
+SELECT modality, location_id, attending_physician_id, avg(minutes / 60.0) AS avg_turnaround_hrs
+FROM ({_pairs()}) GROUP BY ALL
+"""
+
+CRITICAL_FINDINGS_SQL = f"""
+SELECT modality, location_id, attending_physician_id,
+       CAST(count(*) FILTER (WHERE critical_finding_flag) AS BIGINT) AS critical_findings
+FROM ({_pairs()}) GROUP BY ALL
+"""
+
+SUMMARY_DIFF_VS_PREVIOUS_SQL = f"""
+WITH t AS (SELECT modality, location_name, physician_name, total_studies,
+                  round(avg_turnaround_hrs, 6) AS avg_turnaround_hrs, critical_findings
+           FROM ({_summary_sql(_RECENT)})),
+     y AS (SELECT modality, location_name, physician_name, total_studies,
+                  round(avg_turnaround_hrs, 6) AS avg_turnaround_hrs, critical_findings
+           FROM ({_summary_sql("r.report_datetime BETWEEN TIMESTAMP '2025-12-16 00:00:00' "
+                               "AND TIMESTAMP '2025-12-23 00:00:00'")}))
+SELECT 'added' AS change, * FROM (SELECT * FROM t EXCEPT ALL SELECT * FROM y)
+UNION ALL
+SELECT 'removed' AS change, * FROM (SELECT * FROM y EXCEPT ALL SELECT * FROM t)
+"""
+
+SUMMARY_ROLLUP_SQL = f"""
+SELECT CAST(bit_count(CAST(grouping(modality, location_id, attending_physician_id) AS INTEGER)) AS INTEGER) AS level,
+       modality, location_id, attending_physician_id,
+       CAST(count(*) AS BIGINT) AS total_studies,
+       sum(minutes) / (60.0 * count(*)) AS avg_turnaround_hrs,
+       CAST(count(*) FILTER (WHERE critical_finding_flag) AS BIGINT) AS critical_findings
+FROM ({_pairs(_RECENT)})
+GROUP BY ROLLUP (modality, location_id, attending_physician_id)
+"""
+
+BACKFILL_DAILY_SUMMARIES_SQL = f"""
+WITH days AS (
+  SELECT CAST(d AS TIMESTAMP) AS as_of
+  FROM range(TIMESTAMP '2024-01-02 00:00:00', TIMESTAMP '2026-01-02 00:00:00', INTERVAL 1 DAY) t(d)),
+p AS ({_pairs()}),
+s AS (
+  SELECT days.as_of, p.modality, p.location_id, p.attending_physician_id,
+         CAST(count(*) AS BIGINT) AS total_studies,
+         sum(minutes) / (60.0 * count(*)) AS avg_turnaround_hrs,
+         CAST(count(*) FILTER (WHERE critical_finding_flag) AS BIGINT) AS critical_findings
+  FROM p JOIN days ON p.report_datetime BETWEEN days.as_of - INTERVAL 7 DAY AND days.as_of
+  GROUP BY ALL)
+SELECT s.as_of, s.modality, l.location_name, ph.name AS physician_name, s.total_studies,
+       s.avg_turnaround_hrs, s.critical_findings
+FROM s LEFT JOIN physicians ph ON s.attending_physician_id = ph.physician_id
+LEFT JOIN locations l ON s.location_id = l.location_id
+"""
