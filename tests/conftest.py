@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -41,9 +42,12 @@ def workdir():
 
 
 def write_tables(spark, folder: str, tables: dict[str, list[tuple]]) -> str:
-    """Write small tables built by a test as ``<folder>/<name>.parquet`` under the declared schemas."""
+    """Write small tables built by a test as single files ``<folder>/<name>.parquet``.
+
+    Rows go through the declared schemas, so types match the real feeds.
+    """
+    os.makedirs(folder, exist_ok=True)
     for name in SCHEMAS:
         rows = tables.get(name, [])
-        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.mode("overwrite") \
-            .parquet(f"{folder}/{name}.parquet")
+        pq.write_table(spark.createDataFrame(rows, SCHEMAS[name]).toArrow(), f"{folder}/{name}.parquet")
     return folder

@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from radlens.plans import ingest, operations, runs, studies, timeline, turnaround
+from radlens.plans import incremental, ingest, operations, runs, studies, timeline, turnaround
+from radlens.streaming import jobs as streaming
 
 from tests.compare import diff, duckdb_rows, spark_rows
 
@@ -67,6 +68,10 @@ JOBS = [
     (operations.report_text_search, operations.REPORT_TEXT_SEARCH_SQL),
     (runs.run_duration_stats, runs.RUN_DURATION_STATS_SQL),
     (runs.stuck_runs, runs.STUCK_RUNS_SQL),
+    (incremental.incremental_timeline_upsert, timeline.TIMELINE_SQL),
+    (streaming.timeline_stream_upsert, timeline.TIMELINE_SQL),
+    (streaming.reports_stream_turnaround, streaming.REPORTS_STREAM_TURNAROUND_SQL),
+    (streaming.audit_stream_latest_status, runs.RUN_AUDIT_LOG_SQL),
 ]
 
 
