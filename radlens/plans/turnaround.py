@@ -259,7 +259,9 @@ def backfill_daily_summaries(spark: SparkSession, source_dir: str, start=None, e
     named = lookups.lookup_location(lookups.lookup_physician(summary, physicians), locations)
     result = named.select("as_of", *SUMMARY_COLUMNS)
     out = output_dir or job_folder(spark, "backfill_daily_summaries", source_dir)
-    (result.withColumn("as_of_day", F.date_format("as_of", "yyyy-MM-dd"))
+    # One writer per day: the summaries are small after aggregation, so gathering a
+    # day's rows in one task costs little and writes one file per day partition.
+    (result.withColumn("as_of_day", F.date_format("as_of", "yyyy-MM-dd")).repartition("as_of_day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("as_of_day").parquet(out))
     stored = T.StructType(list(_BACKFILL_SCHEMA.fields) + [T.StructField("as_of_day", T.StringType())])
