@@ -135,6 +135,36 @@ def addendum_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     return agg.where(F.col("report_count") >= 2)
 
 
+def turnaround_by_order_hour(spark: SparkSession, source_dir: str, limit_hours: float = 24) -> DataFrame:
+    """Turnaround by the hour of day the order was placed, per normalized modality.
+
+    Shows which ordering hours wait longest, for rota planning: pairs, mean
+    turnaround hours and the share of pairs over ``limit_hours``.
+    """
+    m = _measured(spark, source_dir)
+    late = F.col("turnaround_minutes") > F.lit(float(limit_hours) * 60.0)
+    agg = m.groupBy("modality", F.hour("order_datetime").alias("order_hour")).agg(
+        F.count(F.lit(1)).alias("pairs"), F.sum("turnaround_minutes").alias("_minutes"),
+        F.count_if(late).alias("_late"))
+    return agg.select("modality", "order_hour", "pairs",
+                      (F.col("_minutes") / (F.col("pairs") * F.lit(60.0))).alias("avg_turnaround_hrs"),
+                      (F.col("_late") / F.col("pairs")).alias("late_share"))
+
+
+def delayed_critical_results(spark: SparkSession, source_dir: str, limit_hours: float = 1) -> DataFrame:
+    """Critical findings signed more than ``limit_hours`` after the order, per site.
+
+    A critical result should reach the referrer fast; this counts, per site
+    and normalized modality, the flagged pairs and how many were signed late,
+    with the longest delay in hours.
+    """
+    m = _measured(spark, source_dir).where(F.col("critical_finding_flag"))
+    late = F.col("turnaround_minutes") > F.lit(float(limit_hours) * 60.0)
+    return m.groupBy("location_id", "modality").agg(
+        F.count(F.lit(1)).alias("critical_pairs"), F.count_if(late).alias("late_pairs"),
+        (F.max("turnaround_minutes") / F.lit(60.0)).alias("max_delay_hrs"))
+
+
 # ---------------------------------------------------------------- sketches
 
 def approx_turnaround_quantiles(spark: SparkSession, source_dir: str, accuracy: int = 10_000) -> DataFrame:
@@ -268,3 +298,16 @@ SELECT order_id, CAST(count(DISTINCT report_id) AS BIGINT) AS report_count,
        min(report_datetime) AS first_report_datetime, max(report_datetime) AS last_report_datetime
 FROM reports GROUP BY order_id HAVING count(DISTINCT report_id) >= 2
 """
+
+TURNAROUND_BY_ORDER_HOUR_SQL = f"""
+SELECT modality, CAST(hour(order_datetime) AS INTEGER) AS order_hour, CAST(count(*) AS BIGINT) AS pairs,
+       sum(minutes) / (60.0 * count(*)) AS avg_turnaround_hrs,
+       count(*) FILTER (WHERE minutes > 24 * 60) / count(*) AS late_share
+FROM ({_pairs()}) GROUP BY ALL
+"""
+
+DELAYED_CRITICAL_RESULTS_SQL = f"""
+SELECT location_id, modality, CAST(count(*) AS BIGINT) AS critical_pairs,
+       CAST(count(*) FILTER (WHERE minutes > 60) AS BIGINT) AS late_pairs, max(minutes) / 60.0 AS max_delay_hrs
+FROM ({_pairs()}) WHERE critical_finding_flag GROUP BY ALL
+"""

@@ -217,3 +217,38 @@ def test_forecast_anomalies_clusters_and_topics_have_sane_shapes(spark, data_roo
     assert {r.cluster for r in clusters.select("cluster").distinct().collect()} <= {0, 1, 2, 3}
     topics = models.impression_topic_model(spark, source, k=4, output_dir=f"{workdir}/lda")
     assert topics.where(~F.col("topic").between(0, 3) | F.col("top_terms").isNull()).count() == 0
+
+
+def test_forecast_backtest_matches_brute_force(spark, data_root):
+    import pandas as pd
+    from datetime import timedelta
+
+    source = os.path.join(data_root, "sf0.01")
+    got = {(r.modality, r.location_id): r for r in
+           models.turnaround_forecast_backtest(spark, source, history_days=28, horizon_days=14).collect()}
+    pairs = (studies.read_table(spark, source, "reports").join(studies.read_table(spark, source, "exam_orders"), "order_id")
+             .where("report_datetime IS NOT NULL AND order_datetime IS NOT NULL")
+             .select(models.normalize_modality("modality").alias("modality"), "location_id",
+                     F.to_date("report_datetime").alias("d"),
+                     models.pairs.turnaround_minutes("report_datetime", "order_datetime").alias("m"))
+             .toPandas())
+    last = pairs.d.max()
+    cutoff = last - timedelta(days=14)
+    first = cutoff - timedelta(days=27)
+    hist = pairs[(pairs.d >= first) & (pairs.d <= cutoff)]
+    held = pairs[pairs.d > cutoff]
+    keys = set(map(tuple, hist[["modality", "location_id"]].values)) | set(map(tuple, held[["modality", "location_id"]].values))
+    assert set(got) == keys
+    for key in list(keys)[:40]:
+        h = hist[(hist.modality == key[0]) & (hist.location_id == key[1])]
+        a = held[(held.modality == key[0]) & (held.location_id == key[1])]
+        errors = []
+        for i in range(14):
+            day = cutoff + timedelta(days=i + 1)
+            same = h[pd.to_datetime(h.d).dt.weekday == day.weekday()]
+            forecast = len(same) / 4.0
+            errors.append(forecast - len(a[a.d == day]))
+        r = got[key]
+        assert r.days == 14 and r.actual_reports == len(a)
+        assert abs(r.mae_reports - sum(map(abs, errors)) / 14) < 1e-9
+        assert abs(r.bias_reports - sum(errors) / 14) < 1e-9

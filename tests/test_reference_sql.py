@@ -68,6 +68,8 @@ JOBS = [
     (operations.report_text_search, operations.REPORT_TEXT_SEARCH_SQL),
     (runs.run_duration_stats, runs.RUN_DURATION_STATS_SQL),
     (runs.stuck_runs, runs.STUCK_RUNS_SQL),
+    (operations.turnaround_by_order_hour, operations.TURNAROUND_BY_ORDER_HOUR_SQL),
+    (operations.delayed_critical_results, operations.DELAYED_CRITICAL_RESULTS_SQL),
     (incremental.incremental_timeline_upsert, timeline.TIMELINE_SQL),
     (streaming.timeline_stream_upsert, timeline.TIMELINE_SQL),
     (streaming.reports_stream_turnaround, streaming.REPORTS_STREAM_TURNAROUND_SQL),
