@@ -10,6 +10,7 @@ from radlens.functions.modality import normalize_modality
 from radlens.functions.text import CRITICAL_TERMS, mentions_any, words
 from radlens.functions.xml import parse_report, report_fields_lenient
 from radlens.operators import filters, sequences
+from radlens.operators.parallelism import spread_rows
 from radlens.operators.typing import type_patients, type_studies
 from radlens.session import job_folder
 from radlens.sources.readers import read_table, read_tables
@@ -21,7 +22,7 @@ HISTORY_COLUMNS = ["study_id", "patient_id", "modality", "study_date", "quality_
 
 def build_study_history(studies: DataFrame, min_quality: int = 0) -> DataFrame:
     """Qualifying studies with strict report fields and the gap to the previous one."""
-    qualifying = type_studies(filters.quality_filter(studies, min_quality))
+    qualifying = type_studies(spread_rows(filters.quality_filter(studies, min_quality)))
     parsed = qualifying.withColumn("_report", parse_report("report_xml"))
     with_fields = parsed.select(
         "study_id", "patient_id", "modality", "study_date", "quality_score",
@@ -47,7 +48,7 @@ def days_since_last_study(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def extract_report_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lenient extraction in the JVM with ``from_xml``."""
-    studies = read_table(spark, source_dir, "studies")
+    studies = spread_rows(read_table(spark, source_dir, "studies").select("study_id", "report_xml"))
     fields = report_fields_lenient("report_xml")
     return studies.select("study_id", fields.report_title.alias("report_title"),
                           fields.impression.alias("impression"))
@@ -55,7 +56,7 @@ def extract_report_fields(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def extract_report_fields_exact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Strict extraction, as a standard XML parser's element text."""
-    studies = read_table(spark, source_dir, "studies").select("study_id", "report_xml")
+    studies = spread_rows(read_table(spark, source_dir, "studies").select("study_id", "report_xml"))
     parsed = studies.withColumn("_r", parse_report("report_xml"))
     return parsed.select("study_id", F.col("_r.report_title").alias("report_title"),
                          F.col("_r.impression").alias("impression"))
@@ -63,7 +64,7 @@ def extract_report_fields_exact(spark: SparkSession, source_dir: str) -> DataFra
 
 def xml_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per normalized modality: unusable reports (unparseable, missing title or impression)."""
-    studies = read_table(spark, source_dir, "studies").select("modality", "report_xml")
+    studies = spread_rows(read_table(spark, source_dir, "studies").select("modality", "report_xml"))
     parsed = studies.select(normalize_modality("modality").alias("modality"),
                             parse_report("report_xml").alias("r"))
     ok = F.col("r.well_formed")
@@ -76,7 +77,7 @@ def xml_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def xml_tag_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Element names directly under the root of well-formed reports."""
-    studies = read_table(spark, source_dir, "studies").select("report_xml")
+    studies = spread_rows(read_table(spark, source_dir, "studies").select("report_xml"))
     parsed = studies.select(parse_report("report_xml").alias("r")).where(F.col("r.well_formed"))
     per_doc = parsed.select(F.col("r.root_tag").alias("root_tag"),
                             F.col("r.child_tags").alias("tags"))
@@ -93,7 +94,7 @@ def xml_tag_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def impression_keyword_flags(spark: SparkSession, source_dir: str, terms=CRITICAL_TERMS) -> DataFrame:
-    studies = read_table(spark, source_dir, "studies").select("study_id", "report_xml")
+    studies = spread_rows(read_table(spark, source_dir, "studies").select("study_id", "report_xml"))
     impression = parse_report("report_xml").impression
     return studies.select("study_id", impression.alias("impression")) \
         .withColumn("has_critical_term", mentions_any("impression", terms))
@@ -105,7 +106,7 @@ def impression_term_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     Each row contributes its words once per occurrence and once per distinct
     word; both go through one aggregate keyed by word, combined map-side.
     """
-    studies = read_table(spark, source_dir, "studies").select("report_xml")
+    studies = spread_rows(read_table(spark, source_dir, "studies").select("report_xml"))
     tokens = studies.select(words(parse_report("report_xml").impression).alias("w"))
     occurrences = tokens.select(F.explode("w").alias("word"), F.lit(1).alias("o"), F.lit(0).alias("s"))
     presence = tokens.select(F.explode(F.array_distinct("w")).alias("word"), F.lit(0).alias("o"),

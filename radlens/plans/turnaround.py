@@ -229,23 +229,15 @@ def summary_rollup(spark: SparkSession, source_dir: str, as_of=None,
             .select("level", *SUMMARY_KEYS, "total_studies", "avg_turnaround_hrs", "critical_findings"))
 
 
-def backfill_daily_summaries(spark: SparkSession, source_dir: str, start=None, end=None,
-                             days_back: int = DEFAULT_DAYS_BACK, output_dir: str | None = None) -> DataFrame:
-    """The summary as it would have run at every midnight from ``start`` to ``end``.
+def build_backfill(reports: DataFrame, orders: DataFrame, physicians: DataFrame, locations: DataFrame,
+                   start: datetime, end: datetime, days_back: int = DEFAULT_DAYS_BACK) -> DataFrame:
+    """Lazy summaries at every midnight from ``start`` to ``end``, with an ``as_of`` column.
 
     Instead of running the job once per day, each pair is expanded to the
     midnights whose lookback window contains it (days_back or days_back + 1 of
-    them), and all days aggregate in one pass. The default range is the
-    midnights after each day of the clinical span (:data:`BACKFILL_START` to
-    :data:`BACKFILL_END`). Results are written with one partition per
-    ``as_of``; rerunning a day replaces only that day's partition.
+    them), and all days aggregate in one pass.
     """
-    reports, orders, physicians, locations = read_tables(
-        spark, source_dir, "reports", "exam_orders", "physicians", "locations")
-    start = as_datetime(start or BACKFILL_START)
-    end = as_datetime(end or BACKFILL_END)
-    measured = pairs.measured_pairs(
-        reports.where(F.col("report_datetime").isNotNull()), orders)
+    measured = pairs.measured_pairs(reports.where(F.col("report_datetime").isNotNull()), orders)
     # midnights m with m - days_back <= t <= m: from ceil(t) to floor(t + days_back days)
     day = F.to_date("report_datetime")
     at_midnight = F.col("report_datetime") == F.to_timestamp_ntz(F.date_format(day, "yyyy-MM-dd"))
@@ -257,7 +249,22 @@ def backfill_daily_summaries(spark: SparkSession, source_dir: str, start=None, e
                 .withColumn("as_of", F.to_timestamp_ntz(F.date_format("_as_of_date", "yyyy-MM-dd"))))
     summary = aggregates.summarize_pairs(expanded, ["as_of", *SUMMARY_KEYS])
     named = lookups.lookup_location(lookups.lookup_physician(summary, physicians), locations)
-    result = named.select("as_of", *SUMMARY_COLUMNS)
+    return named.select("as_of", *SUMMARY_COLUMNS)
+
+
+def backfill_daily_summaries(spark: SparkSession, source_dir: str, start=None, end=None,
+                             days_back: int = DEFAULT_DAYS_BACK, output_dir: str | None = None) -> DataFrame:
+    """The summary as it would have run at every midnight from ``start`` to ``end``.
+
+    The default range is the midnights after each day of the clinical span
+    (:data:`BACKFILL_START` to :data:`BACKFILL_END`). Results are written with
+    one partition per ``as_of``; rerunning a day replaces only that day's
+    partition.
+    """
+    tables = read_tables(spark, source_dir, "reports", "exam_orders", "physicians", "locations")
+    start = as_datetime(start or BACKFILL_START)
+    end = as_datetime(end or BACKFILL_END)
+    result = build_backfill(*tables, start, end, days_back)
     out = output_dir or job_folder(spark, "backfill_daily_summaries", source_dir)
     # One writer per day: the summaries are small after aggregation, so gathering a
     # day's rows in one task costs little and writes one file per day partition.

@@ -131,8 +131,9 @@ def _strict(xml):
     return root
 
 
-def test_xml_jobs_match_the_standard_parser(spark, data_root):
-    source = os.path.join(data_root, "odd")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_xml_jobs_match_the_standard_parser(spark, data_root, scale):
+    source = os.path.join(data_root, scale)
     rows = _rows(source, "studies", ["study_id", "modality", "report_xml"])
     parsed = [(sid, m, _strict(x) if x is not None else None) for sid, m, x in rows]
     exact = Counter((sid, None if r is None else r.findtext("Title"), None if r is None else r.findtext("Impression"))
