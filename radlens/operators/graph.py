@@ -15,14 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "node",
+def connected_components(nodes: DataFrame | None, memberships: DataFrame, node: str = "node",
                          key: str = "key") -> DataFrame:
     """``node``, ``component`` (the smallest node id of its component).
 
-    ``nodes`` has one row per node; ``memberships`` has (node, key) rows.
+    ``memberships`` has (node, key) rows; ``nodes`` has one row per node, or is
+    None when every node has a membership.
     """
     links = memberships.select(node, key).distinct().checkpoint()
-    labels = nodes.select(node, F.col(node).alias("label")).distinct().checkpoint()
+    source = links if nodes is None else nodes
+    labels = source.select(node, F.col(node).alias("label")).distinct().checkpoint()
     while True:
         key_min = links.join(labels, node).groupBy(key).agg(F.min("label").alias("key_label"))
         offered = links.join(key_min, key).groupBy(node).agg(F.min("key_label").alias("offer"))
