@@ -165,6 +165,32 @@ def delayed_critical_results(spark: SparkSession, source_dir: str, limit_hours:
         (F.max("turnaround_minutes") / F.lit(60.0)).alias("max_delay_hrs"))
 
 
+def physician_turnaround_percentiles(spark: SparkSession, source_dir: str,
+                                     quantiles=(0.5, 0.9)) -> DataFrame:
+    """Exact median and 90th percentile turnaround per reading physician.
+
+    Turnaround is a whole number of minutes, so each physician's distribution is
+    an aggregate of counts per minute value (map-side combined, so a busy reader
+    is one partial row per value and partition); a running sum over those
+    values, whose number is bounded by the turnaround range rather than by the
+    volume, finds the nearest-rank value (rank ``ceil(q * n)``).
+    """
+    m = _measured(spark, source_dir)
+    per_value = m.groupBy("attending_physician_id", "turnaround_minutes").agg(F.count(F.lit(1)).alias("k"))
+    w_run = Window.partitionBy("attending_physician_id").orderBy("turnaround_minutes") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_all = Window.partitionBy("attending_physician_id")
+    ranked = per_value.select("attending_physician_id", "turnaround_minutes",
+                              F.sum("k").over(w_run).alias("cum"), F.sum("k").over(w_all).alias("n"))
+    picks = [F.min(F.when(F.col("cum") >= F.greatest(F.ceil(F.col("n") * F.lit(q)), F.lit(1)),
+                          F.col("turnaround_minutes")))
+             .alias(f"_q{i}") for i, q in enumerate(quantiles)]
+    agg = ranked.groupBy("attending_physician_id").agg(F.max("n").cast("long").alias("pairs"), *picks)
+    names = ["median_hrs" if q == 0.5 else f"p{int(round(q * 100))}_hrs" for q in quantiles]
+    return agg.select("attending_physician_id", "pairs",
+                      *[(F.col(f"_q{i}") / F.lit(60.0)).alias(name) for i, name in enumerate(names)])
+
+
 # ---------------------------------------------------------------- sketches
 
 def approx_turnaround_quantiles(spark: SparkSession, source_dir: str, accuracy: int = 10_000) -> DataFrame:
@@ -311,3 +337,9 @@ SELECT location_id, modality, CAST(count(*) AS BIGINT) AS critical_pairs,
        CAST(count(*) FILTER (WHERE minutes > 60) AS BIGINT) AS late_pairs, max(minutes) / 60.0 AS max_delay_hrs
 FROM ({_pairs()}) WHERE critical_finding_flag GROUP BY ALL
 """
+
+PHYSICIAN_TURNAROUND_PERCENTILES_SQL = f"""
+SELECT attending_physician_id, CAST(count(*) AS BIGINT) AS pairs,
+       quantile_disc(minutes, 0.5) / 60.0 AS median_hrs, quantile_disc(minutes, 0.9) / 60.0 AS p90_hrs
+FROM ({_pairs()}) GROUP BY attending_physician_id
+"""

@@ -70,6 +70,7 @@ JOBS = [
     (runs.stuck_runs, runs.STUCK_RUNS_SQL),
     (operations.turnaround_by_order_hour, operations.TURNAROUND_BY_ORDER_HOUR_SQL),
     (operations.delayed_critical_results, operations.DELAYED_CRITICAL_RESULTS_SQL),
+    (operations.physician_turnaround_percentiles, operations.PHYSICIAN_TURNAROUND_PERCENTILES_SQL),
     (incremental.incremental_timeline_upsert, timeline.TIMELINE_SQL),
     (streaming.timeline_stream_upsert, timeline.TIMELINE_SQL),
     (streaming.reports_stream_turnaround, streaming.REPORTS_STREAM_TURNAROUND_SQL),
