@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from radlens.functions.dates import ntz_literal
 from radlens.functions.modality import normalize_modality
-from radlens.functions.text import count_mentions
+from radlens.functions.text import CRITICAL_TERMS, count_mentions
 from radlens.functions.timing import hours_between_exact
 from radlens.operators import aggregates, pairs
 from radlens.plans.common import as_datetime
@@ -191,6 +191,25 @@ def physician_turnaround_percentiles(spark: SparkSession, source_dir: str,
                       *[(F.col(f"_q{i}") / F.lit(60.0)).alias(name) for i, name in enumerate(names)])
 
 
+def unflagged_critical_reports(spark: SparkSession, source_dir: str, terms=CRITICAL_TERMS) -> DataFrame:
+    """Reports whose IMPRESSION section names a critical finding but are flagged false.
+
+    A rule-based safety net next to the learned classifier: the section is the
+    text after the first ``IMPRESSION:`` header (any case); matched_term is the
+    first listed term it contains, ignoring case.
+    """
+    reports = read_table(spark, source_dir, "reports").select(
+        "report_id", "order_id", "report_datetime", "critical_finding_flag", "report_text")
+    section = F.lower(F.regexp_extract("report_text", r"(?is)impression:(.*)$", 1))
+    matched = None
+    for term in terms:
+        cond = F.contains(section, F.lit(term.lower()))
+        matched = F.when(cond, F.lit(term)) if matched is None else matched.when(cond, F.lit(term))
+    return (reports.where(~F.col("critical_finding_flag"))
+            .withColumn("matched_term", matched).where(F.col("matched_term").isNotNull())
+            .select("report_id", "order_id", "report_datetime", "matched_term"))
+
+
 # ---------------------------------------------------------------- sketches
 
 def approx_turnaround_quantiles(spark: SparkSession, source_dir: str, accuracy: int = 10_000) -> DataFrame:
@@ -343,3 +362,15 @@ SELECT attending_physician_id, CAST(count(*) AS BIGINT) AS pairs,
        quantile_disc(minutes, 0.5) / 60.0 AS median_hrs, quantile_disc(minutes, 0.9) / 60.0 AS p90_hrs
 FROM ({_pairs()}) GROUP BY attending_physician_id
 """
+
+UNFLAGGED_CRITICAL_REPORTS_SQL = """
+SELECT report_id, order_id, report_datetime, matched_term FROM (
+  SELECT *, CASE
+      WHEN contains(sec, 'haemorrhage') THEN 'haemorrhage' WHEN contains(sec, 'hemorrhage') THEN 'hemorrhage'
+      WHEN contains(sec, 'pneumothorax') THEN 'pneumothorax' WHEN contains(sec, 'embol') THEN 'embol'
+      WHEN contains(sec, 'intraperitoneal air') THEN 'intraperitoneal air' WHEN contains(sec, 'aneurysm') THEN 'aneurysm'
+      WHEN contains(sec, 'occlusion') THEN 'occlusion' WHEN contains(sec, 'fracture') THEN 'fracture' END AS matched_term
+  FROM (SELECT *, lower(regexp_extract(report_text, '(?is)impression:(.*)$', 1)) AS sec FROM reports
+        WHERE NOT critical_finding_flag))
+WHERE matched_term IS NOT NULL
+"""
