@@ -1,6 +1,5 @@
 from datetime import date, datetime
 
-from pyspark.sql import functions as F
 
 from radlens.functions.dates import age_in_years, parse_iso_date, wall_clock_micros
 from radlens.functions.modality import normalize_modality

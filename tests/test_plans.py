@@ -1,7 +1,6 @@
 """Plan shape and invariants: what the optimizer must keep doing as data grows."""
 
 import os
-from collections import defaultdict
 from datetime import datetime
 
 from pyspark.sql import functions as F

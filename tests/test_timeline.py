@@ -1,7 +1,6 @@
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from radlens.operators.sequences import days_since_previous
 from radlens.plans import studies as study_jobs
