@@ -85,3 +85,27 @@ def test_incremental_upsert_resumes_and_is_idempotent(spark, workdir):
     again = {(r.patient_id, r.name): (r.last_ct, r.last_mri, r.last_xray, r.total_studies)
              for r in incremental_timeline_upsert(spark, src, output_dir=out).collect()}
     assert again == expected
+
+
+def _report_file(folder, name, rows):
+    table = pa.table({
+        "report_id": pa.array([r[0] for r in rows], pa.int64()), "order_id": pa.array([r[1] for r in rows], pa.int64()),
+        "report_datetime": pa.array([r[2] for r in rows], pa.timestamp("us")),
+        "critical_finding_flag": [r[3] for r in rows], "report_text": [""] * len(rows)})
+    pq.write_table(table, f"{folder}/{name}")
+
+
+def test_turnaround_stream_counts_late_reports_in_their_day(spark, workdir):
+    t = datetime
+    orders = [(1, 1, "CT", t(2025, 3, 1, 8), 10, 100), (2, 1, "XR", t(2025, 3, 5, 8), 10, 100),
+              (3, 1, "CT", t(2025, 3, 1, 9), 10, 100), (4, 1, "CT", None, 10, 100)]
+    src = write_tables(spark, f"{workdir}/src", {"exam_orders": orders})
+    _report_file(src, "reports-0001.parquet", [(1, 1, t(2025, 3, 1, 10), True), (2, 2, t(2025, 3, 20, 9), False),
+                                               (9, 4, t(2025, 3, 1, 10), True)])      # NULL order time: left out
+    out = f"{workdir}/out"
+    jobs.reports_stream_turnaround(spark, src, output_dir=out, max_files_per_trigger=1)
+    # signed 19 days after the latest report already seen: still within the 30-day allowance
+    _report_file(src, "reports-0002.parquet", [(3, 3, t(2025, 3, 1, 12), False)])
+    got = {(r.report_date, r.modality): (r.total_studies, r.avg_turnaround_hrs, r.critical_findings)
+           for r in jobs.reports_stream_turnaround(spark, src, output_dir=out).collect()}
+    assert got == {(date(2025, 3, 1), "CT"): (2, 2.5, 1), (date(2025, 3, 20), "XRAY"): (1, 360.0 + 1.0, 0)}
