@@ -126,3 +126,20 @@ def test_audited_job_publishes_and_keeps_archive(spark, workdir):
     events = spark.read.parquet(f"{out}/run_audit").where(F.col("job_id") == "run-3").collect()
     assert sorted(e.status for e in events) == ["FAILED", "STARTED"]
     assert "No recent reports" in [e for e in events if e.status == "FAILED"][0].error_message
+
+
+def test_backfill_window_edges(spark):
+    orders = [(1, 1, "CT", T(2025, 5, 1, 0, 0), 1001, 201), (2, 1, "CT", T(2025, 5, 1, 0, 0), 1001, 201)]
+    reports = [(1, 1, T(2025, 5, 10, 0, 0, 0), False, ""),          # exactly midnight: 8 windows
+               (2, 2, T(2025, 5, 10, 0, 0, 0, 1), True, "")]        # a microsecond later: 7 windows
+    result = jobs.build_backfill(*_tables(spark, reports=reports, orders=orders),
+                                 T(2025, 5, 1), T(2025, 5, 31), 7).collect()
+    days = {}
+    for r in result:
+        days.setdefault(r.as_of.date().isoformat(), (r.total_studies, r.critical_findings))
+    assert days["2025-05-10"] == (1, 0) and days["2025-05-11"] == (2, 1) and days["2025-05-17"] == (2, 1)
+    assert min(days) == "2025-05-10" and max(days) == "2025-05-17" and len(days) == 8
+    # the range bounds the days produced
+    clipped = jobs.build_backfill(*_tables(spark, reports=reports, orders=orders),
+                                  T(2025, 5, 12), T(2025, 5, 13), 7).collect()
+    assert sorted({r.as_of.day for r in clipped}) == [12, 13]
