@@ -20,6 +20,7 @@ def _value(text: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and show or write its result."""
     from radlens.plans.catalogue import JOBS
 
     parser = argparse.ArgumentParser(prog="radlens", description="Run an imaging analytics job on Spark.")

@@ -5,4 +5,5 @@ from pyspark.sql import functions as F
 
 
 def as_col(col: str | Column) -> Column:
+    """A Column from a column name or a Column."""
     return F.col(col) if isinstance(col, str) else col

@@ -24,6 +24,7 @@ def quality_filter(studies: DataFrame, min_quality: int = 0) -> DataFrame:
 
 
 def lookback_bounds(as_of: datetime, days_back: int) -> tuple[datetime, datetime]:
+    """Inclusive (low, high) bounds of a lookback window ending at ``as_of``."""
     return as_of - timedelta(days=days_back), as_of
 
 

@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 def lookup_physician(df: DataFrame, physicians: DataFrame,
                      key: str = "attending_physician_id", name: str = "physician_name") -> DataFrame:
+    """Left join of the physician's name onto ``df`` by ``key``; unknown ids give NULL."""
     dim = physicians.select(F.col("physician_id").alias(key), F.col("name").alias(name))
     return df.join(dim, key, "left")
 
 
 def lookup_location(df: DataFrame, locations: DataFrame,
                     key: str = "location_id", name: str = "location_name") -> DataFrame:
+    """Left join of the site name onto ``df`` by ``key``; unknown ids give NULL."""
     dim = locations.select(F.col("location_id").alias(key), F.col("location_name").alias(name))
     return df.join(dim, key, "left")

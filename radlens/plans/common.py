@@ -11,6 +11,7 @@ DEFAULT_DAYS_BACK = 7
 
 
 def as_datetime(value) -> datetime:
+    """A naive ``datetime`` from a ``datetime`` or ISO string; None means the default instant."""
     if value is None:
         return DEFAULT_AS_OF
     if isinstance(value, datetime):

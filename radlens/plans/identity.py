@@ -30,4 +30,5 @@ def build_identity_clusters(patients: DataFrame) -> DataFrame:
 
 
 def patient_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Identity clusters of the patient register (see :func:`build_identity_clusters`)."""
     return build_identity_clusters(read_table(spark, source_dir, "patients"))

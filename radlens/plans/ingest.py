@@ -56,12 +56,14 @@ def load_studies(spark: SparkSession, source_dir: str, strict: bool = False) ->
 
 
 def load_patients_checked(spark: SparkSession, source_dir: str, strict: bool = False):
+    """(typed patients, Observation of NULL and invalid birth-date counts)."""
     raw = read_table(spark, source_dir, "patients")
     checked, observation = _check(raw, "patients", "dob", strict)
     return type_patients(checked), observation
 
 
 def load_patients(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
+    """Typed patient register; nothing dropped, repeated ids kept."""
     return load_patients_checked(spark, source_dir, strict)[0]
 
 
@@ -100,6 +102,7 @@ def null_violation_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cast_study_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each study's date string, its parsed date and whether it is valid, missing or invalid."""
     studies = read_table(spark, source_dir, "studies").select("study_id", "study_date")
     parsed = parse_iso_date("study_date")
     status = (F.when(is_blank("study_date"), "missing")
@@ -145,6 +148,7 @@ def referential_integrity_report(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def orphan_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reports whose order number matches no exam order (an anti join on order_id)."""
     reports, orders = read_tables(spark, source_dir, "reports", "exam_orders")
     return reports.join(orders.select("order_id").distinct(), "order_id", "left_anti") \
         .select(*SCHEMAS["reports"].fieldNames())
@@ -191,6 +195,7 @@ def dedup_studies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_patient_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patient ids registered more than once, with row, distinct-row and distinct-name counts."""
     patients = read_table(spark, source_dir, "patients")
     per_id = patients.groupBy("patient_id").agg(
         F.count(F.lit(1)).alias("row_count"),

@@ -30,6 +30,7 @@ def _all_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_turnaround_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per signing day and modality group: pairs, mean turnaround hours and critical findings."""
     m = _measured(spark, source_dir).withColumn("report_date", F.to_date("report_datetime"))
     return aggregates.summarize_pairs(m, ["report_date", "modality"]) \
         .select("report_date", "modality", "total_studies", "avg_turnaround_hrs", "critical_findings")
@@ -54,6 +55,7 @@ def rolling_7day_turnaround(spark: SparkSession, source_dir: str, days: int = 7)
 
 
 def turnaround_sla_breach(spark: SparkSession, source_dir: str, limit_hours: float = 24) -> DataFrame:
+    """Per modality group and site: pairs, pairs over ``limit_hours`` and their share."""
     m = _measured(spark, source_dir)
     breach = F.col("turnaround_minutes") > F.lit(float(limit_hours) * 60.0)
     agg = m.groupBy("modality", "location_id").agg(
@@ -70,6 +72,7 @@ def modality_mix_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def physician_critical_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per reading physician: pairs read, critical findings and their share."""
     p = _all_pairs(spark, source_dir)
     agg = p.groupBy("attending_physician_id").agg(
         F.count(F.lit(1)).alias("total_studies"),
@@ -87,18 +90,21 @@ def top_physicians_by_volume(spark: SparkSession, source_dir: str, top_n: int =
 
 
 def physician_hourly_workload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per reading physician and wall-clock hour of signing: reports signed."""
     p = _all_pairs(spark, source_dir).where(F.col("report_datetime").isNotNull())
     return p.groupBy("attending_physician_id", F.hour("report_datetime").alias("hour_of_day")) \
         .agg(F.count(F.lit(1)).alias("signed_reports"))
 
 
 def turnaround_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs per modality group and whole-hour turnaround bucket (floor, so -0.5 h is bucket -1)."""
     m = _measured(spark, source_dir)
     bucket = F.floor(F.col("turnaround_minutes") / F.lit(60)).cast("long")
     return m.groupBy("modality", bucket.alias("bucket_hr")).agg(F.count(F.lit(1)).alias("pairs"))
 
 
 def report_length_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per modality group: pairs, empty reports, mean and longest report length in characters."""
     reports, orders = read_tables(spark, source_dir, "reports", "exam_orders")
     p = reports.select("order_id", "report_text").join(orders.select("order_id", "modality"), "order_id")
     length = F.char_length("report_text")
@@ -110,6 +116,7 @@ def report_length_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def report_text_search(spark: SparkSession, source_dir: str, term: str = "effusion") -> DataFrame:
+    """Reports mentioning ``term`` (ignoring case), with the number of non-overlapping mentions."""
     reports = read_table(spark, source_dir, "reports").select("report_id", "order_id", "report_text")
     found = reports.select("report_id", "order_id", count_mentions("report_text", term).alias("occurrences"))
     return found.where(F.col("occurrences") > 0)
@@ -128,6 +135,7 @@ def overdue_orders(spark: SparkSession, source_dir: str, as_of=None, hours_limit
 
 
 def addendum_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders reported more than once: distinct reports and first and last signing times."""
     reports = read_table(spark, source_dir, "reports").select("order_id", "report_id", "report_datetime")
     agg = reports.groupBy("order_id").agg(
         F.countDistinct("report_id").alias("report_count"),

@@ -29,6 +29,7 @@ def stuck_runs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_duration_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per job name: runs by final status and the mean and longest successful run in minutes."""
     final = latest_run_status(read_table(spark, source_dir, "run_audit"))
     ok = F.col("status") == F.lit(SUCCESS)
     minutes = F.when(ok, minutes_between_exact("end_time", "start_time"))

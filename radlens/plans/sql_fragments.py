@@ -13,12 +13,14 @@ def iso_date(col: str) -> str:
 
 
 def modality_group(col: str) -> str:
+    """CASE expression mapping a raw modality code to its reporting group."""
     return (f"CASE WHEN {col} IN ('XR', 'XRAY', 'X-RAY') THEN 'XRAY' WHEN {col} = 'CT' THEN 'CT' "
             f"WHEN {col} IN ('MRI', 'MR') THEN 'MRI' WHEN {col} IN ('US', 'ULTRASOUND') THEN 'US' "
             f"ELSE 'OTHER' END")
 
 
 def turnaround_minutes(report: str, order: str) -> str:
+    """Whole-minute wall-clock difference, report minus order."""
     return (f"(date_diff('day', CAST({order} AS DATE), CAST({report} AS DATE)) * 1440 "
             f"+ (hour({report}) - hour({order})) * 60 + (minute({report}) - minute({order})))")
 

@@ -41,6 +41,7 @@ def study_history(spark: SparkSession, source_dir: str, min_quality: int = 0,
 
 
 def days_since_last_study(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every study with the days since the same patient's previous study (no quality filter)."""
     studies = type_studies(read_table(spark, source_dir, "studies")
                            .select("study_id", "patient_id", "study_date"))
     return sequences.days_since_previous(studies)
@@ -94,6 +95,7 @@ def xml_tag_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def impression_keyword_flags(spark: SparkSession, source_dir: str, terms=CRITICAL_TERMS) -> DataFrame:
+    """Each study's strict impression and whether it names a critical-finding term."""
     studies = spread_rows(read_table(spark, source_dir, "studies").select("study_id", "report_xml"))
     impression = parse_report("report_xml").impression
     return studies.select("study_id", impression.alias("impression")) \
@@ -116,6 +118,7 @@ def impression_term_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def patient_age_at_study(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed years of age at each dated study, per matching register row."""
     studies, patients = read_tables(spark, source_dir, "studies", "patients")
     dated = type_studies(studies.select("study_id", "patient_id", "study_date")) \
         .where(F.col("study_date").isNotNull())
@@ -165,6 +168,7 @@ def repeat_imaging_30d(spark: SparkSession, source_dir: str, window_days: int =
 
 
 def imaging_episodes(spark: SparkSession, source_dir: str, max_gap_days: int = 30) -> DataFrame:
+    """Per patient, episodes of imaging separated by more than ``max_gap_days`` without a study."""
     studies = type_studies(read_table(spark, source_dir, "studies")
                            .select("patient_id", "modality", "study_date"))
     dated = studies.where(F.col("study_date").isNotNull())
@@ -209,6 +213,7 @@ def first_last_study(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_score_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Studies per modality group and quality bucket of ten (100 alone, -1 out of range)."""
     studies = read_table(spark, source_dir, "studies").select("modality", "quality_score")
     score = F.col("quality_score")
     bucket = (F.when(score.isNull(), F.lit(None).cast("int"))

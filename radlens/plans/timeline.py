@@ -47,21 +47,25 @@ def patient_timeline(spark: SparkSession, source_dir: str, min_quality: int = 0,
 
 
 def quality_filter(spark: SparkSession, source_dir: str, min_quality: int = 0) -> DataFrame:
+    """Studies at or above ``min_quality``; NULL scores never pass."""
     return filters.quality_filter(read_table(spark, source_dir, "studies"), min_quality)
 
 
 def latest_study_by_modality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per patient, the latest CT, MRI and XRAY study date (exact codes, no quality filter)."""
     studies = read_table(spark, source_dir, "studies").select("patient_id", "modality", "study_date")
     return aggregates.latest_by_modality(type_studies(studies)) \
         .select("patient_id", "last_ct", "last_mri", "last_xray")
 
 
 def studies_per_patient(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per patient, the number of study rows of any modality."""
     studies = read_table(spark, source_dir, "studies")
     return studies.groupBy("patient_id").agg(F.count(F.lit(1)).alias("total_studies"))
 
 
 def join_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-patient study counts with demographics; patients known on both sides only."""
     studies, patients = read_tables(spark, source_dir, "studies", "patients")
     counts = studies.groupBy("patient_id").agg(F.count(F.lit(1)).alias("total_studies"))
     return counts.join(type_patients(patients), "patient_id", "inner") \

@@ -58,6 +58,7 @@ def build_turnaround_summary(recent_reports: DataFrame, orders: DataFrame,
 
 
 def summary_at(reports, orders, physicians, locations, as_of: datetime, days_back: int) -> DataFrame:
+    """Lazy summary for the lookback window ending at ``as_of``."""
     recent = filters.lookback_filter(reports, as_of, days_back)
     return build_turnaround_summary(recent, orders, physicians, locations)
 
@@ -135,11 +136,13 @@ def require_rows(spark: SparkSession, source_dir: str, as_of=None,
 
 
 def join_reports_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every report paired with every order row of its order_id, five columns from each."""
     reports, orders = read_tables(spark, source_dir, "reports", "exam_orders")
     return pairs.join_reports_orders(reports, orders)
 
 
 def quality_issue_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every report-order pair with its first data-quality issue, if any."""
     reports, orders = read_tables(spark, source_dir, "reports", "exam_orders")
     labelled = pairs.quality_issue_labels(pairs.join_reports_orders(reports, orders))
     return labelled.select("report_id", "order_id", "report_datetime", "order_datetime",
@@ -147,6 +150,7 @@ def quality_issue_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report-order pairs having both a report time and an order time."""
     reports, orders = read_tables(spark, source_dir, "reports", "exam_orders")
     clean = pairs.clean_rows(pairs.join_reports_orders(reports, orders))
     return clean.select("report_id", "order_id", "report_datetime", "critical_finding_flag",
@@ -155,24 +159,28 @@ def clean_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def normalize_modality_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order's raw modality code with its reporting group."""
     orders = read_table(spark, source_dir, "exam_orders")
     return orders.select("order_id", "modality",
                          normalize_modality("modality").alias("normalized_modality"))
 
 
 def lookup_physician(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order with its reading physician's name (NULL when unknown)."""
     orders, physicians = read_tables(spark, source_dir, "exam_orders", "physicians")
     named = lookups.lookup_physician(orders.select("order_id", "attending_physician_id"), physicians)
     return named.select("order_id", "attending_physician_id", "physician_name")
 
 
 def lookup_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order with its site name (NULL when unknown)."""
     orders, locations = read_tables(spark, source_dir, "exam_orders", "locations")
     named = lookups.lookup_location(orders.select("order_id", "location_id"), locations)
     return named.select("order_id", "location_id", "location_name")
 
 
 def turnaround_hours_per_pair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whole-minute turnaround hours of every pair with both times."""
     reports, orders = read_tables(spark, source_dir, "reports", "exam_orders")
     clean = pairs.clean_rows(pairs.join_reports_orders(reports, orders))
     return clean.select("report_id", "order_id",
@@ -186,14 +194,17 @@ def _all_time_measures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def study_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs per modality group, site id and physician id over the whole history."""
     return _all_time_measures(spark, source_dir).select(*SUMMARY_KEYS, "total_studies")
 
 
 def mean_turnaround(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean turnaround hours per modality group, site id and physician id."""
     return _all_time_measures(spark, source_dir).select(*SUMMARY_KEYS, "avg_turnaround_hrs")
 
 
 def critical_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Critical findings per modality group, site id and physician id."""
     return _all_time_measures(spark, source_dir).select(*SUMMARY_KEYS, "critical_findings")
 
 

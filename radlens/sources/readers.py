@@ -8,6 +8,7 @@ from radlens.sources.schemas import SCHEMAS
 
 
 def table_path(source_dir: str, table: str) -> str:
+    """Path of a table's Parquet data inside ``source_dir``."""
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
@@ -21,6 +22,7 @@ def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, source_dir: str, *tables: str) -> list[DataFrame]:
+    """Several tables of ``source_dir``, each under its declared schema."""
     return [read_table(spark, source_dir, t) for t in tables]
 
 

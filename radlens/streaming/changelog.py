@@ -26,6 +26,7 @@ def write_batch(path: str):
 
 
 def read_changes(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The change log under ``schema`` plus ``batch_id``; empty before the first micro-batch."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
     try:
         return spark.read.schema(full).parquet(path)
