@@ -152,6 +152,23 @@ def test_xml_jobs_match_the_standard_parser(spark, data_root, scale):
     got = {(x.root_tag, x.child_tag): (x.documents, x.occurrences) for x in studies.xml_tag_inventory(spark, source).collect()}
     assert got == {k: (docs[k], inventory[k]) for k in inventory}
 
+    modality_rows = _rows(source, "studies", ["modality"])
+    failures = {}
+    for (modality,), (_, _, r) in zip(modality_rows, parsed):
+        group = {"XR": "XRAY", "XRAY": "XRAY", "X-RAY": "XRAY", "CT": "CT", "MRI": "MRI", "MR": "MRI",
+                 "US": "US", "ULTRASOUND": "US"}.get(modality, "OTHER")
+        f = failures.setdefault(group, [0, 0, 0, 0])
+        f[0] += 1
+        if r is None:
+            f[1] += 1
+        else:
+            tags = {c.tag for c in r}
+            f[2] += "Title" not in tags
+            f[3] += "Impression" not in tags
+    got = {x.modality: [x.studies, x.unparseable, x.missing_title, x.missing_impression]
+           for x in studies.xml_parse_failures(spark, source).collect()}
+    assert got == failures
+
     words = Counter()
     presence = Counter()
     for _, _, r in parsed:
