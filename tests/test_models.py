@@ -270,3 +270,17 @@ def test_forecast_backtest_matches_brute_force(spark, data_root):
         assert r.days == 14 and r.actual_reports == len(a)
         assert abs(r.mae_reports - sum(map(abs, errors)) / 14) < 1e-9
         assert abs(r.bias_reports - sum(errors) / 14) < 1e-9
+
+
+def test_keyword_flags_match_brute_force(spark, data_root):
+    from radlens.functions.text import CRITICAL_TERMS
+
+    source = os.path.join(data_root, "odd")
+    expected = Counter()
+    for sid, xml in _rows(source, "studies", ["study_id", "report_xml"]):
+        root = _strict(xml) if xml is not None else None
+        imp = None if root is None else root.findtext("Impression")
+        flag = None if imp is None else any(t in imp.lower() for t in CRITICAL_TERMS)
+        expected[(sid, imp, flag)] += 1
+    got = Counter(map(tuple, studies.impression_keyword_flags(spark, source).collect()))
+    assert got == expected
