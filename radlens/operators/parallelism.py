@@ -14,7 +14,9 @@ def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     sorts rows before a round-robin repartition, so a retried task sees the same
     rows.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view (Spark Connect) keep the plan as it is
+        return df
+    return df.repartition(target) if partitions < target else df
