@@ -168,15 +168,21 @@ def repeat_imaging_30d(spark: SparkSession, source_dir: str, window_days: int =
 
 
 def imaging_episodes(spark: SparkSession, source_dir: str, max_gap_days: int = 30) -> DataFrame:
-    """Per patient, episodes of imaging separated by more than ``max_gap_days`` without a study."""
+    """Per patient, episodes of imaging separated by more than ``max_gap_days`` without a study.
+
+    Rows are first counted per (patient, day, modality), a map-side-combined
+    aggregate, so the episode numbering and the join back only ever see a few
+    rows per patient-day, however many studies a scanner phantom has that day.
+    """
     studies = type_studies(read_table(spark, source_dir, "studies")
                            .select("patient_id", "modality", "study_date"))
-    dated = studies.where(F.col("study_date").isNotNull())
-    days = sequences.episode_days(dated, max_gap_days=max_gap_days)
-    tagged = dated.join(days, ["patient_id", "study_date"], "inner")
+    per_day = (studies.where(F.col("study_date").isNotNull())
+               .groupBy("patient_id", "study_date", "modality").agg(F.count(F.lit(1)).alias("n")))
+    days = sequences.episode_days(per_day, max_gap_days=max_gap_days)
+    tagged = per_day.join(days, ["patient_id", "study_date"], "inner")
     return tagged.groupBy("patient_id", "episode_no").agg(
         F.min("study_date").alias("start_date"), F.max("study_date").alias("end_date"),
-        F.count(F.lit(1)).alias("studies"), F.countDistinct("modality").alias("modalities"))
+        F.sum("n").cast("long").alias("studies"), F.countDistinct("modality").alias("modalities"))
 
 
 def study_gap_stats(spark: SparkSession, source_dir: str) -> DataFrame:
