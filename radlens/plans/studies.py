@@ -132,21 +132,23 @@ def age_band_modality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Studies and distinct patients per age band and normalized modality.
 
     The birth date is reduced to one row per patient first (earliest valid
-    date), so the join never multiplies studies.
+    date) and studies to counts per (patient, day, modality group), so the join
+    never multiplies studies and never meets a hot patient's raw rows.
     """
     studies, patients = read_tables(spark, source_dir, "studies", "patients")
     births = (type_patients(patients.select("patient_id", "dob"))
               .groupBy("patient_id").agg(F.min("dob").alias("dob"))
               .where(F.col("dob").isNotNull()))
-    dated = type_studies(studies.select("patient_id", "modality", "study_date")) \
-        .where(F.col("study_date").isNotNull())
+    dated = (type_studies(studies.select("patient_id", "modality", "study_date"))
+             .where(F.col("study_date").isNotNull())
+             .groupBy("patient_id", "study_date", normalize_modality("modality").alias("modality"))
+             .agg(F.count(F.lit(1)).alias("n")))
     age = age_in_years("dob", "study_date")
     band = (F.when(age < 0, "invalid").when(age <= 17, "0-17").when(age <= 39, "18-39")
             .when(age <= 64, "40-64").otherwise("65+"))
-    joined = dated.join(births, "patient_id", "inner").select(
-        band.alias("age_band"), normalize_modality("modality").alias("modality"), "patient_id")
+    joined = dated.join(births, "patient_id", "inner").select(band.alias("age_band"), "modality", "patient_id", "n")
     return joined.groupBy("age_band", "modality").agg(
-        F.count(F.lit(1)).alias("studies"), F.countDistinct("patient_id").alias("patients"))
+        F.sum("n").cast("long").alias("studies"), F.countDistinct("patient_id").alias("patients"))
 
 
 def repeat_imaging_30d(spark: SparkSession, source_dir: str, window_days: int = 30) -> DataFrame:
