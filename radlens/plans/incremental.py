@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from radlens.operators import aggregates, filters
-from radlens.operators.typing import type_patients, type_studies
+from radlens.operators.typed import type_patients, type_studies
 from radlens.plans.timeline import TIMELINE_COLUMNS
 from radlens.session import job_folder
 from radlens.sources.readers import read_table

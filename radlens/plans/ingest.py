@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from radlens.functions.dates import is_blank, parse_iso_date
 from radlens.functions.modality import normalize_modality
-from radlens.operators.typing import type_patients, type_studies, with_study_month
+from radlens.operators.typed import type_patients, type_studies, with_study_month
 from radlens.plans.sql_fragments import iso_date as _d, modality_group as _group
 from radlens.session import job_folder
 from radlens.sources.readers import read_table, read_tables

@@ -11,7 +11,7 @@ from radlens.functions.text import CRITICAL_TERMS, mentions_any, words
 from radlens.functions.xml import parse_report, report_fields_lenient
 from radlens.operators import filters, sequences
 from radlens.operators.parallelism import spread_rows
-from radlens.operators.typing import type_patients, type_studies
+from radlens.operators.typed import type_patients, type_studies
 from radlens.plans.sql_fragments import iso_date as _d, modality_group as _group
 from radlens.session import job_folder
 from radlens.sources.readers import read_table, read_tables

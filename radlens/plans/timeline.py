@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radlens.operators import aggregates, filters
-from radlens.operators.typing import type_patients, type_studies
+from radlens.operators.typed import type_patients, type_studies
 from radlens.plans.sql_fragments import iso_date as _d
 from radlens.session import job_folder
 from radlens.sources.readers import read_table, read_tables

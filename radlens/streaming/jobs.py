@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from radlens.functions.dates import wall_clock_to_instant
 from radlens.operators import aggregates, pairs
-from radlens.operators.typing import type_patients, type_studies
+from radlens.operators.typed import type_patients, type_studies
 from radlens.plans.sql_fragments import clean_pairs
 from radlens.plans.timeline import TIMELINE_COLUMNS
 from radlens.session import job_folder

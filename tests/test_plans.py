@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from radlens.operators import filters, pairs
 from radlens.operators.sequences import days_since_previous
-from radlens.operators.typing import type_studies
+from radlens.operators.typed import type_studies
 from radlens.plans import timeline, turnaround
 from radlens.sources.readers import read_table, read_tables
 
