@@ -109,3 +109,23 @@ def test_turnaround_stream_counts_late_reports_in_their_day(spark, workdir):
     got = {(r.report_date, r.modality): (r.total_studies, r.avg_turnaround_hrs, r.critical_findings)
            for r in jobs.reports_stream_turnaround(spark, src, output_dir=out).collect()}
     assert got == {(date(2025, 3, 1), "CT"): (2, 2.5, 1), (date(2025, 3, 20), "XRAY"): (1, 360.0 + 1.0, 0)}
+
+
+def test_run_status_stream_runs_continuously(spark, workdir):
+    t = datetime
+    src = write_tables(spark, f"{workdir}/src", {"run_audit": [("j1", "x", t(2025, 1, 1), None, "STARTED", None)]})
+    out = f"{workdir}/out"
+    query = jobs.start_run_status_stream(spark, src, out, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        events = [("j1", "x", t(2025, 1, 1), t(2025, 1, 1, 2), "SUCCESS", None)]
+        pq.write_table(spark.createDataFrame(events, "job_id string, job_name string, start_time timestamp_ntz, "
+                                                    "end_time timestamp_ntz, status string, error_message string")
+                       .toArrow(), f"{src}/run_audit-0002.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    from radlens.streaming.changelog import current_view, read_changes
+    from radlens.sources.schemas import RUN_AUDIT
+    got = {r.job_id: r.status for r in current_view(read_changes(spark, f"{out}/changes", RUN_AUDIT), ["job_id"]).collect()}
+    assert got == {"j1": "SUCCESS"}
