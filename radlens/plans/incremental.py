@@ -40,6 +40,34 @@ def stage_batches(studies: DataFrame, path: str, min_quality: int = 0) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 
 
+FILES_SCHEMA = T.StructType([
+    T.StructField("file_path", T.StringType()), T.StructField("file_size", T.LongType()),
+    T.StructField("file_modification_time", T.TimestampType()),
+])
+
+
+def source_files(df: DataFrame) -> DataFrame:
+    """Path, size and modification time of every file behind ``df`` (no data columns are read)."""
+    return df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+
+
+def stage_if_changed(studies: DataFrame, path: str, min_quality: int = 0) -> bool:
+    """Stage the feed unless the files staged last time are exactly the current ones.
+
+    The file list is compared as two small tables, so resuming or rerunning
+    over an unchanged feed costs a footer scan instead of rewriting it.
+    Returns whether the feed was staged.
+    """
+    spark = studies.sparkSession
+    current = source_files(studies)
+    staged = _read_or_empty(spark, f"{path}_files", FILES_SCHEMA)
+    if staged.exceptAll(current).isEmpty() and current.exceptAll(staged).isEmpty() and not staged.isEmpty():
+        return False
+    stage_batches(studies, path, min_quality)
+    current.coalesce(1).write.mode("overwrite").parquet(f"{path}_files")
+    return True
+
+
 def merge_batch(state: DataFrame, batch_rows: DataFrame) -> DataFrame:
     """New per-patient state: later dates win, counts add up."""
     delta = aggregates.latest_by_modality(batch_rows)
@@ -65,7 +93,7 @@ def incremental_timeline_upsert(spark: SparkSession, source_dir: str, output_dir
     """
     out = output_dir or job_folder(spark, "incremental_timeline_upsert", source_dir)
     staged = f"{out}/staged"
-    stage_batches(read_table(spark, source_dir, "studies"), staged, min_quality)
+    stage_if_changed(read_table(spark, source_dir, "studies"), staged, min_quality)
     batches = _batch_order([r.batch for r in spark.read.parquet(staged).select("batch").distinct().collect()])
     applied_path = f"{out}/applied"
     applied = _read_or_empty(spark, applied_path, APPLIED_SCHEMA)

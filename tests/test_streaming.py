@@ -5,7 +5,8 @@ from datetime import date, datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from radlens.plans.incremental import incremental_timeline_upsert
+from radlens.plans.incremental import incremental_timeline_upsert, stage_if_changed
+from radlens.sources.readers import read_table
 from radlens.sources.schemas import RUN_AUDIT
 from radlens.streaming import jobs
 from radlens.streaming.changelog import current_view, read_changes
@@ -129,3 +130,15 @@ def test_run_status_stream_runs_continuously(spark, workdir):
         query.stop()
     got = {r.job_id: r.status for r in current_view(read_changes(spark, f"{out}/changes", RUN_AUDIT), ["job_id"]).collect()}
     assert got == {"j1": "SUCCESS"}
+
+
+def test_incremental_upsert_stages_only_when_the_feed_changes(spark, workdir):
+    studies = [("a", 1, "CT", "2025-01-05", 90, None), ("b", 1, "MRI", "2025-02-05", 90, None)]
+    src = write_tables(spark, f"{workdir}/src", {"studies": studies})
+    staged = f"{workdir}/staged"
+    assert stage_if_changed(read_table(spark, src, "studies"), staged) is True
+    assert stage_if_changed(read_table(spark, src, "studies"), staged) is False
+    _study_file(src, "studies-0002.parquet", [("c", 2, "CT", "2025-03-01", 90)])
+    assert stage_if_changed(read_table(spark, src, "studies"), staged) is False  # not a file of the table
+    write_tables(spark, src, {"studies": studies + [("c", 2, "CT", "2025-03-01", 90, None)]})
+    assert stage_if_changed(read_table(spark, src, "studies"), staged) is True
