@@ -279,7 +279,9 @@ def backfill_daily_summaries(spark: SparkSession, source_dir: str, start=None, e
     out = output_dir or job_folder(spark, "backfill_daily_summaries", source_dir)
     # One writer per day: the summaries are small after aggregation, so gathering a
     # day's rows in one task costs little and writes one file per day partition.
-    (result.withColumn("as_of_day", F.date_format("as_of", "yyyy-MM-dd")).repartition("as_of_day")
+    # An explicit task count keeps the writes parallel (it is not coalesced away).
+    writers = max(1, min((end - start).days + 1, spark.sparkContext.defaultParallelism))
+    (result.withColumn("as_of_day", F.date_format("as_of", "yyyy-MM-dd")).repartition(writers, "as_of_day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("as_of_day").parquet(out))
     stored = T.StructType(list(_BACKFILL_SCHEMA.fields) + [T.StructField("as_of_day", T.StringType())])
