@@ -24,7 +24,7 @@ from radlens.plans.sql_fragments import modality_group as _group
 from radlens.plans.sql_fragments import turnaround_minutes as _minutes
 from radlens.session import job_folder
 from radlens.sinks.audit import RunLog
-from radlens.sinks.publish import current_and_archive, read_runs, write_run_partition
+from radlens.sinks.publish import current_and_archive, read_run, read_runs, write_run_partition
 from radlens.sources.readers import read_table, read_tables
 
 SUMMARY_JOB_NAME = "turnaround_summary_daily"
@@ -83,8 +83,7 @@ def run_turnaround_summary(spark: SparkSession, source_dir: str, output_dir: str
         recent = filters.require_rows(filters.lookback_filter(reports, as_of, days_back))
         summary = build_turnaround_summary(recent, orders, physicians, locations)
         write_run_partition(summary, f"{output_dir}/summaries", run_id)
-    published = read_runs(spark, f"{output_dir}/summaries", SUMMARY_SCHEMA)
-    return run_id, published.where(F.col("job_id") == F.lit(run_id)).select(*SUMMARY_COLUMNS)
+    return run_id, read_run(spark, f"{output_dir}/summaries", SUMMARY_SCHEMA, run_id).select(*SUMMARY_COLUMNS)
 
 
 def published_summaries(spark: SparkSession, output_dir: str) -> tuple[DataFrame, DataFrame]:

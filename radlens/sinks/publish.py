@@ -38,6 +38,21 @@ def read_runs(spark: SparkSession, path: str, schema: T.StructType,
         raise
 
 
+def read_run(spark: SparkSession, path: str, schema: T.StructType, job_id: str,
+             column: str = "job_id") -> DataFrame:
+    """One run's published rows, read from its own partition folder only.
+
+    Reading the partition directly avoids listing every earlier run; a run
+    that published no rows has no folder and gives an empty frame.
+    """
+    try:
+        return spark.read.schema(schema).parquet(f"{path}/{column}={job_id}")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def successful_runs(events: DataFrame, job_name: str) -> DataFrame:
     """job_id and end_time of every run of ``job_name`` whose final status is SUCCESS."""
     final = latest_run_status(events)
