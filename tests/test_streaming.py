@@ -142,3 +142,16 @@ def test_incremental_upsert_stages_only_when_the_feed_changes(spark, workdir):
     assert stage_if_changed(read_table(spark, src, "studies"), staged) is False  # not a file of the table
     write_tables(spark, src, {"studies": studies + [("c", 2, "CT", "2025-03-01", 90, None)]})
     assert stage_if_changed(read_table(spark, src, "studies"), staged) is True
+
+
+def test_replayed_micro_batch_replaces_its_own_output(spark, workdir):
+    from radlens.streaming.changelog import write_batch
+
+    path = f"{workdir}/changes"
+    write = write_batch(path)
+    batch = spark.createDataFrame([("j1", "SUCCESS")], "job_id string, status string")
+    write(batch, 0)
+    write(spark.createDataFrame([("j2", "STARTED")], "job_id string, status string"), 1)
+    write(batch, 0)  # the same micro-batch delivered again after a failure
+    rows = sorted((r.job_id, r.batch_id) for r in spark.read.parquet(path).collect())
+    assert rows == [("j1", 0), ("j2", 1)]
