@@ -9,7 +9,7 @@ from radlens.plans.incremental import incremental_timeline_upsert, stage_if_chan
 from radlens.sources.readers import read_table
 from radlens.sources.schemas import RUN_AUDIT
 from radlens.streaming import jobs
-from radlens.streaming.changelog import current_view, read_changes
+from radlens.streaming.changelog import current_view, read_changes, write_batch
 
 from tests.conftest import write_tables
 
@@ -145,8 +145,6 @@ def test_incremental_upsert_stages_only_when_the_feed_changes(spark, workdir):
 
 
 def test_replayed_micro_batch_replaces_its_own_output(spark, workdir):
-    from radlens.streaming.changelog import write_batch
-
     path = f"{workdir}/changes"
     write = write_batch(path)
     batch = spark.createDataFrame([("j1", "SUCCESS")], "job_id string, status string")
