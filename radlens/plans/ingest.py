@@ -252,13 +252,13 @@ def _ingest(spark: SparkSession, source_dir: str, table: str, output_dir: str |
 
 def reports_ingest_quarantine(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                               batch: str | None = None) -> DataFrame:
-    """Land reports; returns the quarantined rows of this batch."""
+    """Land reports into a typed table; returns the rows quarantined for NULLs, with a reason."""
     return _ingest(spark, source_dir, "reports", output_dir, batch)
 
 
 def orders_ingest_quarantine(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                              batch: str | None = None) -> DataFrame:
-    """Land exam orders; returns the quarantined rows of this batch."""
+    """Land exam orders into a typed table; returns the rows quarantined for NULLs, with a reason."""
     return _ingest(spark, source_dir, "exam_orders", output_dir, batch)
 
 

@@ -33,7 +33,10 @@ def build_study_history(studies: DataFrame, min_quality: int = 0) -> DataFrame:
 
 def study_history(spark: SparkSession, source_dir: str, min_quality: int = 0,
                   output_dir: str | None = None) -> DataFrame:
-    """Build the study history and write it as a table; returns the written table."""
+    """Per qualifying study: strict report title and impression and days since the previous study.
+
+    Written as a table (overwritten per run); returns the written table.
+    """
     out = output_dir or job_folder(spark, "study_history", source_dir)
     build_study_history(read_table(spark, source_dir, "studies"), min_quality) \
         .write.mode("overwrite").parquet(out)

@@ -39,7 +39,10 @@ def build_timeline(studies: DataFrame, patients: DataFrame, min_quality: int = 0
 
 def patient_timeline(spark: SparkSession, source_dir: str, min_quality: int = 0,
                      output_dir: str | None = None) -> DataFrame:
-    """Build the timeline and write it as a table; returns the written table."""
+    """Per patient: latest CT, MRI and XRAY dates and qualifying study count, with demographics.
+
+    Written as a table (overwritten per run); returns the written table.
+    """
     studies, patients = read_tables(spark, source_dir, "studies", "patients")
     out = output_dir or job_folder(spark, "patient_timeline", source_dir)
     build_timeline(studies, patients, min_quality).write.mode("overwrite").parquet(out)
