@@ -61,6 +61,7 @@ JOBS = {
     "turnaround_by_order_hour": operations.turnaround_by_order_hour,
     "delayed_critical_results": operations.delayed_critical_results,
     "unflagged_critical_reports": operations.unflagged_critical_reports,
+    "report_completion_funnel": operations.report_completion_funnel,
     "modality_mix_by_location": operations.modality_mix_by_location,
     "physician_critical_rate": operations.physician_critical_rate,
     "physician_turnaround_percentiles": operations.physician_turnaround_percentiles,

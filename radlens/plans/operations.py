@@ -219,6 +219,28 @@ def unflagged_critical_reports(spark: SparkSession, source_dir: str, terms=CRITI
             .select("report_id", "order_id", "report_datetime", "matched_term"))
 
 
+def report_completion_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per site and order month: orders, and how many were first reported within 24 h, 72 h, 7 days, or never.
+
+    Each order's first signing time comes from an aggregate of reports per
+    order (map-side combined), joined to orders on their unique id; the delay
+    is exact wall-clock hours from order to first report. Orders without a
+    time are left out.
+    """
+    orders, reports = read_tables(spark, source_dir, "exam_orders", "reports")
+    first = (reports.where(F.col("report_datetime").isNotNull())
+             .groupBy("order_id").agg(F.min("report_datetime").alias("first_report")))
+    placed = orders.where(F.col("order_datetime").isNotNull()) \
+        .select("order_id", "location_id", "order_datetime")
+    delay = hours_between_exact("first_report", "order_datetime")
+    joined = placed.join(first, "order_id", "left").select(
+        "location_id", F.date_format("order_datetime", "yyyy-MM").alias("order_month"), delay.alias("h"))
+    within = [F.count_if(F.col("h") <= F.lit(limit)).alias(name)
+              for name, limit in (("within_24h", 24), ("within_72h", 72), ("within_7d", 168))]
+    return joined.groupBy("location_id", "order_month").agg(
+        F.count(F.lit(1)).alias("orders"), *within, F.count_if(F.col("h").isNull()).alias("never_reported"))
+
+
 # ---------------------------------------------------------------- sketches
 
 def approx_turnaround_quantiles(spark: SparkSession, source_dir: str, accuracy: int = 10_000) -> DataFrame:
@@ -383,3 +405,17 @@ SELECT report_id, order_id, report_datetime, matched_term FROM (
         WHERE NOT critical_finding_flag))
 WHERE matched_term IS NOT NULL
 """
+
+REPORT_COMPLETION_FUNNEL_SQL = """
+WITH f AS (SELECT order_id, min(report_datetime) AS first_report FROM reports
+           WHERE report_datetime IS NOT NULL GROUP BY order_id),
+j AS (SELECT o.location_id, strftime(o.order_datetime, '%Y-%m') AS order_month,
+             epoch_us(f.first_report - o.order_datetime) / 3600000000.0 AS h
+      FROM exam_orders o LEFT JOIN f ON o.order_id = f.order_id WHERE o.order_datetime IS NOT NULL)
+SELECT location_id, order_month, CAST(count(*) AS BIGINT) AS orders,
+       CAST(count(*) FILTER (WHERE h <= 24) AS BIGINT) AS within_24h,
+       CAST(count(*) FILTER (WHERE h <= 72) AS BIGINT) AS within_72h,
+       CAST(count(*) FILTER (WHERE h <= 168) AS BIGINT) AS within_7d,
+       CAST(count(*) FILTER (WHERE h IS NULL) AS BIGINT) AS never_reported
+FROM j GROUP BY location_id, order_month
+"""

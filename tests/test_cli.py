@@ -13,4 +13,4 @@ def test_cli_lists_and_runs_a_job(spark, data_root, workdir, capsys):
 
 
 def test_catalogue_names_callables():
-    assert len(JOBS) >= 89 and all(callable(f) for f in JOBS.values())
+    assert len(JOBS) >= 90 and all(callable(f) for f in JOBS.values())

@@ -72,6 +72,7 @@ JOBS = [
     (operations.delayed_critical_results, operations.DELAYED_CRITICAL_RESULTS_SQL),
     (operations.physician_turnaround_percentiles, operations.PHYSICIAN_TURNAROUND_PERCENTILES_SQL),
     (operations.unflagged_critical_reports, operations.UNFLAGGED_CRITICAL_REPORTS_SQL),
+    (operations.report_completion_funnel, operations.REPORT_COMPLETION_FUNNEL_SQL),
     (incremental.incremental_timeline_upsert, timeline.TIMELINE_SQL),
     (streaming.timeline_stream_upsert, timeline.TIMELINE_SQL),
     (streaming.reports_stream_turnaround, streaming.REPORTS_STREAM_TURNAROUND_SQL),
