@@ -53,12 +53,6 @@ def with_turnaround(pairs: DataFrame) -> DataFrame:
     })
 
 
-def with_normalized_modality(df: DataFrame, source: str = "modality",
-                             target: str = "normalized_modality") -> DataFrame:
-    """Adds the reporting group of the raw modality code."""
-    return df.withColumn(target, normalize_modality(source))
-
-
 def measured_pairs(reports: DataFrame, orders: DataFrame) -> DataFrame:
     """Clean pairs with normalized modality and whole-minute turnaround.
 

@@ -60,9 +60,3 @@ def job_folder(spark: SparkSession, job: str, source_dir: str) -> str:
     """
     digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/radlens/{job}/{digest}"
-
-
-def ensure_session_defaults(spark: SparkSession) -> None:
-    """Set the session options the library relies on when the caller left them unset."""
-    if spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static").lower() != "dynamic":
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
