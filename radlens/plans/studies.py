@@ -256,19 +256,21 @@ def quality_outliers_by_modality(spark: SparkSession, source_dir: str, z_limit:
 def study_order_match(spark: SparkSession, source_dir: str, days_before: int = 3) -> DataFrame:
     """Orders of the same patient and normalized modality placed 0..``days_before`` days before a study.
 
-    An equi-join on (patient, modality, order date) after expanding each study
-    to its ``days_before + 1`` candidate order dates, instead of a range join.
+    An equi-join on (patient, modality, study date) instead of a range join:
+    each order is expanded to the ``days_before + 1`` study dates it can
+    precede. The order side is expanded rather than the study side, so a
+    scanner phantom's many studies are never multiplied.
     """
     studies, orders = read_tables(spark, source_dir, "studies", "exam_orders")
     dated = (type_studies(studies.select("study_id", "patient_id", "modality", "study_date"))
              .where(F.col("study_date").isNotNull())
-             .withColumn("modality", normalize_modality("modality"))
-             .withColumn("days_before", F.explode(F.sequence(F.lit(0), F.lit(days_before))))
-             .withColumn("order_date", F.date_sub("study_date", F.col("days_before"))))
-    ordered = (orders.where(F.col("order_datetime").isNotNull())
-               .select("order_id", "patient_id", normalize_modality("modality").alias("modality"),
-                       F.to_date("order_datetime").alias("order_date")))
-    return dated.join(ordered, ["patient_id", "modality", "order_date"], "inner") \
+             .withColumn("modality", normalize_modality("modality")))
+    candidates = (orders.where(F.col("order_datetime").isNotNull())
+                  .select("order_id", "patient_id", normalize_modality("modality").alias("modality"),
+                          F.to_date("order_datetime").alias("order_date"))
+                  .withColumn("days_before", F.explode(F.sequence(F.lit(0), F.lit(days_before))))
+                  .withColumn("study_date", F.date_add("order_date", F.col("days_before"))))
+    return dated.join(candidates, ["patient_id", "modality", "study_date"], "inner") \
         .select("study_id", "order_id", "patient_id", "modality", F.col("days_before").cast("int"))
 
 
