@@ -125,26 +125,36 @@ _RELATIONS = [
 def referential_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and distinct keys of each reference that point at nothing.
 
-    Child rows are first counted per key (map-side combined, so a hot key is one
-    row per partition), then anti-joined with the target's distinct keys.
+    Each table is scanned once: a child table emits one (relation, key) row per
+    reference it holds, all relations are counted per key in one aggregate
+    (map-side combined, so a hot key is one row per partition), and one left
+    join against the targets' distinct keys marks the orphans.
     """
-    parts = []
-    for relation, child, col, target, target_col in _RELATIONS:
-        per_key = read_table(spark, source_dir, child).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-        targets = read_table(spark, source_dir, target).select(F.col(target_col).alias(col)).distinct()
-        hit = targets.withColumn("_hit", F.lit(True))
-        marked = per_key.join(hit, col, "left")
-        orphan = F.col(col).isNotNull() & F.col("_hit").isNull()
-        parts.append(marked.agg(
-            F.lit(relation).alias("relation"),
-            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("child_rows"),
-            F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("long").alias("orphan_rows"),
-            F.count_if(orphan).cast("long").alias("orphan_keys"),
-            F.coalesce(F.sum(F.when(F.col(col).isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_rows")))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report
+    children = {}
+    for relation, child, col, _, _ in _RELATIONS:
+        children.setdefault(child, []).append((relation, col))
+    refs = None
+    for child, pairs in children.items():
+        table = read_table(spark, source_dir, child)
+        tagged = F.explode(F.array(*[F.struct(F.lit(rel).alias("relation"), F.col(col).alias("key"))
+                                     for rel, col in pairs])).alias("r")
+        rows = table.select(tagged).select("r.relation", "r.key")
+        refs = rows if refs is None else refs.unionByName(rows)
+    per_key = refs.groupBy("relation", "key").agg(F.count(F.lit(1)).alias("n"))
+    targets = None
+    for relation, _, _, target, target_col in _RELATIONS:
+        keys = read_table(spark, source_dir, target).select(
+            F.lit(relation).alias("relation"), F.col(target_col).alias("key"))
+        targets = keys if targets is None else targets.unionByName(keys)
+    hits = targets.where(F.col("key").isNotNull()).distinct().withColumn("_hit", F.lit(True))
+    marked = per_key.join(hits, ["relation", "key"], "left")
+    orphan = F.col("key").isNotNull() & F.col("_hit").isNull()
+    report = marked.groupBy("relation").agg(
+        F.sum("n").cast("long").alias("child_rows"),
+        F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("long").alias("orphan_rows"),
+        F.count_if(orphan).cast("long").alias("orphan_keys"),
+        F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_rows"))
+    return report.select("relation", "child_rows", "orphan_rows", "orphan_keys", "null_rows")
 
 
 def orphan_reports(spark: SparkSession, source_dir: str) -> DataFrame:
