@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from radlens.functions.dates import ntz_literal
 from radlens.functions.modality import normalize_modality
 from radlens.functions.timing import turnaround_hours
 from radlens.operators import aggregates, filters, lookups, pairs
@@ -213,14 +214,32 @@ def summary_diff_vs_previous(spark: SparkSession, source_dir: str, as_of=None,
                              days_back: int = DEFAULT_DAYS_BACK) -> DataFrame:
     """Rows added to or removed from the summary since the previous day's run.
 
-    Both summaries are compared as multisets with the mean rounded to 6
-    decimals, using ``exceptAll`` (a counting anti join, one shuffle per side).
+    Both days' summaries come from one pass: reports of the union of the two
+    lookback windows are paired once, each pair is tagged with the run(s) whose
+    window holds it, and one aggregate keyed by run computes both. They are
+    compared as multisets with the mean rounded to 6 decimals, using
+    ``exceptAll`` (a counting anti join).
     """
     as_of = as_datetime(as_of)
-    tables = read_tables(spark, source_dir, "reports", "exam_orders", "physicians", "locations")
+    yesterday_as_of = as_of - timedelta(days=1)
+    reports, orders, physicians, locations = read_tables(
+        spark, source_dir, "reports", "exam_orders", "physicians", "locations")
+    recent = filters.lookback_filter(reports, as_of, days_back + 1)
+    measured = pairs.measured_pairs(recent, orders)
+    t = F.col("report_datetime")
+
+    def within(end: datetime) -> Column:
+        low, high = filters.lookback_bounds(end, days_back)
+        return (t >= ntz_literal(low)) & (t <= ntz_literal(high))
+
+    runs = F.filter(F.array(F.when(within(as_of), F.lit("today")),
+                            F.when(within(yesterday_as_of), F.lit("yesterday"))), lambda x: x.isNotNull())
+    tagged = measured.withColumn("run", F.explode(runs))
+    summary = aggregates.summarize_pairs(tagged, ["run", *SUMMARY_KEYS])
+    named = lookups.lookup_location(lookups.lookup_physician(summary, physicians), locations)
     rounded = [c if c != "avg_turnaround_hrs" else F.round(c, 6).alias(c) for c in SUMMARY_COLUMNS]
-    today = summary_at(*tables, as_of, days_back).select(*rounded)
-    yesterday = summary_at(*tables, as_of - timedelta(days=1), days_back).select(*rounded)
+    today = named.where(F.col("run") == "today").select(*rounded)
+    yesterday = named.where(F.col("run") == "yesterday").select(*rounded)
     added = today.exceptAll(yesterday).withColumn("change", F.lit("added"))
     removed = yesterday.exceptAll(today).withColumn("change", F.lit("removed"))
     return added.unionByName(removed).select("change", *SUMMARY_COLUMNS)
