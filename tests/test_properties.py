@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from radlens.functions.dates import parse_iso_date
+from radlens.functions.dates import age_in_years, parse_iso_date
 from radlens.functions.text import count_mentions
 from radlens.functions.timing import turnaround_minutes
 
@@ -62,3 +62,13 @@ def test_count_mentions_is_non_overlapping_and_case_blind(spark, texts, term):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.n for r in df.select(count_mentions("t", term).alias("n")).collect()]
     assert got == [None if t is None else t.lower().count(term.lower()) for t in texts]
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.dates(min_value=date(1900, 1, 1), max_value=date(2030, 12, 31)),
+                          st.dates(min_value=date(1900, 1, 1), max_value=date(2030, 12, 31))),
+                min_size=1, max_size=40))
+def test_age_in_years_counts_completed_birthdays(spark, pairs):
+    df = spark.createDataFrame(pairs, "b date, a date")
+    got = [r.y for r in df.select(age_in_years("b", "a").alias("y")).collect()]
+    assert got == [a.year - b.year - ((a.month, a.day) < (b.month, b.day)) for b, a in pairs]
