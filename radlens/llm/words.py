@@ -84,10 +84,10 @@ def split_words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> Word
     closes[cuts - 1] = inside[cuts]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     first = np.searchsorted(starts, offsets)
-    return Words(_hash_runs(_LOWER[data[inside[1:-1]]], ends - starts), first, starts, ends)
+    return Words(hash_runs(_LOWER[data[inside[1:-1]]], ends - starts), first, starts, ends)
 
 
-def _hash_runs(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_runs(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash of each of the runs that the byte codes consist of."""
     if not len(lengths):
         return np.zeros(0, np.uint64)
@@ -114,6 +114,12 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(total), at
 
 
+def gather_runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Indices of all members of the runs, one run after another."""
+    begins = np.cumsum(lengths) - lengths
+    return np.arange(int(lengths.sum())) + np.repeat(starts - begins, lengths)
+
+
 def distinct_per_text(hashes: np.ndarray, texts: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct hashes of every text and the offset of each text's first one."""
     order = np.lexsort((hashes, texts))
