@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from radlens.llm.words import slices
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 PACKED = "block long, ids array<long>, lengths array<long>, size long, texts binary"
 QUESTIONS = "bucket int, block long, part binary"
 _CODEC = "zstd"
@@ -48,6 +48,26 @@ def unsqueeze(data: bytes) -> bytes:
     return pa.Codec(_CODEC).decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
 
 
+def pack_numbers(*arrays: np.ndarray) -> bytes:
+    """Unsigned 64-bit arrays, compressed byte plane by byte plane."""
+    return squeeze(np.array([len(arrays), *map(len, arrays)], np.uint64).tobytes() + b"".join(
+        np.ascontiguousarray(a, np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes() for a in arrays))
+
+
+def unpack_numbers(data: bytes) -> list[np.ndarray]:
+    data = unsqueeze(data)
+    count = int.from_bytes(data[:8], "little")
+    sizes = np.frombuffer(data, np.uint64, count, 8).astype(int)
+    ends = 8 + 8 * count + np.cumsum(sizes) * 8
+    return [np.ascontiguousarray(np.frombuffer(data, np.uint8, n * 8, e - n * 8).reshape(8, n).T).view(np.uint64).ravel()
+            for n, e in zip(sizes, ends)]
+
+
+def bucket_count(frame: DataFrame) -> int:
+    """Buckets of keys: as many as shuffle partitions, which grow with the data, and 64 at least."""
+    return max(64, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def pack_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """All texts in blocks, spread by block; a null text counts as empty."""
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
@@ -63,13 +83,13 @@ def texts_of(table: pa.Table | pa.RecordBatch, row: int) -> tuple[pa.Array, np.n
 
 def ask(blocks: DataFrame, buckets: int, questions: Callable[[np.ndarray, np.ndarray, pa.Array, int], Iterator[tuple[int, bytes]]],
         answer: Callable[[list[bytes]], list[bytes]],
-        finish: Callable[[pa.Array, np.ndarray, np.ndarray, dict[int, bytes]], pa.Table], schema: str) -> DataFrame:
+        finish: Callable[[pa.Array, np.ndarray, np.ndarray, int, dict[int, bytes]], pa.Table], schema: str) -> DataFrame:
     """Run ``finish`` on every block with the answers to its questions.
 
     ``questions(data, offsets, ids, buckets)`` yields a block's keys packed by
     bucket; ``answer`` gets the packs that all blocks sent to a bucket and returns
-    one pack of answers for each; ``finish(ids, data, offsets, answers)`` gets
-    the answers by bucket.
+    one pack of answers for each; ``finish(ids, data, offsets, buckets,
+    answers)`` gets the answers by bucket.
     """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,7 +107,7 @@ def ask(blocks: DataFrame, buckets: int, questions: Callable[[np.ndarray, np.nda
 
     def close(left: pa.Table, right: pa.Table) -> pa.Table:
         got = dict(zip(right.column("bucket").to_pylist(), right.column("part").to_pylist()))
-        return finish(*texts_of(left, 0), got)
+        return finish(*texts_of(left, 0), buckets, got)
 
     replies = blocks.mapInArrow(send, QUESTIONS).groupBy("bucket").applyInArrow(reply, QUESTIONS)
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(close, schema)

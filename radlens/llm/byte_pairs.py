@@ -21,14 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from radlens.llm.blocks import ask, pack_texts, squeeze, unsqueeze
+from radlens.llm.blocks import ask, bucket_count, pack_texts, squeeze, unsqueeze
 from radlens.llm.pretokens import assemble, split_pieces
 from radlens.llm.tables import corpus_table
 from radlens.llm.words import gather_runs
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BUCKETS = 64
 
 
 def tokenizer_folder() -> str:
@@ -88,9 +87,9 @@ def _encode_pieces(ranks_file: str):
     return answer
 
 
-def _place_ids(ids: pa.Array, data: np.ndarray, offsets: np.ndarray, answers: dict[int, bytes]) -> pa.Table:
+def _place_ids(ids: pa.Array, data: np.ndarray, offsets: np.ndarray, buckets: int, answers: dict[int, bytes]) -> pa.Table:
     pieces = split_pieces(data, offsets)
-    bucket = (pieces.hashes % np.uint64(BUCKETS)).astype(np.int64)
+    bucket = (pieces.hashes % np.uint64(buckets)).astype(np.int64)
     counts = np.zeros(len(bucket), np.int64)
     by_bucket = [(np.flatnonzero(bucket == b), *_split(part)) for b, part in answers.items()]
     for which, sizes, _ in by_bucket:
@@ -110,7 +109,7 @@ def encode_texts(docs: DataFrame, ranks_file: str, id_column: str = "doc_id", te
     No special tokens are added or recognised. A null or empty text has no ids.
     ``docs`` should be read from files, so that a repeated task finds the same rows.
     """
-    return ask(pack_texts(docs, id_column, text_column), BUCKETS, _distinct_pieces, _encode_pieces(ranks_file),
+    return ask(pack_texts(docs, id_column, text_column), bucket_count(docs), _distinct_pieces, _encode_pieces(ranks_file),
                _place_ids, "id long, ids binary").withColumnRenamed("id", id_column)
 
 

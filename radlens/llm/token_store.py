@@ -146,23 +146,30 @@ def _reader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record's ``tokens`` (little-endian unsigned 32-bit integers) and ``start``, the ids of all records before it."""
-    stored = spark.read.parquet(folder)
-    texts = stored.select("part", "segment", "ids", "lengths", *_LEVELS).mapInArrow(
+    """Every record's ``id`` and ``tokens`` (little-endian unsigned 32-bit integers), with its place in the files."""
+    return spark.read.parquet(folder).select("part", "segment", "ids", "lengths", *_LEVELS).mapInArrow(
         _reader, "id long, part int, segment int, within long, tokens binary")
-    sizes = stored.select("part", "segment", "tokens")
+
+
+def with_starts(spark: SparkSession, folder: str, records: DataFrame) -> DataFrame:
+    """``records`` of :func:`read_tokens` with ``start``, the ids of all records before, in place of the place.
+
+    Joins by segment, so drop or digest ``tokens`` first.
+    """
+    sizes = spark.read.parquet(folder).select("part", "segment", F.col("tokens").alias("n"))
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    parts = sizes.groupBy("part").agg(F.sum("tokens").alias("n")).select(  # one row per written file
+    parts = sizes.groupBy("part").agg(F.sum("n").alias("n")).select(  # one row per written file
         "part", F.coalesce(F.sum("n").over(before.orderBy("part")), F.lit(0)).alias("part_start"))
     starts = sizes.join(parts, "part").select("part", "segment", (F.col("part_start") + F.coalesce(
-        F.sum("tokens").over(before.partitionBy("part").orderBy("segment")), F.lit(0))).alias("segment_start"))
-    return texts.join(starts, ["part", "segment"]).select("id", (F.col("segment_start") + F.col("within")).alias("start"), "tokens")
+        F.sum("n").over(before.partitionBy("part").orderBy("segment")), F.lit(0))).alias("segment_start"))
+    return (records.join(starts, ["part", "segment"]).withColumn("start", F.col("segment_start") + F.col("within"))
+            .drop("part", "segment", "within", "segment_start"))
 
 
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' token ids and describe what the files hold."""
     target = new_folder(spark, "tokens")
     write_tokens(corpus_table(spark, folder, "documents"), target, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    return read_tokens(spark, target).select(
-        F.col("id").alias("doc_id"), "start", F.expr("octet_length(tokens) div 4").alias("n_tokens"),
-        F.crc32("tokens").alias("ids_crc32"))
+    digests = read_tokens(spark, target).select("id", "part", "segment", "within", F.expr("octet_length(tokens) div 4").alias("n_tokens"),
+                                                F.crc32("tokens").alias("ids_crc32"))
+    return with_starts(spark, target, digests).select(F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32")
