@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from radlens.llm.words import slices
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 5 << 20
 PACKED = "block long, ids array<long>, lengths array<long>, size long, texts binary"
 QUESTIONS = "bucket int, block long, part binary"
 _CODEC = "zstd"

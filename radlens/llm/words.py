@@ -94,7 +94,10 @@ def hash_runs(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     begins = np.cumsum(lengths) - lengths
     powers = np.cumprod(np.full(int(lengths.max()), _STEP, np.uint64))
     place = np.arange(len(codes)) - np.repeat(begins, lengths)
-    return mix(np.add.reduceat(_BYTE_CODES[codes] * powers[place], begins))
+    weights = powers[place]
+    del place
+    weights *= _BYTE_CODES[codes]
+    return mix(np.add.reduceat(weights, begins))
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
