@@ -15,6 +15,7 @@ order of the documents. A reader fetches only the columns of the levels.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 from collections.abc import Iterator
 
@@ -32,6 +33,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 RANK_BITS = 512
 SEGMENT_BYTES = 8 << 20
+KNOWN_PIECES = 400_000
 SEGMENTS = ("part int, segment int, tokens long, ids array<long>, lengths array<long>, "
             "chunks array<binary>, continues array<binary>, ranks array<binary>")
 _LEVELS = ("chunks", "continues", "ranks")
@@ -85,6 +87,12 @@ def _tokenizer(path: str):
     return tokenizer
 
 
+@functools.cache
+def _known_pieces(path: str) -> dict[bytes, list[int]]:
+    """Ids of pieces that this worker has encoded before, emptied when it has grown large."""
+    return {}
+
+
 def encode_slice(data: np.ndarray, offsets: np.ndarray, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of some texts, each closed by the end id, and every text's number of ids.
 
@@ -92,15 +100,21 @@ def encode_slice(data: np.ndarray, offsets: np.ndarray, path: str) -> tuple[np.n
     piece goes through the tokenizer once.
     """
     tokenizer, pieces = _tokenizer(path), split_pieces(data, offsets)
+    known = _known_pieces(path)
+    if len(known) > KNOWN_PIECES:
+        known.clear()
     ends = np.cumsum(pieces.lengths)
     text = pieces.bytes_of(np.arange(len(ends)))
-    counts, codes = [], [np.zeros(0, np.uint32)]
-    for begin in range(0, len(ends), 20_000):
-        some = [text[e - n:e].decode("utf-8") for e, n in zip(ends[begin:begin + 20_000].tolist(), pieces.lengths[begin:begin + 20_000].tolist())]
-        found = [e.ids for e in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        counts += map(len, found)
-        codes.append(np.array([i for ids in found for i in ids], np.uint32))
-    ids, at = assemble(pieces.order, np.array(counts, np.int64), np.concatenate(codes), pieces.first)
+    asked = [text[e - n:e] for e, n in zip(ends.tolist(), pieces.lengths.tolist())]
+    new = [p for p in asked if p not in known]
+    for begin in range(0, len(new), 20_000):
+        some = new[begin:begin + 20_000]
+        found = tokenizer.encode_batch_fast([p.decode("utf-8") for p in some], add_special_tokens=False)
+        known.update(zip(some, (e.ids for e in found)))
+    codes = [known[p] for p in asked]
+    counts = np.fromiter(map(len, codes), np.int64, len(codes))
+    codes = np.fromiter(itertools.chain.from_iterable(codes), np.uint32, int(counts.sum()))
+    ids, at = assemble(pieces.order, counts, codes, pieces.first)
     return np.insert(ids, at[1:], END_ID), np.diff(at) + 1
 
 
