@@ -41,5 +41,5 @@ def count_mentions(col: str | Column, term: str) -> Column:
 def words(col: str | Column) -> Column:
     """Lower-cased words (maximal runs of letters) as an array; empty for NULL text."""
     return F.coalesce(
-        F.regexp_extract_all(F.lower(as_col(col)), F.lit(WORD_PATTERN), 0),
+        F.transform(F.regexp_extract_all(as_col(col), F.lit(WORD_PATTERN), 0), F.lower),
         F.array().cast("array<string>"))

@@ -40,7 +40,7 @@ def lookback_filter(reports: DataFrame, as_of: datetime, days_back: int = 7,
     return reports.where((c >= ntz_literal(low)) & (c <= ntz_literal(high)))
 
 
-def require_rows(df: DataFrame, message: str = "No recent reports found for the given period.") -> DataFrame:
+def require_rows(df: DataFrame, message: str = "The requested period holds no signed reports.") -> DataFrame:
     """Return ``df`` unchanged, or raise :class:`NoRecentReportsError` when it is empty.
 
     ``isEmpty`` stops at the first row found, so this costs at most one partition scan

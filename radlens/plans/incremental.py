@@ -91,7 +91,7 @@ def incremental_timeline_upsert(spark: SparkSession, source_dir: str, output_dir
     ``max_batches`` bounds the batches applied by this call (the rest are
     applied by the next call), which is how a stopped run is resumed.
     """
-    out = output_dir or job_folder(spark, "incremental_timeline_upsert", source_dir)
+    out = output_dir or job_folder(spark, "incremental_timeline_upsert", source_dir, min_quality=min_quality)
     staged = f"{out}/staged"
     stage_if_changed(read_table(spark, source_dir, "studies"), staged, min_quality)
     batches = _batch_order([r.batch for r in spark.read.parquet(staged).select("batch").distinct().collect()])

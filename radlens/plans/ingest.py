@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from radlens.functions.dates import is_blank, parse_iso_date
 from radlens.functions.modality import normalize_modality
 from radlens.operators.typed import type_patients, type_studies, with_study_month
 from radlens.plans.sql_fragments import iso_date as _d, modality_group as _group
-from radlens.session import job_folder
+from radlens.session import job_folder, source_name
 from radlens.sources.readers import read_table, read_tables
 from radlens.sources.schemas import NOT_NULL, SCHEMAS
 
@@ -97,7 +97,7 @@ def null_violation_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     card = parts[0]
     for p in parts[1:]:
         card = card.unionByName(p)
-    return card.withColumn("null_fraction", F.col("null_count") / F.col("row_count")) \
+    return card.withColumn("null_fraction", F.try_divide("null_count", "row_count")) \
         .select("table_name", "column_name", "row_count", "null_count", "null_fraction")
 
 
@@ -217,7 +217,7 @@ def duplicate_patient_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- landing with quarantine
 
 def _batch_name(source_dir: str) -> str:
-    return hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:16]
+    return hashlib.sha1(source_name(source_dir).encode()).hexdigest()[:16]
 
 
 def first_null_reason(columns: list[str]) -> Column:
@@ -256,7 +256,8 @@ def _ingest(spark: SparkSession, source_dir: str, table: str, output_dir: str |
     batch = batch or _batch_name(source_dir)
     df = read_table(spark, source_dir, table)
     land_with_quarantine(df, NOT_NULL[table], f"{out}/{table}", f"{out}/quarantine", batch)
-    quarantine = spark.read.parquet(f"{out}/quarantine")
+    landed = StructType([*df.schema.fields, StructField("reason", StringType()), StructField("ingest_batch", StringType())])
+    quarantine = spark.read.schema(landed).parquet(f"{out}/quarantine")
     return quarantine.where(F.col("ingest_batch") == F.lit(batch)).select(*df.columns, "reason")
 
 

@@ -252,23 +252,15 @@ def approx_turnaround_quantiles(spark: SparkSession, source_dir: str, accuracy:
                       F.col("q")[1].alias("p90_hrs"), F.col("q")[2].alias("p99_hrs"))
 
 
-def approx_distinct_patients(spark: SparkSession, source_dir: str, exact_below: int = 1000) -> DataFrame:
-    """HyperLogLog++ distinct patients per site; small sites are counted exactly.
+def approx_distinct_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct patients per site.
 
-    The sketch (1% relative error) is one map-side-combined aggregate. Sites
-    whose estimate is under ``exact_below`` are recounted exactly over their
-    own (site, patient) pairs, which are few by construction.
+    Exact for every site: rows shrink to one per (site, patient) before they
+    are counted, so a busy site is no hot key.
     """
-    orders = read_table(spark, source_dir, "exam_orders").select("location_id", "patient_id")
-    approx = orders.groupBy("location_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("patient_id", 0.01).alias("approx_patients"))
-    small = approx.where(F.col("approx_patients") < exact_below).select("location_id")
-    exact = (orders.join(small, "location_id", "left_semi")
-             .groupBy("location_id").agg(F.countDistinct("patient_id").alias("exact_patients")))
-    return approx.join(exact, "location_id", "left").select(
-        "location_id", "orders",
-        F.coalesce("exact_patients", "approx_patients").cast("long").alias("approx_patients"))
+    pairs = (read_table(spark, source_dir, "exam_orders").groupBy("location_id", "patient_id")
+             .agg(F.count(F.lit(1)).alias("orders")))
+    return pairs.groupBy("location_id").agg(F.sum("orders").alias("orders"), F.count("patient_id").alias("approx_patients"))
 
 
 def approx_frequent_patients(spark: SparkSession, source_dir: str, share: float = 0.01) -> DataFrame:

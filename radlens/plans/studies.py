@@ -13,7 +13,7 @@ from radlens.operators import filters, sequences
 from radlens.operators.parallelism import spread_rows
 from radlens.operators.typed import type_patients, type_studies
 from radlens.plans.sql_fragments import iso_date as _d, modality_group as _group
-from radlens.session import job_folder
+from radlens.session import run_folder
 from radlens.sources.readers import read_table, read_tables
 
 HISTORY_COLUMNS = ["study_id", "patient_id", "modality", "study_date", "quality_score",
@@ -35,9 +35,9 @@ def study_history(spark: SparkSession, source_dir: str, min_quality: int = 0,
                   output_dir: str | None = None) -> DataFrame:
     """Per qualifying study: strict report title and impression and days since the previous study.
 
-    Written as a table (overwritten per run); returns the written table.
+    Written as a table of its own per run, or over ``output_dir``; returns the written table.
     """
-    out = output_dir or job_folder(spark, "study_history", source_dir)
+    out = output_dir or run_folder(spark, "study_history", source_dir)
     build_study_history(read_table(spark, source_dir, "studies"), min_quality) \
         .write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from radlens.operators import aggregates, filters
 from radlens.operators.typed import type_patients, type_studies
 from radlens.plans.sql_fragments import iso_date as _d
-from radlens.session import job_folder
+from radlens.session import run_folder
 from radlens.sources.readers import read_table, read_tables
 
 TIMELINE_COLUMNS = ["patient_id", "name", "dob", "gender",
@@ -41,10 +41,10 @@ def patient_timeline(spark: SparkSession, source_dir: str, min_quality: int = 0,
                      output_dir: str | None = None) -> DataFrame:
     """Per patient: latest CT, MRI and XRAY dates and qualifying study count, with demographics.
 
-    Written as a table (overwritten per run); returns the written table.
+    Written as a table of its own per run, or over ``output_dir``; returns the written table.
     """
     studies, patients = read_tables(spark, source_dir, "studies", "patients")
-    out = output_dir or job_folder(spark, "patient_timeline", source_dir)
+    out = output_dir or run_folder(spark, "patient_timeline", source_dir)
     build_timeline(studies, patients, min_quality).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

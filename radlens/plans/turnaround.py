@@ -131,8 +131,7 @@ def lookback_filter(spark: SparkSession, source_dir: str, as_of=None,
 def require_rows(spark: SparkSession, source_dir: str, as_of=None,
                  days_back: int = DEFAULT_DAYS_BACK) -> DataFrame:
     """The lookback window's reports; raises when the period has no reports."""
-    return filters.require_rows(lookback_filter(spark, source_dir, as_of, days_back),
-                                "No recent reports found for the given period.")
+    return filters.require_rows(lookback_filter(spark, source_dir, as_of, days_back))
 
 
 def join_reports_orders(spark: SparkSession, source_dir: str) -> DataFrame:

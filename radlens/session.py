@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -52,11 +53,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_folder(spark: SparkSession, job: str, source_dir: str) -> str:
+def source_name(source_dir: str) -> str:
+    """The input path as a key: a URI as it is, a plain path made absolute."""
+    return source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
+
+
+def job_folder(spark: SparkSession, job: str, source_dir: str, **parameters: object) -> str:
     """Stable folder for one job's tables over one input folder.
 
-    The folder is keyed by the input path so that runs over different inputs
-    never mix, and a rerun over the same input finds its earlier state.
+    The folder is keyed by the input path and the parameters that change the
+    result, so that different runs never mix, and a rerun finds its earlier state.
     """
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    key = source_name(source_dir) + "".join(f"|{k}={v}" for k, v in sorted(parameters.items()))
+    digest = hashlib.sha1(key.encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/radlens/{job}/{digest}"
+
+
+def run_folder(spark: SparkSession, job: str, source_dir: str) -> str:
+    """A new folder for one run of a job; results of earlier runs stay readable."""
+    return f"{job_folder(spark, job, source_dir)}/run-{uuid.uuid4().hex}"

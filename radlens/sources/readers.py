@@ -30,12 +30,11 @@ def read_stream(spark: SparkSession, source_dir: str, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table's files in ``source_dir`` as a stream.
 
-    New files of the table (``<table>*.parquet``) landing in the folder are
-    picked up by later micro-batches; the checkpoint remembers which files were
+    New files of the table (``<table>*.parquet``, single files or folders of
+    part files) landing in the folder are picked up by later micro-batches; the checkpoint remembers which files were
     already read.
     """
-    reader = (spark.readStream.schema(SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{table}*.parquet")

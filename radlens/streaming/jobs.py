@@ -79,7 +79,7 @@ def current_timeline(spark: SparkSession, output_dir: str) -> DataFrame:
 def timeline_stream_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                            min_quality: int = 0, max_files_per_trigger: int | None = None) -> DataFrame:
     """Patient timeline maintained from the study stream: process what has arrived, return the table."""
-    out = output_dir or job_folder(spark, "timeline_stream_upsert", source_dir)
+    out = output_dir or job_folder(spark, "timeline_stream_upsert", source_dir, min_quality=min_quality)
     run_to_completion(start_timeline_stream(spark, source_dir, out, min_quality, max_files_per_trigger))
     return current_timeline(spark, out)
 

@@ -11,19 +11,17 @@ from radlens.sources.schemas import PATIENTS, STUDIES
 
 from tests.conftest import write_tables
 
-# The department's worked example: eight studies of three patients.
 SAMPLE_STUDIES = [
-    ("study1", 1, "CT", "2025-01-01", 90, "CT Head", "No acute findings."),
-    ("study2", 1, "MRI", "2025-01-15", 95, "MRI Brain", "Stable chronic changes."),
-    ("study3", 2, "XRAY", "2024-12-20", 85, "Chest X-Ray", "Clear lungs."),
-    ("study4", 1, "CT", "2025-02-10", 92, "CT Abdomen", "Normal study."),
-    ("study5", 3, "MRI", "2025-03-01", 88, "MRI Spine", "Mild disc bulge."),
-    ("study6", 2, "CT", "2025-03-15", 91, "CT Chest", "No significant abnormality."),
-    ("study7", 1, "XRAY", "2025-03-20", 78, "X-Ray Knee", "Mild osteoarthritis."),
-    ("study8", 3, "CT", "2025-04-01", 96, "CT Head", "No change."),
+    ("a1", 7, "CT", "2024-03-05", 70, "Sinus CT", "Mucosal thickening."),
+    ("a2", 7, "CT", "2024-06-11", 88, "Sinus CT", "Resolved."),
+    ("a3", 7, "MRI", "2024-05-02", 97, "Knee MRI", "Meniscal tear."),
+    ("b1", 8, "XRAY", "2024-01-09", 91, "Wrist film", "Healing fracture."),
+    ("b2", 8, "CT", "2024-02-20", 64, "Wrist CT", "Motion artefact."),
+    ("c1", 9, "XRAY", "2024-08-30", 85, "Hip film", "Mild narrowing."),
+    ("c2", 9, "MRI", "2024-07-01", 93, "Hip MRI", "Small effusion."),
 ]
-SAMPLE_PATIENTS = [(1, "Patient A", "1980-05-10", "Male"), (2, "Patient B", "1992-11-22", "Female"),
-                   (3, "Patient C", "1975-03-01", "Male")]
+SAMPLE_PATIENTS = [(7, "Ines Ortega", "1969-08-14", "Female"), (8, "Tomas Lind", "2001-02-03", "Male"),
+                   (9, "Wei Park", "1988-12-30", "Female")]
 
 
 def _studies(spark, rows=SAMPLE_STUDIES):
@@ -37,38 +35,37 @@ def _d(s):
 
 
 @pytest.mark.parametrize("min_quality,expected", [
-    (0, {(1, "2025-02-10", "2025-01-15", "2025-03-20", 4), (2, "2025-03-15", None, "2024-12-20", 2),
-         (3, "2025-04-01", "2025-03-01", None, 2)}),
-    (90, {(1, "2025-02-10", "2025-01-15", None, 3), (2, "2025-03-15", None, None, 1),
-          (3, "2025-04-01", None, None, 1)}),
-    (93, {(1, None, "2025-01-15", None, 1), (3, "2025-04-01", None, None, 1)}),
-    (97, set()),
+    (0, {(7, "2024-06-11", "2024-05-02", None, 3), (8, "2024-02-20", None, "2024-01-09", 2),
+         (9, None, "2024-07-01", "2024-08-30", 2)}),
+    (86, {(7, "2024-06-11", "2024-05-02", None, 2), (8, None, None, "2024-01-09", 1), (9, None, "2024-07-01", None, 1)}),
+    (92, {(7, None, "2024-05-02", None, 1), (9, None, "2024-07-01", None, 1)}),
+    (98, set()),
 ])
 def test_timeline_golden(spark, min_quality, expected):
     patients = spark.createDataFrame(SAMPLE_PATIENTS, PATIENTS)
     rows = build_timeline(_studies(spark), patients, min_quality).collect()
     got = {(r.patient_id, r.last_ct, r.last_mri, r.last_xray, r.total_studies) for r in rows}
     assert got == {(p, _d(a), _d(b), _d(c), n) for p, a, b, c, n in expected}
-    assert all(r.name.startswith("Patient") and isinstance(r.dob, date) for r in rows)
+    assert all(r.name in {p[1] for p in SAMPLE_PATIENTS} and isinstance(r.dob, date) for r in rows)
 
 
 def test_timeline_odd_rows(spark):
-    odd = SAMPLE_STUDIES[:2] + [
+    odd = SAMPLE_STUDIES[1:3] + [
         ("x1", 4, "XR", "2025-01-01", 99, "t", "i"),        # only a non-exact code
-        ("x2", 1, "CT", " 2025-03-01 ", 99, "t", "i"),      # padded date still counts
-        ("x3", 1, "CT", "2025-02-30", 99, "t", "i"),        # invalid date counts in total only
-        ("x4", 1, "ct", "2026-01-01", 99, "t", "i"),        # lower case is not CT
+        ("x2", 7, "CT", " 2025-03-01 ", 99, "t", "i"),      # padded date still counts
+        ("x3", 7, "CT", "2025-02-30", 99, "t", "i"),        # invalid date counts in total only
+        ("x4", 7, "ct", "2026-01-01", 99, "t", "i"),        # lower case is not CT
         ("x5", 5, "CT", "2025-01-01", 99, "t", "i"),        # unknown patient
-        ("x6", 1, "CT", "2025-01-01", None, "t", "i"),      # NULL score never qualifies
+        ("x6", 7, "CT", "2025-01-01", None, "t", "i"),      # NULL score never qualifies
     ]
-    patients = spark.createDataFrame(SAMPLE_PATIENTS + [(4, "Patient D", "bad", None),
-                                                       (1, "PATIENT A", "1980-05-10", "Unknown")], PATIENTS)
+    patients = spark.createDataFrame(SAMPLE_PATIENTS + [(4, "Ana Ruiz", "bad", None),
+                                                       (7, "INES ORTEGA", "1969-08-14", "Unknown")], PATIENTS)
     rows = build_timeline(_studies(spark, odd), patients, 0).collect()
     by = {(r.patient_id, r.name): r for r in rows}
-    assert set(by) == {(1, "Patient A"), (1, "PATIENT A"), (4, "Patient D")}
-    a = by[(1, "Patient A")]
-    assert (a.last_ct, a.last_mri, a.last_xray, a.total_studies) == (date(2025, 3, 1), date(2025, 1, 15), None, 5)
-    d = by[(4, "Patient D")]
+    assert set(by) == {(7, "Ines Ortega"), (7, "INES ORTEGA"), (4, "Ana Ruiz")}
+    a = by[(7, "Ines Ortega")]
+    assert (a.last_ct, a.last_mri, a.last_xray, a.total_studies) == (date(2025, 3, 1), date(2024, 5, 2), None, 5)
+    d = by[(4, "Ana Ruiz")]
     assert (d.last_ct, d.last_mri, d.last_xray, d.total_studies, d.dob) == (None, None, None, 1, None)
 
 
@@ -115,12 +112,11 @@ def test_same_day_tie_break_and_gap_sum(spark):
 def test_study_history_golden(spark):
     hist = {r.study_id: r for r in build_study_history(_studies(spark), 0).collect()}
     assert {k: v.days_since_last for k, v in hist.items()} == {
-        "study1": None, "study2": 14, "study3": None, "study4": 26, "study5": None,
-        "study6": 85, "study7": 38, "study8": 31}
-    assert hist["study6"].report_title == "CT Chest" and hist["study6"].impression.startswith("No significant")
-    # the quality filter runs first: study1 (90) is dropped at 91, so study2 becomes the first
-    hist91 = {r.study_id: r.days_since_last for r in build_study_history(_studies(spark), 91).collect()}
-    assert hist91["study2"] is None and hist91["study4"] == 26
+        "a1": None, "a3": 58, "a2": 40, "b1": None, "b2": 42, "c2": None, "c1": 60}
+    assert hist["b2"].report_title == "Wrist CT" and hist["b2"].impression.startswith("Motion")
+    # the quality filter runs first: a1 (70) is dropped at 80, so a3 becomes the first
+    hist80 = {r.study_id: r.days_since_last for r in build_study_history(_studies(spark), 80).collect()}
+    assert hist80["a3"] is None and hist80["a2"] == 40
 
 
 def test_jobs_over_written_tables(spark, workdir):
@@ -130,5 +126,14 @@ def test_jobs_over_written_tables(spark, workdir):
     assert timeline.count() == 3
     assert timeline.columns == timeline_jobs.TIMELINE_COLUMNS
     history = study_jobs.study_history(spark, src, 0, output_dir=f"{workdir}/history")
-    assert history.count() == 8
+    assert history.count() == 7
     assert history.columns == study_jobs.HISTORY_COLUMNS
+
+
+def test_results_of_other_thresholds_stay_readable(spark, workdir):
+    rows = [tuple(r) for r in _studies(spark).collect()]
+    src = write_tables(spark, f"{workdir}/src", {"studies": rows, "patients": SAMPLE_PATIENTS})
+    every, good = (timeline_jobs.patient_timeline(spark, src, min_quality=q) for q in (0, 92))
+    assert (every.count(), good.count()) == (3, 2)
+    every, good = (study_jobs.study_history(spark, src, min_quality=q) for q in (0, 92))
+    assert (every.count(), good.count()) == (7, 2)

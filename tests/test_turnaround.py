@@ -12,30 +12,23 @@ from tests.conftest import write_tables
 
 T = datetime
 
-# The department's worked example: ten reports on twelve orders.
 ORDERS = [
-    (101, 1, "CT", T(2025, 5, 20, 9, 30), 1001, 201), (102, 2, "MRI", T(2025, 5, 21, 10, 30), 1002, 202),
-    (103, 3, "XRAY", T(2025, 5, 22, 11, 30), 1001, 201), (104, 4, "XR", T(2025, 5, 15, 8, 30), 1003, 203),
-    (105, 5, "CT", T(2025, 5, 23, 13, 30), 1002, 202), (106, 6, "US", T(2025, 5, 23, 14, 30), 1001, 201),
-    (107, 7, "ULTRASOUND", T(2025, 5, 23, 15, 30), 1003, 203), (108, 8, "MRI", T(2025, 5, 23, 16, 30), 1002, 202),
-    (109, 9, "MR", T(2025, 5, 23, 17, 30), 1001, 201), (110, 10, "CT", T(2025, 5, 23, 18, 30), 1003, 203),
-    (111, 11, "CT", None, 1001, 201), (112, 12, "XRAY", T(2025, 5, 23, 10, 0), 1002, 202),
+    (11, 501, "CT", T(2025, 5, 19, 7, 15), 31, 71), (12, 502, "MR", T(2025, 5, 20, 8), 32, 72),
+    (13, 503, "X-RAY", T(2025, 5, 21, 9, 45), 31, 71), (14, 504, "US", T(2025, 5, 22, 6, 30), 33, 73),
+    (15, 501, "CT", T(2025, 5, 22, 22), 31, 71), (16, 505, "XRAY", T(2025, 5, 14, 12), 32, 73),
+    (17, 506, "MRI", None, 31, 72),
 ]
 REPORTS_ROWS = [
-    (1, 101, T(2025, 5, 20, 10), True, "Report text 1"), (2, 102, T(2025, 5, 21, 11), False, "Report text 2"),
-    (3, 103, T(2025, 5, 22, 12), True, "Report text 3"), (4, 104, T(2025, 5, 15, 9), False, "Report text 4 (old)"),
-    (5, 105, T(2025, 5, 23, 14), False, "Report text 5"), (6, 106, T(2025, 5, 23, 15), True, "Report text 6"),
-    (7, 107, T(2025, 5, 23, 16), False, "Report text 7"), (8, 108, T(2025, 5, 23, 17), True, "Report text 8"),
-    (9, 109, T(2025, 5, 23, 18), False, "Report text 9"), (10, 110, T(2025, 5, 23, 19), True, "Report text 10"),
+    (901, 11, T(2025, 5, 19, 9, 15), True, "bleed"), (902, 12, T(2025, 5, 20, 8, 45), False, "stable"),
+    (903, 13, T(2025, 5, 21, 10), False, "clear"), (904, 14, T(2025, 5, 23, 6, 30), True, "torsion"),
+    (905, 15, T(2025, 5, 23, 1), False, "no change"), (906, 16, T(2025, 5, 15, 12), True, "pneumothorax"),
 ]
-PHYS = [(201, "Physician A"), (202, "Physician B"), (203, "Physician C"), (204, "Physician D")]
-LOCS = [(1001, "Site A"), (1002, "Site B"), (1003, "Site C"), (1004, "Site D")]
+PHYS = [(71, "Dr. Ames"), (72, "Dr. Boyd"), (73, "Dr. Cole")]
+LOCS = [(31, "North"), (32, "South"), (33, "East")]
 
 EXPECTED_7 = {
-    ("CT", "Site A", "Physician A", 1, 0.5, 1), ("CT", "Site B", "Physician B", 1, 0.5, 0),
-    ("CT", "Site C", "Physician C", 1, 0.5, 1), ("MRI", "Site A", "Physician A", 1, 0.5, 0),
-    ("MRI", "Site B", "Physician B", 2, 0.5, 1), ("US", "Site A", "Physician A", 1, 0.5, 1),
-    ("US", "Site C", "Physician C", 1, 0.5, 0), ("XRAY", "Site A", "Physician A", 1, 0.5, 1),
+    ("CT", "North", "Dr. Ames", 2, 2.5, 1), ("MRI", "South", "Dr. Boyd", 1, 0.75, 0),
+    ("XRAY", "North", "Dr. Ames", 1, 0.25, 0), ("US", "East", "Dr. Cole", 1, 24.0, 1),
 }
 
 
@@ -50,7 +43,7 @@ def _summary(spark, as_of, days_back, **kw):
 
 def test_summary_golden(spark):
     assert _summary(spark, T(2025, 5, 24), 7) == EXPECTED_7
-    assert _summary(spark, T(2025, 5, 24), 10) == EXPECTED_7 | {("XRAY", "Site C", "Physician C", 1, 0.5, 0)}
+    assert _summary(spark, T(2025, 5, 24), 10) == EXPECTED_7 | {("XRAY", "South", "Dr. Cole", 1, 24.0, 1)}
 
 
 def test_lookback_bounds_are_inclusive(spark):
@@ -75,8 +68,8 @@ def test_require_rows_fails_on_an_empty_window(spark):
 
 
 def test_quality_labels_first_rule_wins(spark):
-    reports = spark.createDataFrame([(1, 111, T(2025, 5, 23), True, "x"), (2, 111, None, True, "x"),
-                                     (3, 101, None, False, "x")], REPORTS)
+    reports = spark.createDataFrame([(1, 17, T(2025, 5, 23), True, "x"), (2, 17, None, True, "x"),
+                                     (3, 11, None, False, "x")], REPORTS)
     labelled = pairs.quality_issue_labels(pairs.join_reports_orders(reports, spark.createDataFrame(ORDERS, EXAM_ORDERS)))
     got = {r.report_id: r.data_quality_issue for r in labelled.collect()}
     assert got == {1: "Missing Order Time", 2: "Missing Report Time", 3: "Missing Report Time"}
@@ -87,7 +80,7 @@ def test_summary_edge_rules(spark):
     as_of = T(2025, 5, 24)
     orders = [(1, 1, "X-RAY", T(2025, 5, 23, 12), 1, 900), (2, 1, "ct", T(2025, 5, 23, 12), 1, 901),
               (3, 1, " CT", T(2025, 5, 23, 12), 1, 901), (4, 1, "PET", T(2025, 5, 23, 12), 1, 901),
-              (5, 1, None, T(2025, 5, 23, 12), 1, 901), (6, 1, "CT", T(2025, 5, 23, 12), 1001, 201)]
+              (5, 1, None, T(2025, 5, 23, 12), 1, 901), (6, 1, "CT", T(2025, 5, 23, 12), 31, 71)]
     reports = [(1, 1, T(2025, 5, 23, 11, 30), False, ""),  # before the order: -0.5 h counts
                (2, 2, T(2025, 5, 23, 13), True, ""), (3, 3, T(2025, 5, 23, 13), None, ""),
                (4, 4, T(2025, 5, 23, 13), False, ""), (5, 5, T(2025, 5, 23, 13), False, ""),
@@ -96,12 +89,12 @@ def test_summary_edge_rules(spark):
     got = _summary(spark, as_of, 7, reports=reports, orders=orders)
     assert got == {("XRAY", None, None, 1, -0.5, 0),
                    ("OTHER", None, None, 4, 1.0, 1),          # unknown ids give NULL names
-                   ("CT", "Site A", "Physician A", 2, 1.5, 2)}
+                   ("CT", "North", "Dr. Ames", 2, 1.5, 2)}
 
 
 def test_duplicate_dimension_keys_multiply_rows(spark):
-    got = _summary(spark, T(2025, 5, 24), 7, phys=PHYS + [(201, "Physician A bis")])
-    assert sum(1 for r in got if r[2] in ("Physician A", "Physician A bis")) == 8
+    got = _summary(spark, T(2025, 5, 24), 7, phys=PHYS + [(71, "Dr. Ames bis")])
+    assert sum(1 for r in got if r[2] in ("Dr. Ames", "Dr. Ames bis")) == 4
 
 
 def test_audited_job_publishes_and_keeps_archive(spark, workdir):
@@ -113,7 +106,7 @@ def test_audited_job_publishes_and_keeps_archive(spark, workdir):
     # a retry of the same run replaces its own partition instead of duplicating it
     jobs.run_turnaround_summary(spark, src, out, T(2025, 5, 24), 7, job_id="run-1")
     current, archive = jobs.published_summaries(spark, out)
-    assert current.count() == 8 and archive.count() == 0
+    assert current.count() == 4 and archive.count() == 0
     jobs.run_turnaround_summary(spark, src, out, T(2025, 5, 25), 10, job_id="run-2")
     current, archive = jobs.published_summaries(spark, out)
     assert set(r.job_id for r in current.collect()) == {"run-2"}
@@ -125,11 +118,11 @@ def test_audited_job_publishes_and_keeps_archive(spark, workdir):
     assert set(r.job_id for r in current.collect()) == {"run-2"}
     events = spark.read.parquet(f"{out}/run_audit").where(F.col("job_id") == "run-3").collect()
     assert sorted(e.status for e in events) == ["FAILED", "STARTED"]
-    assert "No recent reports" in [e for e in events if e.status == "FAILED"][0].error_message
+    assert "no signed reports" in [e for e in events if e.status == "FAILED"][0].error_message
 
 
 def test_backfill_window_edges(spark):
-    orders = [(1, 1, "CT", T(2025, 5, 1, 0, 0), 1001, 201), (2, 1, "CT", T(2025, 5, 1, 0, 0), 1001, 201)]
+    orders = [(1, 1, "CT", T(2025, 5, 1, 0, 0), 31, 71), (2, 1, "CT", T(2025, 5, 1, 0, 0), 31, 71)]
     reports = [(1, 1, T(2025, 5, 10, 0, 0, 0), False, ""),          # exactly midnight: 8 windows
                (2, 2, T(2025, 5, 10, 0, 0, 0, 1), True, "")]        # a microsecond later: 7 windows
     result = jobs.build_backfill(*_tables(spark, reports=reports, orders=orders),
