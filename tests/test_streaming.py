@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 
 from radlens.plans.incremental import incremental_timeline_upsert, stage_if_changed
 from radlens.sources.readers import read_table
-from radlens.sources.schemas import RUN_AUDIT
+from radlens.sources.schemas import REPORTS, RUN_AUDIT
 from radlens.streaming import jobs
 from radlens.streaming.changelog import current_view, read_changes, write_batch
 
@@ -153,3 +153,10 @@ def test_replayed_micro_batch_replaces_its_own_output(spark, workdir):
     write(batch, 0)  # the same micro-batch delivered again after a failure
     rows = sorted((r.job_id, r.batch_id) for r in spark.read.parquet(path).collect())
     assert rows == [("j1", 0), ("j2", 1)]
+
+
+def test_streams_read_tables_stored_as_folders(spark, workdir):
+    rows = [(i % 5, 1, datetime(2025, 1, 1, 8, i), False, "text") for i in range(12)]
+    folder = f"{workdir}/feed"
+    spark.createDataFrame(rows, REPORTS).repartition(3).write.parquet(f"{folder}/reports.parquet")
+    assert jobs.reports_stream_dedup(spark, folder).select("report_id").distinct().count() == 5
