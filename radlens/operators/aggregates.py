@@ -38,8 +38,8 @@ def summarize_pairs(pairs: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def latest_by_modality(typed_studies: DataFrame, codes=("CT", "MRI", "XRAY"),
-                       key: str = "patient_id") -> DataFrame:
-    """Per patient: latest study date per listed raw code, plus the study count.
+                       key: str | list[str] = "patient_id") -> DataFrame:
+    """Per ``key``: latest study date per listed raw code, plus the study count.
 
     Conditional maxima in one aggregate, so the pivot and the count share a
     single partial/final aggregation and a single shuffle.

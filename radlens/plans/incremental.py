@@ -1,13 +1,14 @@
-"""Keeping the patient timeline current by merging monthly batches of studies.
+"""Keeping the patient timeline current from monthly batches of studies.
 
-Studies are staged once, partitioned by their batch (the calendar month of the
-study date; undated studies form a last batch), so every merge reads one
-partition. The state is a per-patient aggregate table kept as one snapshot per
-applied batch: snapshot k is snapshot k-1 merged with batch k by a full outer
-join on ``patient_id`` (one row per patient on each side, so no hot keys). A
-batch is recorded as applied only after its snapshot is written; rerunning a
-batch rewrites the same snapshot, so re-application changes nothing and a
-stopped run resumes at the first unapplied batch.
+A batch is a calendar month of study dates; undated studies form a last one. For
+every batch the job keeps partial results, one row per patient, and a
+fingerprint of the studies behind them. A run recomputes only the batches whose
+fingerprint changed: new months, months with late or withdrawn studies, and all
+of them under another quality threshold. The timeline is then rolled up from the
+partial results, which hold at most one row per patient and month.
+
+Batches are recorded as applied after their rows are written. Applying one again
+changes nothing, and a stopped run resumes with the first batch not yet applied.
 """
 
 from __future__ import annotations
@@ -19,109 +20,58 @@ from pyspark.sql import types as T
 from radlens.operators import aggregates, filters
 from radlens.operators.typed import type_patients, type_studies
 from radlens.plans.timeline import TIMELINE_COLUMNS
-from radlens.session import job_folder
+from radlens.session import job_folder, new_run
+from radlens.sinks.slices import current_rows, current_slices, replace_slices
 from radlens.sources.readers import read_table
 
-UNDATED_BATCH = "undated"
-STATE_SCHEMA = T.StructType([
-    T.StructField("patient_id", T.LongType()), T.StructField("last_ct", T.DateType()),
-    T.StructField("last_mri", T.DateType()), T.StructField("last_xray", T.DateType()),
-    T.StructField("total_studies", T.LongType()),
-])
-APPLIED_SCHEMA = T.StructType([T.StructField("batch", T.StringType()), T.StructField("seq", T.IntegerType())])
+BATCH = "batch"
+UNDATED_BATCH = "undated"  # sorts after every month
+NO_STUDIES = "0"
+LAST_DATES = ["last_ct", "last_mri", "last_xray"]
+PARTIAL = T.StructType([T.StructField("patient_id", T.LongType()),
+                        *[T.StructField(c, T.DateType()) for c in LAST_DATES],
+                        T.StructField("total_studies", T.LongType())])
 
 
-def stage_batches(studies: DataFrame, path: str, min_quality: int = 0) -> None:
-    """Write qualifying studies partitioned by batch; reruns replace the same partitions."""
+def batched_studies(studies: DataFrame, min_quality: int = 0) -> DataFrame:
+    """Qualifying studies with the batch that they belong to."""
     typed = type_studies(filters.quality_filter(
         studies.select("patient_id", "modality", "study_date", "quality_score"), min_quality))
-    batch = F.coalesce(F.date_format("study_date", "yyyy-MM"), F.lit(UNDATED_BATCH))
-    (typed.withColumn("batch", batch).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
-
-
-FILES_SCHEMA = T.StructType([
-    T.StructField("file_path", T.StringType()), T.StructField("file_size", T.LongType()),
-    T.StructField("file_modification_time", T.TimestampType()),
-])
+    return typed.withColumn(BATCH, F.coalesce(F.date_format("study_date", "yyyy-MM"), F.lit(UNDATED_BATCH)))
 
 
-def source_files(df: DataFrame) -> DataFrame:
-    """Path, size and modification time of every file behind ``df`` (no data columns are read)."""
-    return df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+def batch_fingerprints(batched: DataFrame) -> dict[str, str]:
+    """Per batch, the number of studies and the sum of their hashes, whatever their order."""
+    hashed = F.xxhash64("patient_id", "modality", "study_date").cast("decimal(20,0)")
+    prints = batched.groupBy(BATCH).agg(
+        F.concat_ws(":", F.count(F.lit(1)), F.sum(hashed)).alias("fingerprint"))
+    return {r[BATCH]: r.fingerprint for r in prints.collect()}  # one row per month
 
 
-def stage_if_changed(studies: DataFrame, path: str, min_quality: int = 0) -> bool:
-    """Stage the feed unless the files staged last time are exactly the current ones.
-
-    The file list is compared as two small tables, so resuming or rerunning
-    over an unchanged feed costs a footer scan instead of rewriting it.
-    Returns whether the feed was staged.
-    """
-    spark = studies.sparkSession
-    current = source_files(studies)
-    staged = _read_or_empty(spark, f"{path}_files", FILES_SCHEMA)
-    if staged.exceptAll(current).isEmpty() and current.exceptAll(staged).isEmpty() and not staged.isEmpty():
-        return False
-    stage_batches(studies, path, min_quality)
-    current.coalesce(1).write.mode("overwrite").parquet(f"{path}_files")
-    return True
-
-
-def merge_batch(state: DataFrame, batch_rows: DataFrame) -> DataFrame:
-    """New per-patient state: later dates win, counts add up."""
-    delta = aggregates.latest_by_modality(batch_rows)
-    s, d = state.alias("s"), delta.alias("d")
-    merged = s.join(d, "patient_id", "full_outer")
-    return merged.select(
-        "patient_id",
-        *[F.greatest(F.col(f"s.{c}"), F.col(f"d.{c}")).alias(c) for c in ("last_ct", "last_mri", "last_xray")],
-        (F.coalesce(F.col("s.total_studies"), F.lit(0)) + F.coalesce(F.col("d.total_studies"), F.lit(0)))
-        .alias("total_studies"))
-
-
-def _batch_order(batches: list[str]) -> list[str]:
-    return sorted(b for b in batches if b != UNDATED_BATCH) + [b for b in batches if b == UNDATED_BATCH]
+def changed_batches(current: dict[str, str], applied: dict[str, str | None]) -> dict[str, str]:
+    """Batches to apply, in order, with their fingerprints; emptied ones included."""
+    wanted = {batch: current.get(batch, NO_STUDIES) for batch in sorted({*current, *applied})}
+    return {batch: mark for batch, mark in wanted.items() if applied.get(batch) != mark}
 
 
 def incremental_timeline_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                                 min_quality: int = 0, max_batches: int | None = None) -> DataFrame:
-    """Apply every unapplied monthly batch in order; returns the timeline table.
+    """Apply every new or changed monthly batch; returns the timeline table.
 
-    ``max_batches`` bounds the batches applied by this call (the rest are
-    applied by the next call), which is how a stopped run is resumed.
+    ``max_batches`` bounds the batches applied by this call; the next call
+    applies the rest.
     """
     out = output_dir or job_folder(spark, "incremental_timeline_upsert", source_dir, min_quality=min_quality)
-    staged = f"{out}/staged"
-    stage_if_changed(read_table(spark, source_dir, "studies"), staged, min_quality)
-    batches = _batch_order([r.batch for r in spark.read.parquet(staged).select("batch").distinct().collect()])
-    applied_path = f"{out}/applied"
-    applied = _read_or_empty(spark, applied_path, APPLIED_SCHEMA)
-    done = {r.batch: r.seq for r in applied.collect()}
-    todo = [b for b in batches if b not in done]
-    if max_batches is not None:
-        todo = todo[:max_batches]
-    seq = max(done.values(), default=0)
-    for batch in todo:
-        state = _read_or_empty(spark, f"{out}/state/{seq:05d}", STATE_SCHEMA) if seq else \
-            spark.createDataFrame([], STATE_SCHEMA)
-        rows = spark.read.parquet(staged).where(F.col("batch") == F.lit(batch))
-        merge_batch(state, rows).write.mode("overwrite").parquet(f"{out}/state/{seq + 1:05d}")
-        seq += 1
-        spark.createDataFrame([(batch, seq)], APPLIED_SCHEMA).coalesce(1).write.mode("append").parquet(applied_path)
-    if seq == 0:
-        return spark.createDataFrame([], "patient_id long, name string, dob date, gender string, "
-                                         "last_ct date, last_mri date, last_xray date, total_studies long")
-    state = spark.read.schema(STATE_SCHEMA).parquet(f"{out}/state/{seq:05d}")
-    timeline = state.join(type_patients(read_table(spark, source_dir, "patients")), "patient_id", "inner")
-    timeline.select(*TIMELINE_COLUMNS).write.mode("overwrite").parquet(f"{out}/timeline")
-    return spark.read.parquet(f"{out}/timeline")
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    partials = f"{out}/batches"
+    batched = batched_studies(read_table(spark, source_dir, "studies"), min_quality)
+    applied = {batch: mark for batch, (_, mark) in current_slices(spark, partials).items()}
+    pending = dict(list(changed_batches(batch_fingerprints(batched), applied).items())[:max_batches])
+    if pending:
+        rows = aggregates.latest_by_modality(batched.where(F.col(BATCH).isin(list(pending))), key=[BATCH, "patient_id"])
+        replace_slices(rows, partials, BATCH, pending)
+    per_patient = current_rows(spark, partials, PARTIAL, BATCH).groupBy("patient_id").agg(
+        *[F.max(c).alias(c) for c in LAST_DATES], F.sum("total_studies").alias("total_studies"))
+    timeline = per_patient.join(type_patients(read_table(spark, source_dir, "patients")), "patient_id", "inner")
+    written = new_run(f"{out}/timeline")
+    timeline.select(*TIMELINE_COLUMNS).write.parquet(written)
+    return spark.read.parquet(written)

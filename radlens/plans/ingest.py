@@ -6,16 +6,19 @@ import hashlib
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from radlens.functions.dates import is_blank, parse_iso_date
 from radlens.functions.modality import normalize_modality
 from radlens.operators.typed import type_patients, type_studies, with_study_month
 from radlens.plans.sql_fragments import iso_date as _d, modality_group as _group
 from radlens.session import job_folder, source_name
+from radlens.sinks.slices import current_rows, current_slices, replace_slices
 from radlens.sources.readers import read_table, read_tables
 from radlens.sources.schemas import NOT_NULL, SCHEMAS
 
+INGEST_BATCH = "ingest_batch"
+
 
 class SchemaViolationError(ValueError):
     """Raised by a strict load when declared NOT NULL columns hold NULLs or dates are invalid."""
@@ -147,7 +150,10 @@ def referential_integrity_report(spark: SparkSession, source_dir: str) -> DataFr
             F.lit(relation).alias("relation"), F.col(target_col).alias("key"))
         targets = keys if targets is None else targets.unionByName(keys)
     hits = targets.where(F.col("key").isNotNull()).distinct().withColumn("_hit", F.lit(True))
-    marked = per_key.join(hits, ["relation", "key"], "left")
+    # a relation whose citing table is empty still gives its row
+    relations = spark.createDataFrame([(r[0],) for r in _RELATIONS], "relation string")
+    none = relations.select("relation", F.lit(None).cast("long").alias("key"), F.lit(0).cast("long").alias("n"))
+    marked = per_key.unionByName(none).join(hits, ["relation", "key"], "left")
     orphan = F.col("key").isNotNull() & F.col("_hit").isNull()
     report = marked.groupBy("relation").agg(
         F.sum("n").cast("long").alias("child_rows"),
@@ -234,20 +240,18 @@ def land_with_quarantine(df: DataFrame, required: list[str], table_dir: str, qua
                          batch: str) -> None:
     """Write clean rows to ``table_dir`` and violating rows with a reason to ``quarantine_dir``.
 
-    Both are partitioned by ``ingest_batch`` and written with dynamic partition
-    overwrite, so rerunning a batch replaces its own rows and adds none. The
-    clean side's filter is a conjunction of IS NOT NULL tests, pushed into the
-    scan.
+    Both are tables of replaceable batches (:mod:`radlens.sinks.slices`): landing
+    a batch again replaces its rows on both sides, also when none are left on
+    one. The clean side's filter is a conjunction of IS NOT NULL tests, pushed
+    into the scan.
     """
     clean = df
     for c in required:
         clean = clean.where(F.col(c).isNotNull())
     bad = df.where(F.greatest(*[F.col(c).isNull() for c in required]))
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
-    (clean.withColumn("ingest_batch", F.lit(batch)).write.mode("overwrite").options(**writer_opts)
-     .partitionBy("ingest_batch").parquet(table_dir))
-    (bad.withColumn("reason", first_null_reason(required)).withColumn("ingest_batch", F.lit(batch))
-     .write.mode("overwrite").options(**writer_opts).partitionBy("ingest_batch").parquet(quarantine_dir))
+    replace_slices(clean.withColumn(INGEST_BATCH, F.lit(batch)), table_dir, INGEST_BATCH, {batch: None})
+    replace_slices(bad.withColumn("reason", first_null_reason(required)).withColumn(INGEST_BATCH, F.lit(batch)),
+                   quarantine_dir, INGEST_BATCH, {batch: None})
 
 
 def _ingest(spark: SparkSession, source_dir: str, table: str, output_dir: str | None,
@@ -256,9 +260,9 @@ def _ingest(spark: SparkSession, source_dir: str, table: str, output_dir: str |
     batch = batch or _batch_name(source_dir)
     df = read_table(spark, source_dir, table)
     land_with_quarantine(df, NOT_NULL[table], f"{out}/{table}", f"{out}/quarantine", batch)
-    landed = StructType([*df.schema.fields, StructField("reason", StringType()), StructField("ingest_batch", StringType())])
-    quarantine = spark.read.schema(landed).parquet(f"{out}/quarantine")
-    return quarantine.where(F.col("ingest_batch") == F.lit(batch)).select(*df.columns, "reason")
+    quarantined = StructType([*df.schema.fields, StructField("reason", StringType())])
+    return (current_rows(spark, f"{out}/quarantine", quarantined, INGEST_BATCH)
+            .where(F.col(INGEST_BATCH) == F.lit(batch)).drop(INGEST_BATCH))
 
 
 def reports_ingest_quarantine(spark: SparkSession, source_dir: str, output_dir: str | None = None,
@@ -274,16 +278,22 @@ def orders_ingest_quarantine(spark: SparkSession, source_dir: str, output_dir: s
 
 
 def partitioned_study_archive(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Typed studies written partitioned by ``study_month``; a rerun replaces its partitions."""
+    """Typed studies as a table partitioned by ``study_month``; returns the table.
+
+    A run replaces the months of the feed and empties those that left it, so the
+    table always holds the feed's rows once.
+    """
     out = output_dir or job_folder(spark, "partitioned_study_archive", source_dir)
     typed = with_study_month(type_studies(read_table(spark, source_dir, "studies")))
+    months = [r.study_month for r in typed.select("study_month").distinct().collect()]
     # No repartition by month: a month of a large feed would land in one task.
     # Each task writes its own files per month, capped in size.
-    (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", 5_000_000).partitionBy("study_month").parquet(out))
-    return spark.read.parquet(out).select(
-        "study_id", "patient_id", "modality", "study_date", "quality_score", "report_xml",
-        F.col("study_month").cast("string"))
+    replace_slices(typed, out, "study_month", dict.fromkeys([*months, *current_slices(spark, out)]))
+    return current_rows(spark, out, _TYPED_STUDIES, "study_month")
+
+
+_TYPED_STUDIES = StructType([StructField(f.name, DateType() if f.name == "study_date" else f.dataType)
+                             for f in SCHEMAS["studies"].fields])
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -25,15 +25,12 @@ from radlens.plans.sql_fragments import modality_group as _group
 from radlens.plans.sql_fragments import turnaround_minutes as _minutes
 from radlens.session import job_folder
 from radlens.sinks.audit import RunLog
-from radlens.sinks.publish import current_and_archive, read_run, read_runs, write_run_partition
-from radlens.sources.readers import read_table, read_tables
+from radlens.sinks.publish import current_and_archive, read_run, read_runs, successful_runs, write_run_partition
+from radlens.sinks.slices import current_rows, replace_slices
+from radlens.sources.readers import read_or_empty, read_table, read_tables
+from radlens.sources.schemas import RUN_AUDIT
 
 SUMMARY_JOB_NAME = "turnaround_summary_daily"
-
-# Midnights after the first and the last day of the clinical span of the
-# department's records (activity from 2024-01-01 to 2025-12-31).
-BACKFILL_START = datetime(2024, 1, 2)
-BACKFILL_END = datetime(2026, 1, 1)
 SUMMARY_KEYS = ["modality", "location_id", "attending_physician_id"]
 SUMMARY_COLUMNS = ["modality", "location_name", "physician_name",
                    "total_studies", "avg_turnaround_hrs", "critical_findings"]
@@ -104,16 +101,20 @@ def turnaround_summary(spark: SparkSession, source_dir: str, as_of=None,
 
 def publish_with_archive(spark: SparkSession, source_dir: str, as_of=None,
                          days_back: int = DEFAULT_DAYS_BACK, output_dir: str | None = None) -> DataFrame:
-    """Publish today's summary and return every published row with its status.
+    """Publish the summaries of yesterday and today and return every published row with its status.
 
-    Runs the job at ``as_of - 1 day`` (when not yet published) and at ``as_of``,
-    then returns the current and archived summaries with columns
-    ``publication`` ('current' or 'archive') and ``job_id``.
+    A day is published once: a later call for it returns what was published. The
+    latest run is the current one, earlier runs are the archive; columns
+    ``publication`` ('current' or 'archive') and ``job_id`` tell them apart.
     """
-    out = output_dir or job_folder(spark, "publish_with_archive", source_dir)
+    out = output_dir or job_folder(spark, "publish_with_archive", source_dir, days_back=days_back)
     as_of = as_datetime(as_of)
+    runs = read_or_empty(spark, f"{out}/run_audit", RUN_AUDIT)
+    published = {r.job_id for r in successful_runs(runs, SUMMARY_JOB_NAME).collect()}  # one row per day
     for when in (as_of - timedelta(days=1), as_of):
-        run_turnaround_summary(spark, source_dir, out, when, days_back)
+        job_id = f"{SUMMARY_JOB_NAME}-{when:%Y-%m-%dT%H%M%S}"
+        if job_id not in published:
+            run_turnaround_summary(spark, source_dir, out, when, days_back, job_id)
     current, archive = published_summaries(spark, out)
     return (current.withColumn("publication", F.lit("current"))
             .unionByName(archive.withColumn("publication", F.lit("archive")))
@@ -215,9 +216,9 @@ def summary_diff_vs_previous(spark: SparkSession, source_dir: str, as_of=None,
 
     Both days' summaries come from one pass: reports of the union of the two
     lookback windows are paired once, each pair is tagged with the run(s) whose
-    window holds it, and one aggregate keyed by run computes both. They are
-    compared as multisets with the mean rounded to 6 decimals, using
-    ``exceptAll`` (a counting anti join).
+    window holds it, and one aggregate keyed by run computes both. Equal rows,
+    with the mean rounded to 6 decimals, then add one for today and take one away
+    for yesterday; what remains was added or removed that many times.
     """
     as_of = as_datetime(as_of)
     yesterday_as_of = as_of - timedelta(days=1)
@@ -236,12 +237,12 @@ def summary_diff_vs_previous(spark: SparkSession, source_dir: str, as_of=None,
     tagged = measured.withColumn("run", F.explode(runs))
     summary = aggregates.summarize_pairs(tagged, ["run", *SUMMARY_KEYS])
     named = lookups.lookup_location(lookups.lookup_physician(summary, physicians), locations)
-    rounded = [c if c != "avg_turnaround_hrs" else F.round(c, 6).alias(c) for c in SUMMARY_COLUMNS]
-    today = named.where(F.col("run") == "today").select(*rounded)
-    yesterday = named.where(F.col("run") == "yesterday").select(*rounded)
-    added = today.exceptAll(yesterday).withColumn("change", F.lit("added"))
-    removed = yesterday.exceptAll(today).withColumn("change", F.lit("removed"))
-    return added.unionByName(removed).select("change", *SUMMARY_COLUMNS)
+    balance = F.sum(F.when(F.col("run") == "today", 1).otherwise(-1))
+    changed = (named.withColumn("avg_turnaround_hrs", F.round("avg_turnaround_hrs", 6))
+               .groupBy(*SUMMARY_COLUMNS).agg(balance.alias("balance")).where(F.col("balance") != 0))
+    times = F.explode(F.sequence(F.lit(1), F.abs("balance").cast("int")))
+    return (changed.withColumn("_copy", times)
+            .select(F.when(F.col("balance") > 0, "added").otherwise("removed").alias("change"), *SUMMARY_COLUMNS))
 
 
 def summary_rollup(spark: SparkSession, source_dir: str, as_of=None,
@@ -261,52 +262,66 @@ def build_backfill(reports: DataFrame, orders: DataFrame, physicians: DataFrame,
                    start: datetime, end: datetime, days_back: int = DEFAULT_DAYS_BACK) -> DataFrame:
     """Lazy summaries at every midnight from ``start`` to ``end``, with an ``as_of`` column.
 
-    Instead of running the job once per day, each pair is expanded to the
-    midnights whose lookback window contains it (days_back or days_back + 1 of
-    them), and all days aggregate in one pass.
+    Instead of running the job once per day, pairs are aggregated per signing day
+    and group, and only these rows are expanded to the midnights whose lookback
+    window contains the day. A report signed exactly at midnight also counts in
+    the window ending there, so such reports are aggregated apart.
     """
-    measured = pairs.measured_pairs(reports.where(F.col("report_datetime").isNotNull()), orders)
-    # midnights m with m - days_back <= t <= m: from ceil(t) to floor(t + days_back days)
-    day = F.to_date("report_datetime")
-    at_midnight = F.col("report_datetime") == F.to_timestamp_ntz(F.date_format(day, "yyyy-MM-dd"))
-    first = F.when(at_midnight, day).otherwise(F.date_add(day, 1))
-    last = F.date_add(day, days_back)
-    lo, hi = F.greatest(first, F.lit(start.date())), F.least(last, F.lit(end.date()))
-    expanded = (measured.where(lo <= hi)  # sequence() would count down otherwise
-                .withColumn("_as_of_date", F.explode(F.sequence(lo, hi)))
-                .withColumn("as_of", F.to_timestamp_ntz(F.date_format("_as_of_date", "yyyy-MM-dd"))))
-    summary = aggregates.summarize_pairs(expanded, ["as_of", *SUMMARY_KEYS])
+    low, high = ntz_literal(start - timedelta(days=days_back)), ntz_literal(end)
+    recent = reports.where((F.col("report_datetime") >= low) & (F.col("report_datetime") <= high))
+    signed = (pairs.measured_pairs(recent, orders)
+              .withColumn("_day", F.to_date("report_datetime"))
+              .withColumn("_at_midnight", F.col("report_datetime") == F.col("_day").cast("timestamp_ntz")))
+    per_day = signed.groupBy("_day", "_at_midnight", *SUMMARY_KEYS).agg(*aggregates.turnaround_measures())
+    # midnights m with m - days_back <= t <= m
+    first = F.greatest(F.when(F.col("_at_midnight"), F.col("_day")).otherwise(F.date_add("_day", 1)),
+                       F.lit(start.date()))
+    last = F.least(F.date_add("_day", days_back), F.lit(end.date()))
+    expanded = (per_day.where(first <= last)  # sequence() would count down otherwise
+                .withColumn("_midnight", F.explode(F.sequence(first, last)))
+                .withColumn("as_of", F.col("_midnight").cast("timestamp_ntz")))
+    summary = aggregates.finish_turnaround(expanded.groupBy("as_of", *SUMMARY_KEYS).agg(
+        *[F.sum(c).alias(c) for c in ("total_studies", "_minutes_sum", "critical_findings")]))
     named = lookups.lookup_location(lookups.lookup_physician(summary, physicians), locations)
     return named.select("as_of", *SUMMARY_COLUMNS)
 
 
+def _signing_span(reports: DataFrame) -> tuple[datetime, datetime] | None:
+    """Midnights ending the days of the earliest and of the latest report."""
+    days = reports.agg(F.min("report_datetime").alias("first"), F.max("report_datetime").alias("last")).first()
+    if days["first"] is None:
+        return None
+    return tuple(datetime(t.year, t.month, t.day) + timedelta(days=1) for t in (days["first"], days["last"]))
+
+
 def backfill_daily_summaries(spark: SparkSession, source_dir: str, start=None, end=None,
                              days_back: int = DEFAULT_DAYS_BACK, output_dir: str | None = None) -> DataFrame:
     """The summary as it would have run at every midnight from ``start`` to ``end``.
 
-    The default range is the midnights after each day of the clinical span
-    (:data:`BACKFILL_START` to :data:`BACKFILL_END`). Results are written with
-    one partition per ``as_of``; rerunning a day replaces only that day's
-    partition.
+    By default these are the midnights ending the days of the earliest and of the
+    latest report. Results are written with one partition per ``as_of``; running
+    a day again replaces that day's rows, also when none are left.
     """
     tables = read_tables(spark, source_dir, "reports", "exam_orders", "physicians", "locations")
-    start = as_datetime(start or BACKFILL_START)
-    end = as_datetime(end or BACKFILL_END)
-    result = build_backfill(*tables, start, end, days_back)
     out = output_dir or job_folder(spark, "backfill_daily_summaries", source_dir)
+    if start is None or end is None:
+        span = _signing_span(tables[0])
+        if span is None:
+            return spark.createDataFrame([], _BACKFILL_SCHEMA)
+        start, end = start or span[0], end or span[1]
+    start, end = as_datetime(start), as_datetime(end)
+    days = [(start + timedelta(days=n)).strftime("%Y-%m-%d") for n in range((end - start).days + 1)]
+    result = build_backfill(*tables, start, end, days_back).withColumn(AS_OF_DAY, F.date_format("as_of", "yyyy-MM-dd"))
     # One writer per day: the summaries are small after aggregation, so gathering a
     # day's rows in one task costs little and writes one file per day partition.
     # An explicit task count keeps the writes parallel (it is not coalesced away).
-    writers = max(1, min((end - start).days + 1, spark.sparkContext.defaultParallelism))
-    (result.withColumn("as_of_day", F.date_format("as_of", "yyyy-MM-dd")).repartition(writers, "as_of_day")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("as_of_day").parquet(out))
-    stored = T.StructType(list(_BACKFILL_SCHEMA.fields) + [T.StructField("as_of_day", T.StringType())])
-    return (spark.read.schema(stored).parquet(out)
-            .where(F.col("as_of_day").between(start.strftime("%Y-%m-%d"), end.strftime("%Y-%m-%d")))
-            .select("as_of", *SUMMARY_COLUMNS))
+    writers = max(1, min(len(days), spark.sparkContext.defaultParallelism))
+    replace_slices(result.repartition(writers, AS_OF_DAY), out, AS_OF_DAY, dict.fromkeys(days))
+    return (current_rows(spark, out, _BACKFILL_SCHEMA, AS_OF_DAY)
+            .where(F.col(AS_OF_DAY).isin(days)).select("as_of", *SUMMARY_COLUMNS))
 
 
+AS_OF_DAY = "as_of_day"
 _BACKFILL_SCHEMA = T.StructType([T.StructField("as_of", T.TimestampNTZType())] + list(SUMMARY_SCHEMA.fields))
 
 
@@ -418,8 +433,10 @@ GROUP BY ROLLUP (modality, location_id, attending_physician_id)
 
 BACKFILL_DAILY_SUMMARIES_SQL = f"""
 WITH days AS (
-  SELECT CAST(d AS TIMESTAMP) AS as_of
-  FROM range(TIMESTAMP '2024-01-02 00:00:00', TIMESTAMP '2026-01-02 00:00:00', INTERVAL 1 DAY) t(d)),
+  SELECT CAST(unnest(generate_series(CAST(CAST(min(report_datetime) AS DATE) + 1 AS TIMESTAMP),
+                                     CAST(CAST(max(report_datetime) AS DATE) + 1 AS TIMESTAMP),
+                                     INTERVAL 1 DAY)) AS TIMESTAMP) AS as_of
+  FROM reports),
 p AS ({_pairs()}),
 s AS (
   SELECT days.as_of, p.modality, p.location_id, p.attending_physician_id,

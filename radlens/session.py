@@ -69,6 +69,11 @@ def job_folder(spark: SparkSession, job: str, source_dir: str, **parameters: obj
     return f"{checkpoint_root(spark)}/radlens/{job}/{digest}"
 
 
+def new_run(folder: str) -> str:
+    """A new path below ``folder`` for the result of one run."""
+    return f"{folder}/run-{uuid.uuid4().hex}"
+
+
 def run_folder(spark: SparkSession, job: str, source_dir: str) -> str:
     """A new folder for one run of a job; results of earlier runs stay readable."""
-    return f"{job_folder(spark, job, source_dir)}/run-{uuid.uuid4().hex}"
+    return new_run(job_folder(spark, job, source_dir))

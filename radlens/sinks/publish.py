@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from radlens.sinks.audit import SUCCESS, latest_run_status
+from radlens.sources.readers import read_or_empty
 
 
 def write_run_partition(df: DataFrame, path: str, job_id: str, column: str = "job_id") -> None:
@@ -30,12 +31,7 @@ def read_runs(spark: SparkSession, path: str, schema: T.StructType,
     An empty run writes no files, so the schema cannot be inferred from them.
     """
     full = T.StructType(list(schema.fields) + [T.StructField(column, T.StringType())])
-    try:
-        return spark.read.schema(full).parquet(path)
-    except Exception as exc:  # the table folder does not exist before the first run
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], full)
-        raise
+    return read_or_empty(spark, path, full)
 
 
 def read_run(spark: SparkSession, path: str, schema: T.StructType, job_id: str,
@@ -45,12 +41,7 @@ def read_run(spark: SparkSession, path: str, schema: T.StructType, job_id: str,
     Reading the partition directly avoids listing every earlier run; a run
     that published no rows has no folder and gives an empty frame.
     """
-    try:
-        return spark.read.schema(schema).parquet(f"{path}/{column}={job_id}")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    return read_or_empty(spark, f"{path}/{column}={job_id}", schema)
 
 
 def successful_runs(events: DataFrame, job_name: str) -> DataFrame:

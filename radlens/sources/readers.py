@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from radlens.sources.schemas import SCHEMAS
 
@@ -26,13 +28,23 @@ def read_tables(spark: SparkSession, source_dir: str, *tables: str) -> list[Data
     return [read_table(spark, source_dir, t) for t in tables]
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A job's own table under ``schema``; without rows before the first run has written it."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def read_stream(spark: SparkSession, source_dir: str, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table's files in ``source_dir`` as a stream.
 
     New files of the table (``<table>*.parquet``, single files or folders of
-    part files) landing in the folder are picked up by later micro-batches; the checkpoint remembers which files were
-    already read.
+    part files) landing in the folder are picked up by later micro-batches; the
+    checkpoint remembers which files were already read.
     """
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:

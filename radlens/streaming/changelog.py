@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from radlens.sources.readers import read_or_empty
+
 BATCH = "batch_id"
 
 
@@ -28,12 +30,7 @@ def write_batch(path: str):
 def read_changes(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The change log under ``schema`` plus ``batch_id``; empty before the first micro-batch."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(path)
-    except Exception as exc:  # no micro-batch has produced rows yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], full)
-        raise
+    return read_or_empty(spark, path, full)
 
 
 def current_view(changes: DataFrame, keys: list[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Loading and landing: violation counts, strict loads, quarantine and archive reruns."""
 
+import glob
 import os
 from datetime import datetime
 
@@ -7,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from radlens.plans import ingest
+from radlens.sinks.slices import current_rows
+from radlens.sources.schemas import REPORTS
 
 from tests.conftest import write_tables
 
@@ -36,9 +39,13 @@ def test_quarantine_rerun_adds_no_rows(spark, workdir):
         quarantine = ingest.reports_ingest_quarantine(spark, src, output_dir=out)
     got = {r.report_id: r.reason for r in quarantine.collect()}
     assert got == {2: "null report_datetime", 3: "null order_id"}
-    clean = spark.read.parquet(f"{out}/reports")
+    clean = current_rows(spark, f"{out}/reports", REPORTS, ingest.INGEST_BATCH)
     assert sorted(r.report_id for r in clean.collect()) == [1, 4, 4]
-    assert spark.read.parquet(f"{out}/quarantine").count() == 2
+    # the feed is mended: nothing stays in quarantine, and the earlier result is still readable
+    write_tables(spark, f"{workdir}/src", {"reports": [(2, 11, T(2025, 1, 1), False, "b")]})
+    assert ingest.reports_ingest_quarantine(spark, src, output_dir=out).count() == 0
+    assert current_rows(spark, f"{out}/reports", REPORTS, ingest.INGEST_BATCH).count() == 1
+    assert quarantine.count() == 2
 
 
 def test_partitioned_archive_is_the_same_after_two_runs(spark, workdir):
@@ -50,7 +57,16 @@ def test_partitioned_archive_is_the_same_after_two_runs(spark, workdir):
     second = sorted(map(tuple, ingest.partitioned_study_archive(spark, src, output_dir=out).collect()), key=str)
     assert first == second and len(first) == 4
     assert {r[-1] for r in first} == {"2025-01", None}
-    assert os.path.isdir(f"{out}/study_month=2025-01")
+    assert len(glob.glob(f"{out}/rows/run=*/study_month=2025-01")) == 2
+    write_tables(spark, src, {"studies": [("s4", 1, "CT", "2025-02-01", 90, None)]})
+    latest = ingest.partitioned_study_archive(spark, src, output_dir=out).collect()
+    assert [(r.study_id, r.study_month) for r in latest] == [("s4", "2025-02")]  # January left the feed
+
+
+def test_integrity_report_has_a_row_for_every_relation_of_empty_tables(spark, workdir):
+    report = ingest.referential_integrity_report(spark, write_tables(spark, workdir, {})).collect()
+    assert len({r.relation for r in report}) == len(report) == 5
+    assert {tuple(r)[1:] for r in report} == {(0, 0, 0, 0)}
 
 
 def test_null_scorecard_and_typed_tables_on_odd_rows(spark, data_root):

@@ -5,7 +5,8 @@ from datetime import date, datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from radlens.plans.incremental import incremental_timeline_upsert, stage_if_changed
+from radlens.plans.incremental import changed_batches, incremental_timeline_upsert
+from radlens.plans.timeline import patient_timeline
 from radlens.sources.readers import read_table
 from radlens.sources.schemas import REPORTS, RUN_AUDIT
 from radlens.streaming import jobs
@@ -132,16 +133,24 @@ def test_run_status_stream_runs_continuously(spark, workdir):
     assert got == {"j1": "SUCCESS"}
 
 
-def test_incremental_upsert_stages_only_when_the_feed_changes(spark, workdir):
-    studies = [("a", 1, "CT", "2025-01-05", 90, None), ("b", 1, "MRI", "2025-02-05", 90, None)]
-    src = write_tables(spark, f"{workdir}/src", {"studies": studies})
-    staged = f"{workdir}/staged"
-    assert stage_if_changed(read_table(spark, src, "studies"), staged) is True
-    assert stage_if_changed(read_table(spark, src, "studies"), staged) is False
-    _study_file(src, "studies-0002.parquet", [("c", 2, "CT", "2025-03-01", 90)])
-    assert stage_if_changed(read_table(spark, src, "studies"), staged) is False  # not a file of the table
-    write_tables(spark, src, {"studies": studies + [("c", 2, "CT", "2025-03-01", 90, None)]})
-    assert stage_if_changed(read_table(spark, src, "studies"), staged) is True
+def test_incremental_upsert_follows_late_withdrawn_and_requalified_studies(spark, workdir):
+    src, out = f"{workdir}/src", f"{workdir}/out"
+    first = [("a", 1, "CT", "2025-01-05", 90, None), ("b", 1, "MRI", "2025-02-05", 40, None),
+             ("c", 2, "CT", "2025-03-01", 90, None)]
+    late = [*first, ("d", 2, "XRAY", "2025-01-20", 90, None)]
+    withdrawn = late[:2]  # no study of March is left
+    for studies in (first, late, withdrawn, first):
+        write_tables(spark, src, {"studies": studies, "patients": PATIENTS})
+        spark.catalog.clearCache()
+        for min_quality in (0, 80):
+            got = incremental_timeline_upsert(spark, src, output_dir=out, min_quality=min_quality).collect()
+            assert sorted(map(str, got)) == sorted(map(str, patient_timeline(spark, src, min_quality).collect()))
+
+
+def test_incremental_upsert_applies_only_changed_batches():
+    assert changed_batches({"2025-02": "1:5", "2025-01": "2:7"}, {}) == {"2025-01": "2:7", "2025-02": "1:5"}
+    assert changed_batches({"2025-01": "2:7"}, {"2025-01": "2:7", "2025-02": "1:5"}) == {"2025-02": "0"}
+    assert changed_batches({"2025-01": "2:7"}, {"2025-01": "2:7", "2025-02": "0"}) == {}
 
 
 def test_replayed_micro_batch_replaces_its_own_output(spark, workdir):

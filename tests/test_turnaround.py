@@ -1,4 +1,4 @@
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -136,3 +136,27 @@ def test_backfill_window_edges(spark):
     clipped = jobs.build_backfill(*_tables(spark, reports=reports, orders=orders),
                                   T(2025, 5, 12), T(2025, 5, 13), 7).collect()
     assert sorted({r.as_of.day for r in clipped}) == [12, 13]
+
+
+def _source(spark, folder, reports):
+    return write_tables(spark, folder, {"reports": reports, "exam_orders": ORDERS, "physicians": PHYS, "locations": LOCS})
+
+
+def test_backfill_rerun_empties_days_without_reports(spark, workdir):
+    src, out = _source(spark, f"{workdir}/src", REPORTS_ROWS), f"{workdir}/out"
+    days = (T(2025, 5, 1), T(2025, 6, 30))
+    first = jobs.backfill_daily_summaries(spark, src, *days, output_dir=out)
+    before = first.count()
+    _source(spark, src, REPORTS_ROWS[:1])
+    second = jobs.backfill_daily_summaries(spark, src, *days, output_dir=out)
+    fresh = jobs.backfill_daily_summaries(spark, src, *days, output_dir=f"{workdir}/fresh")
+    assert sorted(map(str, second.collect())) == sorted(map(str, fresh.collect()))
+    assert 0 < second.count() < before == first.count()
+
+
+def test_a_day_is_published_once(spark, workdir):
+    src = _source(spark, f"{workdir}/src", REPORTS_ROWS)
+    as_of = max(r[2] for r in REPORTS_ROWS if r[2]) + timedelta(days=2)
+    calls = [sorted(map(str, jobs.publish_with_archive(spark, src, as_of, output_dir=f"{workdir}/out").collect()))
+             for _ in range(3)]
+    assert calls[0] and calls[0] == calls[1] == calls[2]
