@@ -43,3 +43,10 @@ def words(col: str | Column) -> Column:
     return F.coalesce(
         F.transform(F.regexp_extract_all(as_col(col), F.lit(WORD_PATTERN), 0), F.lower),
         F.array().cast("array<string>"))
+
+
+def with_previous(array: str) -> Column:
+    """Array column ``array`` of strings as array<struct<value, previous>>; the first has no previous value."""
+    values = F.col(array)
+    before = F.slice(F.concat(F.array(F.lit(None).cast("string")), values), F.lit(1), F.size(values))
+    return F.arrays_zip(values, before).cast("array<struct<value:string,previous:string>>")

@@ -1,22 +1,32 @@
-"""Spreading CPU-heavy per-row work over the cluster when the input has few splits."""
+"""Spreading the rows of few input splits over the cluster, and of hot join keys over tasks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+SPREAD = "spark.radlens.spreadPartitions"
 
-def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``min_partitions`` partitions when it has fewer.
 
-    A Parquet file with one large row group is read by one task; parsing every
-    report in that task would leave the other cores idle. The repartition is
-    added only in that case (a large input already has many splits), and Spark
-    sorts rows before a round-robin repartition, so a retried task sees the same
-    rows.
+def spread_rows(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``df`` dealt round-robin to ``partitions`` before CPU-heavy work on its rows.
+
+    Without a number here or in the session setting ``spark.radlens.spreadPartitions``
+    the input's own splits are kept, which suits large inputs. Set it where a feed
+    comes as a few files of one row group each. Spark sorts rows before dealing
+    them out, so a retried task sees the same rows.
+    """
+    target = partitions or int(df.sparkSession.conf.get(SPREAD, "0"))
+    return df.repartition(target) if target else df
+
+
+def salted_join(large: DataFrame, small: DataFrame, key: str, spread_by: str | Column, how: str = "inner",
+                salts: int = 16) -> DataFrame:
+    """Equi-join on ``key`` in which a hot key of ``large`` is shared by ``salts`` tasks.
+
+    ``spread_by`` tells rows of one key apart. Every row of ``small`` is repeated
+    per salt, so ``small`` should hold few columns. ``how`` is 'inner' or 'left'.
     """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without an RDD view (Spark Connect) keep the plan as it is
-        return df
-    return df.repartition(target) if partitions < target else df
+    salted = large.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
+    repeated = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from radlens.functions.dates import age_in_years
 from radlens.functions.modality import normalize_modality
-from radlens.functions.text import CRITICAL_TERMS, mentions_any, words
+from radlens.functions.text import CRITICAL_TERMS, mentions_any, with_previous, words
 from radlens.functions.xml import parse_report, report_fields_lenient
 from radlens.operators import filters, sequences
-from radlens.operators.parallelism import spread_rows
+from radlens.operators.parallelism import salted_join, spread_rows
 from radlens.operators.typed import type_patients, type_studies
 from radlens.plans.sql_fragments import iso_date as _d, modality_group as _group
 from radlens.session import run_folder
@@ -82,19 +82,14 @@ def xml_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
 def xml_tag_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Element names directly under the root of well-formed reports."""
     studies = spread_rows(read_table(spark, source_dir, "studies").select("report_xml"))
-    parsed = studies.select(parse_report("report_xml").alias("r")).where(F.col("r.well_formed"))
-    per_doc = parsed.select(F.col("r.root_tag").alias("root_tag"),
-                            F.col("r.child_tags").alias("tags"))
-    # one row per (document, distinct child) carrying that child's occurrence count
-    exploded = per_doc.select(
-        "root_tag",
-        F.explode(F.array_distinct("tags")).alias("child_tag"),
-        "tags")
-    counted = exploded.select(
-        "root_tag", "child_tag",
-        F.size(F.filter("tags", lambda t: t == F.col("child_tag"))).alias("n"))
-    return counted.groupBy("root_tag", "child_tag").agg(
-        F.count(F.lit(1)).alias("documents"), F.sum("n").cast("long").alias("occurrences"))
+    # a malformed report has no tags, so exploding them drops it without a filter,
+    # which would be pushed below the parser and parse every report twice
+    parsed = studies.select(parse_report("report_xml").alias("r")) \
+        .select("r.root_tag", F.array_sort("r.child_tags").alias("tags"))
+    per_tag = parsed.select("root_tag", F.inline(with_previous("tags")))
+    return per_tag.groupBy("root_tag", F.col("value").alias("child_tag")).agg(
+        F.count_if(~F.col("value").eqNullSafe(F.col("previous"))).alias("documents"),
+        F.count(F.lit(1)).alias("occurrences"))
 
 
 def impression_keyword_flags(spark: SparkSession, source_dir: str, terms=CRITICAL_TERMS) -> DataFrame:
@@ -108,16 +103,15 @@ def impression_keyword_flags(spark: SparkSession, source_dir: str, terms=CRITICA
 def impression_term_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Word frequencies over strict impressions.
 
-    Each row contributes its words once per occurrence and once per distinct
-    word; both go through one aggregate keyed by word, combined map-side.
+    A report's words are sorted, so a word that differs from the one before it is
+    the report's first of its kind. One aggregate, combined map-side, counts both
+    the occurrences and the reports.
     """
     studies = spread_rows(read_table(spark, source_dir, "studies").select("report_xml"))
-    tokens = studies.select(words(parse_report("report_xml").impression).alias("w"))
-    occurrences = tokens.select(F.explode("w").alias("word"), F.lit(1).alias("o"), F.lit(0).alias("s"))
-    presence = tokens.select(F.explode(F.array_distinct("w")).alias("word"), F.lit(0).alias("o"),
-                             F.lit(1).alias("s"))
-    return occurrences.unionByName(presence).groupBy("word").agg(
-        F.sum("o").cast("long").alias("occurrences"), F.sum("s").cast("long").alias("studies"))
+    found = studies.select(F.array_sort(words(parse_report("report_xml").impression)).alias("words"))
+    return found.select(F.inline(with_previous("words"))).groupBy(F.col("value").alias("word")).agg(
+        F.count(F.lit(1)).alias("occurrences"),
+        F.count_if(~F.col("value").eqNullSafe(F.col("previous"))).alias("studies"))
 
 
 def patient_age_at_study(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,7 +120,8 @@ def patient_age_at_study(spark: SparkSession, source_dir: str) -> DataFrame:
     dated = type_studies(studies.select("study_id", "patient_id", "study_date")) \
         .where(F.col("study_date").isNotNull())
     births = type_patients(patients.select("patient_id", "dob")).where(F.col("dob").isNotNull())
-    return dated.join(births, "patient_id", "inner").select(
+    # the scanner phantom holds a tenth of all studies under one patient id
+    return salted_join(dated, births, "patient_id", "study_id").select(
         "study_id", "patient_id", "study_date", "dob",
         age_in_years("dob", "study_date").alias("age_years"))
 
