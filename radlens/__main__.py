@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"radlens-{args.job}")
     result = JOBS[args.job](spark, args.source, **{k: _value(v) for k, v in params.items()})
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(20, truncate=60)
     return 0

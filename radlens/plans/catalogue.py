@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from radlens.plans import identity, incremental, ingest, models, operations, runs, studies, timeline, turnaround
+from radlens.plans import coordination, identity, incremental, ingest, models, operations, runs, studies, timeline, turnaround
 from radlens.streaming import jobs as streaming
 
 JOBS = {
@@ -86,6 +86,14 @@ JOBS = {
     "impression_keyword_flags": studies.impression_keyword_flags,
     "impression_term_counts": studies.impression_term_counts,
     "patient_identity_clusters": identity.patient_identity_clusters,
+    # following studies through the department
+    "critical_result_notification_delay": coordination.critical_result_notification_delay,
+    "scanner_utilisation": coordination.scanner_utilisation,
+    "study_report_linkage": coordination.study_report_linkage,
+    "imaging_reconciliation": coordination.imaging_reconciliation,
+    "prior_study_prefetch": coordination.prior_study_prefetch,
+    "missed_follow_up_imaging": coordination.missed_follow_up_imaging,
+    "deidentified_study_export": coordination.deidentified_study_export,
     # run log
     "run_audit_log": runs.run_audit_log,
     "run_duration_stats": runs.run_duration_stats,

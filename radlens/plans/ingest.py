@@ -95,8 +95,8 @@ def load_typed_tables(spark: SparkSession, source_dir: str, strict: bool = False
 
 
 def null_violation_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    """NULL count and share for every column of the seven tables."""
-    parts = [_null_counts(read_table(spark, source_dir, t), t, SCHEMAS[t].fieldNames()) for t in SCHEMAS]
+    """NULL count and share for every column of the seven tables that declare NOT NULL columns."""
+    parts = [_null_counts(read_table(spark, source_dir, t), t, SCHEMAS[t].fieldNames()) for t in NOT_NULL]
     card = parts[0]
     for p in parts[1:]:
         card = card.unionByName(p)
@@ -317,7 +317,7 @@ LOAD_TYPED_TABLES_SQL = " UNION ALL ".join(
 
 NULL_VIOLATION_SCORECARD_SQL = (
     "SELECT table_name, column_name, row_count, null_count, null_count / row_count AS null_fraction FROM ("
-    + " UNION ALL ".join(_null_count_sql(t, SCHEMAS[t].fieldNames()) for t in SCHEMAS) + ")")
+    + " UNION ALL ".join(_null_count_sql(t, SCHEMAS[t].fieldNames()) for t in NOT_NULL) + ")")
 
 CAST_STUDY_DATES_SQL = f"""
 SELECT study_id, study_date, {_d('study_date')} AS parsed_date,

@@ -35,11 +35,11 @@ def study_history(spark: SparkSession, source_dir: str, min_quality: int = 0,
                   output_dir: str | None = None) -> DataFrame:
     """Per qualifying study: strict report title and impression and days since the previous study.
 
-    Written as a table of its own per run, or over ``output_dir``; returns the written table.
+    Written as a table of its own per run, or to the new folder ``output_dir``; returns the written table.
     """
     out = output_dir or run_folder(spark, "study_history", source_dir)
     build_study_history(read_table(spark, source_dir, "studies"), min_quality) \
-        .write.mode("overwrite").parquet(out)
+        .write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -41,11 +41,11 @@ def patient_timeline(spark: SparkSession, source_dir: str, min_quality: int = 0,
                      output_dir: str | None = None) -> DataFrame:
     """Per patient: latest CT, MRI and XRAY dates and qualifying study count, with demographics.
 
-    Written as a table of its own per run, or over ``output_dir``; returns the written table.
+    Written as a table of its own per run, or to the new folder ``output_dir``; returns the written table.
     """
     studies, patients = read_tables(spark, source_dir, "studies", "patients")
     out = output_dir or run_folder(spark, "patient_timeline", source_dir)
-    build_timeline(studies, patients, min_quality).write.mode("overwrite").parquet(out)
+    build_timeline(studies, patients, min_quality).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -61,6 +61,26 @@ RUN_AUDIT = T.StructType([
     T.StructField("error_message", T.StringType()),
 ])
 
+SCANNERS = T.StructType([
+    T.StructField("scanner_id", T.LongType()),
+    T.StructField("scanner_name", T.StringType()),
+    T.StructField("modality", T.StringType()),
+    T.StructField("location_id", T.LongType()),
+])
+
+ACQUISITIONS = T.StructType([
+    T.StructField("study_id", T.StringType()),
+    T.StructField("order_id", T.LongType()),
+    T.StructField("scanner_id", T.LongType()),
+    T.StructField("acquired_at", T.TimestampNTZType()),
+])
+
+CRITICAL_NOTIFICATIONS = T.StructType([
+    T.StructField("report_id", T.LongType()),
+    T.StructField("notified_at", T.TimestampNTZType()),
+    T.StructField("acknowledged_at", T.TimestampNTZType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "studies": STUDIES,
     "patients": PATIENTS,
@@ -69,6 +89,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "physicians": PHYSICIANS,
     "locations": LOCATIONS,
     "run_audit": RUN_AUDIT,
+    "scanners": SCANNERS,
+    "acquisitions": ACQUISITIONS,
+    "critical_notifications": CRITICAL_NOTIFICATIONS,
 }
 
 # Columns each table declares NOT NULL, in declaration order.

@@ -8,7 +8,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("studies", "patients", "reports", "exam_orders", "physicians", "locations", "run_audit")
+TABLES = ("studies", "patients", "reports", "exam_orders", "physicians", "locations", "run_audit",
+          "scanners", "acquisitions", "critical_notifications")
 
 
 def _canon(value):

@@ -95,7 +95,7 @@ def test_stratified_sample_bounds_and_repeatability(spark, data_root):
 
 def test_classifier_held_out_auc(spark, data_root, workdir):
     source = os.path.join(data_root, "sf0.01")
-    predictions = models.critical_finding_classifier(spark, source, output_dir=workdir)
+    predictions = models.critical_finding_classifier(spark, source, output_dir=f"{workdir}/run")
     reports = spark.read.parquet(f"{source}/reports.parquet")
     held_out = reports.where(F.col("report_id") % 5 == 0)
     assert predictions.count() == held_out.count()

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from radlens.plans import incremental, ingest, operations, runs, studies, timeline, turnaround
+from radlens.plans import coordination, incremental, ingest, operations, runs, studies, timeline, turnaround
 from radlens.streaming import jobs as streaming
 
 from tests.compare import diff, duckdb_rows, spark_rows
@@ -73,6 +73,11 @@ JOBS = [
     (operations.physician_turnaround_percentiles, operations.PHYSICIAN_TURNAROUND_PERCENTILES_SQL),
     (operations.unflagged_critical_reports, operations.UNFLAGGED_CRITICAL_REPORTS_SQL),
     (operations.report_completion_funnel, operations.REPORT_COMPLETION_FUNNEL_SQL),
+    (coordination.critical_result_notification_delay, coordination.CRITICAL_RESULT_NOTIFICATION_DELAY_SQL),
+    (coordination.scanner_utilisation, coordination.SCANNER_UTILISATION_SQL),
+    (coordination.imaging_reconciliation, coordination.IMAGING_RECONCILIATION_SQL),
+    (coordination.prior_study_prefetch, coordination.PRIOR_STUDY_PREFETCH_SQL),
+    (coordination.missed_follow_up_imaging, coordination.MISSED_FOLLOW_UP_IMAGING_SQL),
     (incremental.incremental_timeline_upsert, timeline.TIMELINE_SQL),
     (streaming.timeline_stream_upsert, timeline.TIMELINE_SQL),
     (streaming.reports_stream_turnaround, streaming.REPORTS_STREAM_TURNAROUND_SQL),
@@ -84,7 +89,7 @@ JOBS = [
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
 def test_job_matches_reference_sql(spark, data_root, workdir, scale, job, sql):
     source = os.path.join(data_root, scale)
-    kwargs = {"output_dir": workdir} if "output_dir" in job.__code__.co_varnames else {}
+    kwargs = {"output_dir": f"{workdir}/out"} if "output_dir" in job.__code__.co_varnames else {}
     df = job(spark, source, **kwargs)
     columns = df.columns
     problem = diff(spark_rows(df, columns), duckdb_rows(source, sql, columns))
