@@ -3,13 +3,16 @@
 1. Every document's shingle set is reduced to a digest and to band keys of
    min-hashes. Equal sets become one; the others are partitioned into families
    of possibly similar sets, the connected components of shared band keys.
-2. A family is dealt into blocks of a bounded number of sets, and each pair of
-   blocks is one task. There, similar sets form groups of 32. A group's row of
-   the token-group matrix holds, for every token of any member, which members
-   have it. A query set's tokens found in that union bound its overlap with
-   each member, so only groups whose bound reaches the threshold, and which are
-   not yet wholly connected to the query, are opened for exact counts.
-3. Components are built from the links found, at most one per set and task.
+2. A family is dealt into blocks of a bounded number of sets, each of which is one
+   task. There, similar sets form groups of 32. A group's row of the token-group
+   matrix holds, for every token of any member, which members have it. A query
+   set's tokens found in that union bound its overlap with each member, so only
+   groups whose bound reaches the threshold, and which are not yet wholly
+   connected to the query, are opened for exact counts.
+3. A family of several blocks is dealt twice, at random, which connects the bulk
+   of a large group of near copies. Only its sets outside the largest component
+   are then compared with the whole family, block by block.
+4. Components are built from the links found, at most one per set and task.
 
 Two sets linked at the threshold share a band key with a probability above
 1 - 1e-9; everything after the band keys is exact.
@@ -33,6 +36,7 @@ PERCENT = 85
 BANDS, BAND_HASHES = 44, 6
 BLOCK_SETS = 2048
 GROUP_SETS = 32
+DEALS = 2
 
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 2**31, BANDS * BAND_HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -95,14 +99,17 @@ def _set_reader(size: int):
     return run
 
 
-def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Smallest index of the set that each set is connected to by links, itself included."""
+def link_sets(sets: list[np.ndarray], percent: int, known: np.ndarray | None = None) -> np.ndarray:
+    """Smallest index of the set that each set is connected to by links, itself included.
+
+    Sets with the same value in ``known`` are connected from the start.
+    """
     sizes = np.array([len(s) for s in sets])
     order = np.argsort([s[0] for s in sets], kind="stable")  # the least hash is a min-hash: similar sets come together
     tokens = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)[1]
     ends = np.cumsum(sizes[order])
     starts = ends - sizes[order]
-    label = np.arange(len(sets))
+    label = np.arange(len(sets)) if known is None else np.unique(known[order], return_inverse=True)[1]
     members_of = np.zeros(int(tokens.max()) + 1, np.uint32)
     for begin in range(0, len(sets), GROUP_SETS):
         group = np.arange(begin, min(begin + GROUP_SETS, len(sets)))
@@ -131,14 +138,60 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 def _linker(percent: int):
     def run(table: pa.Table) -> pa.Table:
-        digests = table.column("digest").to_pylist()
-        label = link_sets([np.frombuffer(t, np.uint64) for t in table.column("tokens").to_pylist()], percent)
-        linked = np.flatnonzero(label != np.arange(len(label)))
-        return pa.table({"node": pa.array([digests[i] for i in linked], pa.binary()),
-                         "other": pa.array([digests[label[i]] for i in linked], pa.binary())})
+        component = table.column("component").to_numpy()
+        label = link_sets([np.frombuffer(t, np.uint64) for t in table.column("tokens").to_pylist()], percent, component)
+        joined = sorted({(own, other) for own, other in zip(component, component[label]) if own != other})
+        return pa.table({"node": pa.array([own for own, _ in joined], pa.binary()),
+                         "other": pa.array([other for _, other in joined], pa.binary())})
     return run
 
 
+def _links(tasks: DataFrame, percent: int) -> DataFrame:
+    """Components of sets that links within a task unite, as pairs of their names."""
+    return settled(tasks.select("family", "task", "component", "tokens").groupBy("family", "task")
+                   .applyInArrow(_linker(percent), "node binary, other binary"), "links")
+
+
+def _linked(links: DataFrame) -> DataFrame:
+    return connected_components(None, links.select("node", F.col("other").alias("key")).union(links.select("other", "other")))
+
+
+def _remaining_tasks(sets: DataFrame, linked: DataFrame, block_sets: int) -> DataFrame:
+    """Tasks that compare the sets outside their family's largest component with the whole family."""
+    placed = (sets.select("digest", "family").join(linked, F.col("digest") == F.col("node"), "left")
+              .select("digest", "family", F.coalesce("component", "digest").alias("component")))
+    sizes = placed.groupBy("family", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = (sizes.groupBy("family").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("n"))
+               .where(F.col("n") > F.col("top.n"))
+               .select("family", F.col("top.component").alias("largest"), F.ceil(F.col("top.n") / block_sets).alias("first"),
+                       F.ceil((F.col("n") - F.col("top.n")) / block_sets).alias("others")))
+    bulk, spread = F.col("component") == F.col("largest"), F.xxhash64("digest")
+    own = F.when(bulk, F.pmod(spread, "first")).otherwise(F.col("first") + F.pmod(spread, "others"))
+    end = F.col("first") + F.col("others")
+    dealt = (placed.join(largest, "family").withColumn("own", own)
+             .withColumn("with", F.explode(F.sequence(F.when(bulk, F.col("first")).otherwise(F.lit(0)), end - 1)))
+             .where("own != with")
+             .select("digest", "component", (F.least("own", "with") * end + F.greatest("own", "with")).alias("task")))
+    return sets.join(dealt, "digest")
+
+
+def link_families(sets: DataFrame, percent: int = PERCENT, block_sets: int = BLOCK_SETS) -> DataFrame:
+    """``node`` and ``component`` of every set with a link.
+
+    ``sets`` has ``digest``, ``tokens`` (sorted 64-bit hashes), ``family`` and
+    ``blocks``, the number of blocks of ``block_sets`` that the family fills.
+    """
+    def dealt(turn):
+        return turn * F.col("blocks") + F.pmod(F.xxhash64("digest", turn), "blocks")
+    turns = F.sequence(F.lit(1), F.least("blocks", F.lit(DEALS)))
+    links = _links(sets.select("family", F.col("digest").alias("component"), "tokens", F.explode(F.transform(turns, dealt)).alias("task")), percent)
+    linked = _linked(links)
+    large = sets.where("blocks > 1")
+    if large.isEmpty():
+        return linked
+    return _linked(links.union(_links(_remaining_tasks(large, linked, block_sets), percent)))
+
+
 def similarity_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                           size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Per row: its id, ``n_shingles`` and ``component_id``.
@@ -155,7 +208,8 @@ def similarity_components(docs: DataFrame, id_column: str = "doc_id", text_colum
         _profiler(size), "id long, text_key long, n_shingles long, digest binary, keys array<long>"), "profiles")
 
     held = profiles.where("n_shingles > 0")
-    keys = held.select("digest", F.explode("keys").alias("key")).distinct()
+    # equal sets have equal keys, so one row per set is shuffled and not one per key
+    keys = held.groupBy("digest").agg(F.any_value("keys").alias("keys")).select("digest", F.explode(F.array_distinct("keys")).alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
     families = connected_components(None, keys.join(shared, "key").select(F.col("digest").alias("node"), "key"))
     blocks = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
@@ -164,17 +218,10 @@ def similarity_components(docs: DataFrame, id_column: str = "doc_id", text_colum
                   .select("digest", F.col("component").alias("family"), "blocks", "first.id", "first.text_key"))
 
     same = keyed["id"].eqNullSafe(candidates["id"]) & (keyed["text_key"] == candidates["text_key"])
-    sets = (keyed.join(candidates, same).select("digest", "family", "blocks", "text")
-            .mapInArrow(_set_reader(size), "digest binary, family binary, blocks int, tokens binary")
-            .dropDuplicates(["digest"]))
-    own = F.pmod(F.hash("digest"), F.col("blocks"))
-    tasks = (sets.withColumn("own", own).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumn("low", F.least("own", "with")).withColumn("high", F.greatest("own", "with")))
-    links = settled(tasks.select("family", "low", "high", "digest", "tokens").groupBy("family", "low", "high")
-                    .applyInArrow(_linker(percent), "node binary, other binary"), "links")
-
-    members = links.select("node", F.col("other").alias("key")).union(links.select("other", "other"))
-    linked = connected_components(None, members)
+    sets = settled(keyed.join(candidates, same).select("digest", "family", "blocks", "text")
+                   .mapInArrow(_set_reader(size), "digest binary, family binary, blocks int, tokens binary")
+                   .dropDuplicates(["digest"]), "sets")
+    linked = link_families(sets, percent)
     named = (held.groupBy("digest").agg(F.min("id").alias("least"))
              .join(linked, F.col("digest") == F.col("node"), "left")
              .select("digest", "least", F.coalesce("component", "digest").alias("component")))

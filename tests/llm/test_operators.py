@@ -52,6 +52,24 @@ def test_similar_texts(docs, nothing):
     assert similarity_join.similarity_components(nothing).count() == 0
 
 
+def test_large_families_lose_no_link(spark):
+    # made up for the test: near copies around one text, chains of links, and sets that only share a family
+    random = np.random.default_rng(6)
+    base = random.integers(1, 2**60, 60).astype(np.uint64)
+    sets = []
+    for i in range(400):
+        own = (base if i % 8 else sets[-8 if i % 64 and i else 0] if sets else base).copy()
+        changed = random.choice(60, 3 if i % 8 else 4 if i % 64 else 40, replace=False)
+        own[changed] = random.integers(1, 2**60, len(changed))
+        sets.append(np.sort(own))
+    rows = [(i.to_bytes(2), b"f", 10, s.tobytes()) for i, s in enumerate(sets)]
+    frame = spark.createDataFrame(rows, "digest binary, family binary, blocks int, tokens binary")
+    linked = {bytes(r.node): bytes(r.component) for r in similarity_join.link_families(frame, 85, block_sets=40).collect()}
+    expected = similarity_join.link_sets(sets, 85)
+    assert len(set(expected)) > 5
+    assert [int.from_bytes(linked.get(row[0], row[0])) for row in rows] == expected.tolist()
+
+
 def test_passages(spark, docs, nothing):
     items = spark.createDataFrame([("a", " ".join(f"WORD{i}" for i in range(20, 32))), ("b", "one two"), ("c", None), ("d", "absent words")],
                                   "item_id string, text string")
