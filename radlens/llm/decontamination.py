@@ -8,12 +8,13 @@ full length. Shards hold whole documents, so nothing is shuffled.
 
 The benchmark reaches the tasks in blocks of a bounded number of words. A
 larger benchmark makes more blocks, each of which is one more pass over the
-rows, never a larger broadcast.
+rows, never a larger broadcast, and the driver holds two blocks at a time.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -189,7 +190,8 @@ def benchmark_blocks(benchmark: DataFrame, id_column: str, text_column: str, win
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  item_column: str = "item_id", item_text_column: str = "text", window: int = WINDOW) -> DataFrame:
+                  item_column: str = "item_id", item_text_column: str = "text", window: int = WINDOW,
+                  block_words: int = BLOCK_WORDS) -> DataFrame:
     """Benchmark passages in every document.
 
     Words are runs of ASCII letters and digits and of characters beyond ASCII,
@@ -204,9 +206,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
         F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"),
         F.lit(0).cast("long").alias("n_words"), F.lit(None).cast("binary").alias("hits"),
         F.array().cast("array<string>").alias("items"), F.lit(0).alias("longest"))
-    blocks = list(benchmark_blocks(benchmark, item_column, item_text_column, window))
-    for block in blocks:
-        frame = frame.mapInArrow(_searcher(block, block is blocks[-1]), FOUND)
+    blocks = benchmark_blocks(benchmark, item_column, item_text_column, window, block_words)
+    for block, following in itertools.pairwise(itertools.chain(blocks, [None])):
+        frame = frame.mapInArrow(_searcher(block, following is None), FOUND)
     return (frame.mapInArrow(_summaries, "id long, n_words long, n_hit long, n_items long, items_sha256 string, longest_match int")
             .withColumn("contaminated", F.col("n_hit") > 0).withColumnRenamed("id", id_column))
 

@@ -76,6 +76,7 @@ def test_passages(spark, docs, nothing):
     got = by_id(decontamination.find_passages(docs, items))
     assert {i: (r.n_hit, r.n_items, r.longest_match) for i, r in got.items() if r.contaminated} == {
         1: (12, 1, 12), 2: (12, 1, 12), 3: (12, 1, 12), 6: (2, 1, 2)}
+    assert by_id(decontamination.find_passages(docs, items, block_words=1)) == got  # one item a block
     assert sorted(r.doc_id or 0 for r in decontamination.drop_contaminated(docs, items).collect()) == [0, 4, 5, 7, 8]
     assert decontamination.find_passages(docs, items.limit(0)).where("contaminated").count() == 0
     assert decontamination.find_passages(nothing, items).count() == 0
