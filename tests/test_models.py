@@ -13,6 +13,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from radlens.operators.similarity import near_duplicate_groups
 from radlens.plans import identity, ingest, models, operations, studies
 from radlens.plans.identity import build_identity_clusters
 from radlens.sources.schemas import PATIENTS
@@ -123,6 +124,17 @@ def test_near_duplicate_impressions_on_built_rows(spark, workdir):
     assert len({r.group_id for r in got.values()}) == 1 and got["s1"].group_studies == 3
 
 
+@pytest.mark.parametrize("block_texts", [512, 16])
+def test_near_copies_are_found_among_texts_of_stock_sentences(spark, block_texts):
+    random = np.random.default_rng(3)
+    sentences = [" ".join(f"w{i}x{k}" for k in range(8)) for i in range(16)]
+    texts = [" ".join(sentences[i] for i in sorted(random.permutation(16)[:8])) for _ in range(1500)]
+    texts += [t.rsplit(" ", 4)[0] + " one other ending here" for t in texts[-300:]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc long, text string")
+    group = {r.doc: r.group_id for r in near_duplicate_groups(docs, block_texts=block_texts).collect()}
+    assert [i for i in range(1200, 1500) if i not in group or group[i] != group.get(i + 300)] == []
+
+
 def _strict(xml):
     try:
         root = ET.fromstring(xml)
