@@ -5,7 +5,8 @@ positions it has in a fixed set of licence templates. A pair at word ``p`` of a
 text and position ``t`` of a template votes for the diagonal ``p - t``: a notice
 quoted word for word has all its votes on one diagonal, one with inserted or
 missing words on a few neighbouring ones. Neighbouring diagonals are merged, and
-a span counts when it covers enough of the template's word pairs.
+a span counts when it covers enough of the template's word pairs, among them all
+that name the licence's version or variant.
 
 Votes are combined as bit masks of template positions, so the join's matches
 shrink to one row per diagonal before they are shuffled.
@@ -13,6 +14,7 @@ shrink to one row per diagonal before they are shuffled.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,20 +32,23 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Opening words of common licence notices, which need not name the licence.
+#: Opening words of common licence notices, which need not name the licence. Words in brackets
+#: tell it from other versions and variants, so each such run must stand in the text unbroken.
 NOTICES = {
-    "licensed under the apache license version 2 0": "apache-2.0",
+    "licensed under the [apache license] version [2 0]": "apache-2.0",
     "you may not use this file except in compliance with the license you may obtain a copy of the license at": "apache-2.0",
-    "licensed under the gnu general public license version 3": "gpl-3.0",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-    "public license as published by the free software foundation": "gpl",
+    "licensed under the [gnu general public license] [version 3]": "gpl-3.0",
+    "this program is free software you can redistribute it and or modify it under the terms of the [gnu general "
+    "public license] as published by the free software foundation": "gpl",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
     "documentation files the software to deal in the software without restriction": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted provided that "
     "the following conditions are met": "bsd",
-    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2.0",
-    "licensed under cc by nc 4 0": "cc-by-nc-4.0",
-    "licensed under a creative commons attribution 4 0 international license": "cc-by-4.0",
+    "this source code form is subject to the terms of the [mozilla public license] v [2 0]": "mpl-2.0",
+    "licensed under [cc by nc 4 0]": "cc-by-nc-4.0",
+    "licensed under [cc by nc version 4 0]": "cc-by-nc-4.0",
+    "licensed under a [creative commons attribution 4 0] international license": "cc-by-4.0",
+    "licensed under a [creative commons attribution cc by 4 0] international license": "cc-by-4.0",
 }
 PAIR = 2
 MIN_SHARE = 0.8
@@ -82,6 +87,15 @@ def template_positions(spark: SparkSession, phrases: dict[str, str], notices: di
     return spark.createDataFrame(rows, "gram long, template int, position int, bit long, pairs int, label string, phrase boolean")
 
 
+def naming_runs(template: str) -> list[int]:
+    """Per run of words in brackets, the bit mask of its word pairs' positions in the template."""
+    masks = []
+    for run in re.finditer(r"\[([^\]]*)\]", template):
+        before, words = (len(re.findall(r"\w+", part)) for part in (template[:run.start()], run[1]))
+        masks.append(((1 << (words - 1)) - 1) << before)
+    return masks
+
+
 def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
     """Licences named or quoted in every text.
@@ -101,15 +115,23 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
              .withColumn("diagonal", F.col("place") - F.col("position"))
              .groupBy("id", "row", "template", "pairs", "label", "phrase", "diagonal")
              .agg(F.bit_or("bit").alias("seen")))
+    # bits of the naming runs that stand unbroken on a diagonal, and of all that the template has
+    named = wanted = F.lit(0)
+    for number, text in enumerate([*phrases, *notices]):
+        if runs := naming_runs(text):
+            whole = [F.when(F.col("seen").bitwiseAND(F.lit(run)) == run, 1 << i).otherwise(0) for i, run in enumerate(runs)]
+            named = F.when(F.col("template") == number, sum(whole[1:], whole[0])).otherwise(named)
+            wanted = F.when(F.col("template") == number, (1 << len(runs)) - 1).otherwise(wanted)
     in_order = Window.partitionBy("row", "template").orderBy("diagonal")
     gap = F.col("diagonal") - F.lag("diagonal").over(in_order)
     opens = gap.isNull() | F.when(F.col("phrase") | (F.col("template") < 0), F.lit(True)).otherwise(gap > SLACK)
-    spans = (votes.withColumn("opens", opens.cast("long"))
+    spans = (votes.withColumn("opens", opens.cast("long")).withColumn("named", named)
              .withColumn("span", F.sum("opens").over(in_order))
              .groupBy("id", "row", "template", "pairs", "label", "phrase", "span")
-             .agg(F.bit_count(F.bit_or("seen")).alias("found"), F.min("diagonal").alias("start")))
+             .agg(F.bit_count(F.bit_or("seen")).alias("found"), F.bit_or("named").alias("named"),
+                  F.min("diagonal").alias("start")))
     share = F.col("found") / F.col("pairs")
-    found = spans.where(share >= F.when(F.col("phrase"), 1.0).otherwise(MIN_SHARE)).withColumn("share", share)
+    found = spans.where(share >= F.when(F.col("phrase"), 1.0).otherwise(MIN_SHARE)).where(F.col("named") == wanted).withColumn("share", share)
     is_text, is_phrase = F.col("template") < 0, F.col("phrase")
     is_notice = ~is_text & ~is_phrase
 

@@ -90,6 +90,19 @@ def test_licenses(docs, nothing):
     assert license_scan.scan_licenses(nothing).count() == 0
 
 
+def test_licences_of_other_versions_and_variants(spark):
+    texts = {"Licensed under the GNU General Public License version 2": "gpl",
+             "Licensed under the GNU General Public License, either version 3": "gpl,gpl-3.0",
+             "Licensed under the GNU Lesser General Public License version 3": "",
+             "licensed under CC BY-NC-SA 4.0": "cc-by", "licensed under CC BY-NC 4.0": "cc-by,cc-by-nc-4.0",
+             "licensed under CC BY-NC version 4.0": "cc-by,cc-by-nc-4.0",
+             "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "",
+             "Licensed under the Apache License, Version 2.0": "apache,apache-2.0"}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in license_scan.scan_licenses(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_shards(spark, nothing):
     ids = spark.range(5000).selectExpr("id AS doc_id", "'t' AS text")
     rows = sharding.assign_shards(ids, [1.0, 2.0, 1.0]).collect()
