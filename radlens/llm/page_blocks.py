@@ -7,7 +7,8 @@ import re
 from dataclasses import dataclass
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"
+    r"|<(script|style|noscript|template|title|textarea|svg)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[a-z]+")
@@ -29,7 +30,7 @@ def read_blocks(page: str) -> list[TextBlock]:
 
     A block ends where any tag opens or closes that isn't inline. Character
     references are decoded and white space becomes single spaces. Comments,
-    scripts, styles and the page title are no text. Unclosed tags end with the
+    scripts, styles, drawings and the page title are no text. Unclosed tags end with the
     tag around them, and an open paragraph with the next block.
     """
     blocks: list[TextBlock] = []

@@ -91,3 +91,9 @@ def test_blocks_of_unclosed_and_hidden_markup():
             "<!-- no --> end")
     assert [(b.text, "article" in b.path) for b in read_blocks(page)] == [("Home", False), ("A & b c", True), ("d e", True), ("end", False)]
     assert read_blocks("") == []
+
+
+def test_icons_hide_no_text_behind_them():
+    page = ("<p>a <svg-icon name='x'></svg-icon></p><p>b <svg class='i' viewBox=\"0 0 1 1\"/> c</p><template-view>d</template-view>"
+            "<p>e <svg/> f <svg width='1'><path d='z'/><text>no</text></svg> g</p>")
+    assert " ".join(b.text for b in read_blocks(page)) == "a b c d e f g"
