@@ -8,7 +8,9 @@ words, and by its length and share of link text.
 There are no labelled pages. The network learns from a bounded sample of pages
 that mark their article (``article`` or ``main``). Variants of these pages, with
 other names for the article and with further menus, notices, forms, adverts and
-comments, teach it to do without these marks.
+comments, teach it to do without these marks. Where no page marks its article,
+nothing can be learned, and a block counts as article text unless it stands in a
+page part such as a menu or is mostly links.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from radlens.llm.page_blocks import TextBlock, read_blocks
 from radlens.llm.tables import corpus_table
 
 TRAINING_PAGES = 1500
+TRAINING_BLOCKS = 100
 PATHS, WORDS, HIDDEN = 256, 64, 16
 INPUTS = PATHS + WORDS + 3
 _MARKS = frozenset({"article", "main"})
@@ -160,24 +163,56 @@ def pad(inputs: list[np.ndarray], labels: list[np.ndarray] | None = None) -> tup
     return (out, mask) if labels is None else (out, mask, marks)
 
 
-def train(pages: DataFrame, id_column: str = "page_id", html_column: str = "html", training_pages: int = TRAINING_PAGES) -> BlockLabeller:
-    """A labeller from at most ``training_pages`` pages, chosen by a hash of their id."""
-    sample = (pages.where(F.lower(F.col(html_column)).rlike("<(article|main)[ >]") & (F.length(html_column) < 20_000))
-              .orderBy(F.xxhash64(id_column)).limit(training_pages).select(html_column).toArrow())
-    random, examples = np.random.default_rng(9), []
-    for page in sample.column(0).to_pylist():
-        blocks = read_blocks(page)
-        labels = known_labels(blocks) if blocks else None
-        if labels is not None:
-            examples += [(describe(b), y) for b, y in ((blocks, labels), _variant(blocks, labels, random))]
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Two described examples, as marked and as a variant, from every page that marks its article."""
+    for whole in batches:
+        for start in range(0, whole.num_rows, 100):
+            batch, rows = whole.slice(start, 100), []
+            for draw, page in zip(batch.column("draw").to_pylist(), batch.column("html").to_pylist()):
+                blocks = read_blocks(page)
+                labels = known_labels(blocks) if blocks else None
+                if labels is None:
+                    continue
+                random = np.random.default_rng(draw % 2**63)
+                if len(blocks) > TRAINING_BLOCKS:
+                    begin = random.choice(np.flatnonzero(labels)) - random.integers(TRAINING_BLOCKS)
+                    begin = min(max(0, begin), len(blocks) - TRAINING_BLOCKS)
+                    blocks, labels = blocks[begin:begin + TRAINING_BLOCKS], labels[begin:begin + TRAINING_BLOCKS]
+                for turn, (some, marks) in enumerate(((blocks, labels), _variant(blocks, labels, random))):
+                    rows.append((draw, turn, describe(some).tobytes(), marks.tobytes()))
+            columns = zip(*rows) if rows else ((),) * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.binary(), pa.binary()))],
+                                             ["draw", "turn", "inputs", "labels"])
+
+
+def train(pages: DataFrame, id_column: str = "page_id", html_column: str = "html",
+          training_pages: int = TRAINING_PAGES) -> BlockLabeller | None:
+    """A labeller from at most ``training_pages`` pages of any length, chosen by a hash of their id.
+
+    A page of more than ``TRAINING_BLOCKS`` blocks teaches by a run of so many, at random but with article text.
+    None when no page marks its article.
+    """
+    marked = (pages.where(F.lower(F.col(html_column)).rlike(r"<(article|main)[\s>]"))
+              .select(F.xxhash64(id_column).alias("draw"), F.col(html_column).alias("html")))
+    last = marked.select("draw").orderBy("draw").limit(training_pages).agg(F.max("draw")).first()[0]
+    if last is None:
+        return None
+    # pages are described where they are read, so that their html stays there
+    sample = (marked.where(F.col("draw") <= last).mapInArrow(_examples, "draw long, turn int, inputs binary, labels binary")
+              .orderBy("draw", "turn").limit(2 * training_pages).select("inputs", "labels").toArrow())
+    examples = [(np.frombuffer(x.as_py(), np.float32).reshape(-1, INPUTS), np.frombuffer(y.as_py()))
+                for x, y in zip(sample.column(0), sample.column(1))]
+    if not examples:
+        return None
     model = BlockLabeller()
-    if examples:
-        model.fit(examples)
+    model.fit(examples)
     return model
 
 
-def article_blocks(pages: list[list[TextBlock]], model: BlockLabeller, batch: int = 64) -> list[list[TextBlock]]:
-    """The blocks of every page that belong to its article."""
+def article_blocks(pages: list[list[TextBlock]], model: BlockLabeller | None, batch: int = 64) -> list[list[TextBlock]]:
+    """The blocks of every page that belong to its article, by names and links alone without a model."""
+    if model is None:
+        return [[b for b in blocks if not set(b.path) & set(ASIDES) and 2 * b.links < len(b.text)] for blocks in pages]
     kept: list[list[TextBlock]] = [[] for _ in pages]
     order = sorted((i for i, blocks in enumerate(pages) if blocks), key=lambda i: len(pages[i]))
     while order:
@@ -190,7 +225,7 @@ def article_blocks(pages: list[list[TextBlock]], model: BlockLabeller, batch: in
     return kept
 
 
-def _extractor(model: BlockLabeller, names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _extractor(model: BlockLabeller | None, names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
@@ -201,7 +236,7 @@ def _extractor(model: BlockLabeller, names: list[str]) -> Callable[[Iterator[pa.
     return run
 
 
-def extract_text(pages: DataFrame, model: BlockLabeller, html_column: str = "html", text_column: str = "text") -> DataFrame:
+def extract_text(pages: DataFrame, model: BlockLabeller | None, html_column: str = "html", text_column: str = "text") -> DataFrame:
     """Every page's other columns and its main text, blocks joined by line ends; empty when there is none.
 
     A null page counts as empty.

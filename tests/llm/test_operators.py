@@ -142,6 +142,15 @@ def test_page_text(spark):
     assert got == {i: f"Title {i}\nSome text number {i} here." for i in range(300)} | {300: "", 301: ""}
 
 
+@pytest.mark.parametrize("mark", ["article", "section"])
+def test_page_text_of_long_or_unmarked_pages(spark, mark):
+    text = "word " * 5000 + "end"
+    page = f"<nav><a>Menu</a></nav><{mark}><h1>Title</h1><p>{text}</p></{mark}><footer>All rights</footer>"
+    pages = spark.createDataFrame([(i, page) for i in range(200)], "page_id long, html string")
+    got = block_labeller.extract_text(pages, block_labeller.train(pages)).collect()
+    assert {r.text for r in got} == {f"Title\n{text}"}
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_tokens(spark, docs, nothing):
     got = by_id(byte_pairs.encode_and_decode(docs))
