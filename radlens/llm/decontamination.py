@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radlens.llm.tables import corpus_table
+from radlens.llm.tables import corpus_table, document_key
 from radlens.llm.words import ALPHANUMERIC, Words, slices, split_words
 
 WINDOW = 10
@@ -214,9 +214,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", **columns: str) -> DataFrame:
-    """Documents without any benchmark passage, with all their columns."""
-    found = find_passages(docs, benchmark, id_column, **columns).where("contaminated")
-    return docs.join(found.select(id_column).distinct(), id_column, "left_anti").select(docs.columns)
+    """Documents without any benchmark passage, with all their columns; ids may be null or repeated."""
+    keyed = docs.withColumn("_document", document_key(id_column, columns.get("text_column", "text")))
+    found = find_passages(keyed, benchmark, "_document", **columns).where("contaminated")
+    return keyed.join(found.select("_document").distinct(), "_document", "left_anti").select(docs.columns)
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

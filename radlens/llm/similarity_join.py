@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radlens.llm.tables import corpus_table, settled
+from radlens.llm.tables import corpus_table, document_key, settled
 from radlens.llm.words import NOT_SPACE, distinct_per_text, mix, shingles, slices, split_words
 from radlens.operators.graph import connected_components
 
@@ -233,10 +233,20 @@ def similarity_components(docs: DataFrame, id_column: str = "doc_id", text_colum
 
 def drop_similar(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  size: int = 5, percent: int = 80) -> DataFrame:
-    """The document with the smallest id of every component, with all columns; ids are unique."""
-    components = similarity_components(docs, id_column, text_column, size, percent)
-    dropped = components.where(F.col(id_column) != F.col("component_id")).select(id_column)
-    return docs.join(dropped, id_column, "left_anti").select(docs.columns)
+    """The document with the smallest id of every component, with all columns.
+
+    Null ids come last, and the texts' hashes decide between equal ids. Rows equal
+    in id and text stay or go together.
+    """
+    keyed = docs.withColumn("_document", document_key(id_column, text_column))
+    components = similarity_components(keyed, "_document", text_column, size, percent)
+    others = settled(components.where("_document != component_id").select("_document", "component_id"), "near-copies")
+    members = others.union(others.select("component_id", "component_id")).distinct()
+    ranked = (keyed.select("_document", F.struct(F.col(id_column).isNull(), F.col(id_column), "_document").alias("rank"))
+              .join(members, "_document"))
+    first = ranked.groupBy("component_id").agg(F.min("rank").getField("_document").alias("first"))
+    dropped = members.join(first, "component_id").where("_document != first").select("_document")
+    return keyed.join(dropped, "_document", "left_anti").select(docs.columns)
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radlens.session import checkpoint_root
@@ -31,6 +31,11 @@ def settled(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def document_key(id_column: str, text_column: str) -> Column:
+    """A number for a document's id and text together, for ids that may be null or repeated."""
+    return F.xxhash64(F.col(id_column), F.col(text_column))
+
+
 def numbered(frame: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """``id``, ``text`` (null becomes empty) and ``row``, which tells rows of equal ids apart."""
     return frame.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"),

@@ -82,6 +82,18 @@ def test_passages(spark, docs, nothing):
     assert decontamination.find_passages(nothing, items).count() == 0
 
 
+def test_null_and_repeated_ids_drop_no_other_document(spark):
+    copy, leak = " ".join(f"w{i}" for i in range(60)), " ".join(f"q{i}" for i in range(12))
+    rows = [(None, copy + " x"), (5, copy + " y"), (5, "another text"), (3, copy), (None, "one two three four five six seven " + leak), (7, leak), (7, "clean")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = similarity_join.drop_similar(docs).collect()
+    assert {tuple(r) for r in kept} == set(rows[2:])
+    items = spark.createDataFrame([("a", leak)], "item_id string, text string")
+    assert {tuple(r) for r in decontamination.drop_contaminated(docs, items).collect()} == {*rows[:4], rows[6]}
+    nameless = docs.where("doc_id is null or doc_id = 5").where("text like 'w0 %'")
+    assert [r.doc_id for r in similarity_join.drop_similar(nameless).collect()] == [5]
+
+
 def test_licenses(docs, nothing):
     got = by_id(license_scan.scan_licenses(docs))
     assert (got[7].base_labels, got[7].labels, got[7].n_base, got[7].first_word) == ("apache", "apache,apache-2.0", 1, 3)
