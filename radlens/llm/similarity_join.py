@@ -20,6 +20,7 @@ Two sets linked at the threshold share a band key with a probability above
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,12 +34,26 @@ from radlens.operators.graph import connected_components
 
 SHINGLE_WORDS = 4
 PERCENT = 85
-BANDS, BAND_HASHES = 44, 6
+MISSED = 1e-9
+BAND_HASHES, MOST_HASHES = 6, 450
 BLOCK_SETS = 2048
 GROUP_SETS = 32
 DEALS = 2
 
-_MULTIPLIERS = np.random.default_rng(7).integers(0, 2**31, BANDS * BAND_HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+
+def band_shape(percent: int) -> tuple[int, int]:
+    """Bands and hashes per band with which sets linked at ``percent`` share no band key with a probability below ``MISSED``.
+
+    Lower thresholds have fewer hashes per band, which keeps the number of all hashes near ``MOST_HASHES``.
+    """
+    if not 0 < percent <= 100:
+        raise ValueError(f"percent must be above 0 and at most 100: {percent}")
+    for hashes in range(BAND_HASHES, 0, -1):
+        same = (percent / 100) ** hashes
+        bands = 1 if same == 1 else math.ceil(math.log(MISSED) / math.log1p(-same))
+        if bands * hashes <= MOST_HASHES:
+            break
+    return bands, hashes
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -58,26 +73,29 @@ def _digests(tokens: np.ndarray, first: np.ndarray) -> list[bytes | None]:
     return [s.tobytes() if n else None for s, n in zip(sums, np.diff(first))]
 
 
-def _band_keys(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
+def _band_keys(tokens: np.ndarray, first: np.ndarray, bands: int, hashes: int) -> np.ndarray:
     """One key per band for every set that isn't empty."""
     starts = first[:-1][np.diff(first) > 0]
-    keys = np.zeros((len(starts), BANDS), np.uint64)
+    keys = np.zeros((len(starts), bands), np.uint64)
     if len(starts):
         short = (tokens >> np.uint64(32)).astype(np.uint32)
-        for i, factor in enumerate(_MULTIPLIERS):
+        factors = np.random.default_rng(7).integers(0, 2**31, bands * hashes, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+        for i, factor in enumerate(factors):
             least = np.minimum.reduceat(short * factor, starts)
-            keys[:, i // BAND_HASHES] = mix(keys[:, i // BAND_HASHES] + least + np.uint64(i))
+            keys[:, i // hashes] = mix(keys[:, i // hashes] + least + np.uint64(i))
     return keys
 
 
-def _profiler(size: int):
+def _profiler(size: int, percent: int):
+    bands, hashes = band_shape(percent)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end, tokens, first in _sets(batch.column("text"), size):
                 part = batch.slice(start, end - start)
                 counts = np.diff(first)
-                keys = _band_keys(tokens, first).view(np.int64)
-                offsets = np.concatenate([[0], np.cumsum((counts > 0) * BANDS)]).astype(np.int32)
+                keys = _band_keys(tokens, first, bands, hashes).view(np.int64)
+                offsets = np.concatenate([[0], np.cumsum((counts > 0) * bands)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), part.column("text_key"), pa.array(counts, pa.int64()),
                      pa.array(_digests(tokens, first), pa.binary()),
@@ -205,7 +223,7 @@ def similarity_components(docs: DataFrame, id_column: str = "doc_id", text_colum
     text = F.coalesce(F.col(text_column), F.lit(""))
     keyed = docs.select(F.col(id_column).cast("long").alias("id"), text.alias("text"), F.xxhash64(text).alias("text_key"))
     profiles = settled(keyed.mapInArrow(
-        _profiler(size), "id long, text_key long, n_shingles long, digest binary, keys array<long>"), "profiles")
+        _profiler(size, percent), "id long, text_key long, n_shingles long, digest binary, keys array<long>"), "profiles")
 
     held = profiles.where("n_shingles > 0")
     # equal sets have equal keys, so one row per set is shuffled and not one per key

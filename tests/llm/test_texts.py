@@ -59,6 +59,13 @@ def test_links_equal_brute_force():
     assert similarity_join.link_sets(sets, 85).tolist() == [root(i) for i in range(150)]
 
 
+def test_linked_sets_share_a_band_at_every_threshold():
+    for percent in range(1, 101):
+        bands, hashes = similarity_join.band_shape(percent)
+        assert (1 - (percent / 100) ** hashes) ** bands <= 1e-9
+    assert similarity_join.band_shape(85) == (44, 6)
+
+
 def test_pair_interactions_equal_the_double_sum():
     random_ = np.random.default_rng(4)
     model = quality_model.FactorizationMachine(0.5, random_.normal(size=9), random_.normal(size=(9, 3)))
