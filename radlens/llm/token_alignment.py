@@ -31,7 +31,7 @@ from radlens.llm.token_store import encode_slice
 from radlens.llm.words import gather_runs, slices
 
 LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES, PART_BYTES = 3 << 20, 1 << 19  # a block is aligned part by part, which bounds a task's memory
 ID_BITS = 20  # of a token id, so that two ids and a text's number fit in 64 bits
 LARGE_GROUP = 256
 FACTS = ["n_a", "n_b", "n_groups", "n_links"]
@@ -81,9 +81,9 @@ def _piece_model(path: str):
 
 
 @functools.cache
-def _digits() -> Table:
-    """Decimal numerals of all token ids."""
-    return Table.of([b"%d" % i for i in range(1 << ID_BITS)])
+def _numerals(count: int) -> Table:
+    """Decimal numerals below ``count``."""
+    return Table.of([b"%d" % i for i in range(count)])
 
 
 def coalesce(a_lengths: np.ndarray, b_lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +139,7 @@ def written_groups(a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_group: n
     group = np.concatenate([a_group, b_group])[order]
     side = side[order]
     last = np.append((group[1:] != group[:-1]) | (side[1:] != side[:-1]), True)[:len(ids)]
-    numerals = _digits()
+    numerals = _numerals(1 << int(ids.max(initial=0)).bit_length())
     lengths = numerals.lengths[ids[order]] + 1
     ends = np.cumsum(lengths)
     out = np.empty(int(lengths.sum()), np.uint8)
@@ -193,12 +193,22 @@ def align_slice(texts: list[str], data: np.ndarray, offsets: np.ndarray, level_f
             "groups_sha256": [hashlib.sha256(w).hexdigest() if w else "" for w in written], "pairs": pairs, "links": counts}
 
 
+def _align_block(column: pa.Array, level_file: str, piece_file: str) -> dict[str, np.ndarray]:
+    """:func:`align_slice` of all texts, taken in parts."""
+    parts = []
+    for start, end, data, offsets in slices(column, PART_BYTES):
+        part = align_slice(column.slice(start, end - start).to_pylist(), data, offsets, level_file, piece_file)
+        part["pairs"] += np.uint64(start) << np.uint64(2 * ID_BITS)
+        parts.append(part)
+    return {name: np.concatenate([p[name] for p in parts]) for name in parts[0]}
+
+
 def _aligner(level_file: str, piece_file: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for start, end, data, offsets in slices(batch.column("text"), BLOCK_BYTES):
-                found = align_slice(batch.column("text").slice(start, end - start).to_pylist(), data, offsets, level_file, piece_file)
+            for start, end, _, _ in slices(batch.column("text"), BLOCK_BYTES):
+                found = _align_block(batch.column("text").slice(start, end - start), level_file, piece_file)
                 packed = pack_numbers(np.diff(found["pairs"], prepend=np.uint64(0)), found["links"])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([number], pa.int64()), pa.array([batch.column("id").slice(start, end - start).to_pylist()], pa.list_(pa.int64())),

@@ -57,7 +57,7 @@ def align(docs):
     return token_alignment.align_tokens(docs, f"{folder}/{token_alignment.LEVEL_FILE}", f"{folder}/{token_alignment.PIECE_FILE}")
 
 
-def test_equals_plain_python(spark, monkeypatch):
+def test_equals_plain_python(spark):
     folder = new_folder(spark, "test-aligned")
     rows = [(i, t, "x", 1) for i, t in enumerate(TEXTS)]
     spark.createDataFrame(rows, "doc_id long, text string, block string, pairs int").repartition(3).write.parquet(folder)
@@ -66,6 +66,16 @@ def test_equals_plain_python(spark, monkeypatch):
     assert got[0][0] > 0 and got[5][0] == 0
 
 
+def test_parts_of_a_block_give_the_same(monkeypatch):
+    import pyarrow as pa
+    files = [f"{os.environ['TOKENIZER_DIR']}/{name}" for name in (token_alignment.LEVEL_FILE, token_alignment.PIECE_FILE)]
+    texts = pa.array([t or "" for t in TEXTS])
+    whole = token_alignment._align_block(texts, *files)
+    monkeypatch.setattr(token_alignment, "PART_BYTES", 20)
+    parts = token_alignment._align_block(texts, *files)
+    assert all(whole[name].tolist() == parts[name].tolist() for name in whole)
+
+
 def test_large_groups_of_repeated_tokens():
     # one group of 400 by 300 tokens, and one of 1 by 1
     a, b = np.array([5, 6] * 200 + [7]), np.array([8] * 300 + [9])
