@@ -1,18 +1,18 @@
 """Text quality scores from a factorisation machine.
 
-A text is described by its hashed words and by bins of structure statistics.
-Besides a weight per feature, the model has a short vector per feature, and two
+A text is described by its hashed words and by bins of structure statistics and
+of numeric metadata. Besides a weight per feature, the model has a short vector per feature, and two
 features interact by the product of their vectors. All pairs are summed in
 linear time: half the difference between the square of the sum and the sum of
 the squares.
 
 The model is fitted on a bounded sample of labelled texts (``training_rows``,
-chosen by a hash of the id) and scores every text whole.
+chosen by a hash of the id), which one task reads, and scores every text whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radlens.llm.tables import corpus_table
+from radlens.llm.tables import corpus_table, unused_name
 from radlens.llm.words import NOT_SPACE, slices, split_words
 
 FOLDS, HELD_FOLD = 4, 2
@@ -41,11 +41,15 @@ _CLASSES = {
     "beyond ascii": _ALL >= 0xC0,
 }
 _STATISTICS = len(_CLASSES) + 5
-FEATURES = WORD_FEATURES + _STATISTICS * BINS
+METADATA = ("n_chars",)
+MODEL = "weights binary, factors binary, bias double"
 
 
-def describe(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features, their values and the offset of every text's first one."""
+def describe(data: np.ndarray, offsets: np.ndarray, metadata: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features, their values and the offset of every text's first one.
+
+    ``metadata`` has a row per text and a column per number; NaN stands for none.
+    """
     words, n = split_words(data, offsets, NOT_SPACE), len(offsets) - 1
     counts, text = words.counts(), words.texts()
     size = np.maximum(np.diff(offsets), 1)
@@ -58,13 +62,14 @@ def describe(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     shares = [np.diff(np.concatenate([[0], np.cumsum(kind[data])])[offsets]) / size for kind in _CLASSES.values()]
     bins = [np.sqrt(s) * (BINS - 1) for s in shares]  # finer for small shares
     bins += [np.log2(some), np.log2(size), size / some, distinct / some * (BINS - 1), top / some * (BINS - 1)]
+    bins += [np.where(np.isnan(m), 0, 1 + np.log2(1 + np.abs(m))) for m in metadata.T]
     structure = np.stack([np.clip(b, 0, BINS - 1).astype(np.int64) + WORD_FEATURES + i * BINS for i, b in enumerate(bins)], 1)
 
     weight = 1 + np.log(times)
     norm = np.sqrt(np.bincount(owner, weight**2, n))
     feature = np.concatenate([(key % np.uint64(WORD_FEATURES)).astype(np.int64), structure.ravel()])
-    value = np.concatenate([weight / norm[owner], np.full(structure.size, 1 / np.sqrt(_STATISTICS))])
-    owner = np.concatenate([owner, np.repeat(np.arange(n), _STATISTICS)])
+    value = np.concatenate([weight / norm[owner], np.full(structure.size, 1 / np.sqrt(len(bins)))])
+    owner = np.concatenate([owner, np.repeat(np.arange(n), len(bins))])
     order = np.argsort(owner, kind="stable")
     return feature[order], value[order], np.searchsorted(owner[order], np.arange(n + 1))
 
@@ -74,6 +79,7 @@ class FactorizationMachine:
     bias: float
     weights: np.ndarray
     factors: np.ndarray
+    metadata: tuple[str, ...] = ()
 
     def logits(self, feature: np.ndarray, value: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Score of every row; each has at least one feature."""
@@ -83,16 +89,16 @@ class FactorizationMachine:
         return self.bias + np.add.reduceat(self.weights[feature] * value, first[:-1]) + pairs.sum(1) / 2
 
 
-def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, rounds: int = 12, batch: int = 128,
+def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, features: int, rounds: int = 12, batch: int = 128,
         rate: float = 0.1, decay: float = 1e-4, seed: int = 3) -> FactorizationMachine:
     """Logistic loss, minimised with per-feature step sizes. Without both labels the model is a constant."""
     random = np.random.default_rng(seed)
     share = (labels.sum() + 1) / (len(labels) + 2)
-    model = FactorizationMachine(float(np.log(share / (1 - share))), np.zeros(FEATURES), random.normal(0, 0.02, (FEATURES, FACTORS)))
+    model = FactorizationMachine(float(np.log(share / (1 - share))), np.zeros(features), random.normal(0, 0.02, (features, FACTORS)))
     if len(np.unique(labels)) < 2:
         model.factors[:] = 0
         return model
-    seen_weight, seen_factor = np.full(FEATURES, 1e-2), np.full((FEATURES, FACTORS), 1e-2)
+    seen_weight, seen_factor = np.full(features, 1e-2), np.full((features, FACTORS), 1e-2)
     for _ in range(rounds):
         order = random.permutation(len(rows))
         for some in np.split(order, range(batch, len(order), batch)):
@@ -116,21 +122,32 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, rounds: i
     return model
 
 
-def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start, end, data, offsets in slices(batch.column("text")):
-            feature, value, first = describe(data, offsets)
-            ends = pa.array(first.astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("label").slice(start, end - start), pa.ListArray.from_arrays(ends, pa.array(feature.astype(np.int32))),
-                 pa.ListArray.from_arrays(ends, pa.array(value.astype(np.float32)))], ["label", "feature", "value"])
+def _numbers(batch: pa.RecordBatch, start: int, end: int, names: Sequence[str]) -> np.ndarray:
+    columns = [batch.column(n).slice(start, end - start).to_numpy(zero_copy_only=False).astype(float) for n in names]
+    return np.stack(columns, 1) if columns else np.zeros((end - start, 0))
+
+
+def _trainer(metadata: Sequence[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One model of all rows of a task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, labels = [], []
+        for batch in batches:
+            labels.append(batch.column("label").to_numpy())
+            for start, end, data, offsets in slices(batch.column("text")):
+                feature, value, first = describe(data, offsets, _numbers(batch, start, end, metadata))
+                rows += zip(np.split(feature.astype(np.int32), first[1:-1]), np.split(value.astype(np.float32), first[1:-1]))
+        model = fit(rows, np.concatenate([np.zeros(0), *labels]), WORD_FEATURES + (_STATISTICS + len(metadata)) * BINS)
+        yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()]), pa.array([model.factors.tobytes()]), pa.array([model.bias])],
+                                         ["weights", "factors", "bias"])
+    return run
 
 
-def _scorer(model: FactorizationMachine, names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _scorer(model: FactorizationMachine, text: str, metadata: list[str], names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [1 / (1 + np.exp(-model.logits(*describe(d, o)))) for _, _, d, o in slices(batch.column("_text"))]
-            kept = [batch.column(n) for n in names[:-1]]
+            scores = [1 / (1 + np.exp(-model.logits(*describe(d, o, _numbers(batch, start, end, metadata)))))
+                      for start, end, d, o in slices(batch.column(text))]
+            kept = batch.columns[:len(names) - 1]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(np.concatenate([np.zeros(0), *scores]))], names)
     return run
 
@@ -141,37 +158,51 @@ def is_held_out(id_column: str) -> Column:
 
 
 def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-          label_column: str = "quality", training_rows: int = TRAINING_ROWS) -> FactorizationMachine:
-    """A model of the labels outside the held-out fold; rows without id or label teach nothing."""
+          label_column: str = "quality", training_rows: int = TRAINING_ROWS, metadata: Sequence[str] = ()) -> FactorizationMachine:
+    """A model of the labels outside the held-out fold; rows without id or label teach nothing.
+
+    ``metadata`` names numeric columns of ``docs`` that describe a text besides its words.
+    """
     chosen = (labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull() & ~is_held_out(id_column))
-              .groupBy(id_column).agg(F.max(label_column).cast("double").alias("label"))
-              .orderBy(F.xxhash64(id_column)).limit(training_rows))
-    texts = docs.select(id_column, F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    # at most training_rows ids are broadcast and as many described texts come back
-    rows = (texts.join(F.broadcast(chosen), id_column).orderBy(F.xxhash64(id_column)).limit(training_rows).select("label", "text")
-            .mapInArrow(_described, "label double, feature array<int>, value array<float>")).toArrow()
-    pairs = [(f.values.to_numpy().astype(np.int64), v.values.to_numpy().astype(float)) for f, v in zip(rows.column("feature"), rows.column("value"))]
-    return fit(pairs, rows.column("label").to_numpy())
+              .groupBy(F.col(id_column).alias("id")).agg(F.max(label_column).cast("double").alias("label"))
+              .orderBy(F.xxhash64("id")).limit(training_rows))
+    numbers = [f"number{i}" for i in range(len(metadata))]
+    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"),
+                        *[F.col(f"`{m}`").cast("double").alias(n) for m, n in zip(metadata, numbers)])
+    # at most training_rows ids are broadcast, and one task learns from as many texts
+    rows = texts.join(F.broadcast(chosen), "id").orderBy(F.xxhash64("id")).limit(training_rows).select("label", "text", *numbers)
+    found = rows.coalesce(1).mapInArrow(_trainer(numbers), MODEL).first()
+    if found is None:  # a table without rows may have no task at all
+        return fit([], np.zeros(0), WORD_FEATURES + (_STATISTICS + len(metadata)) * BINS)
+    return FactorizationMachine(found.bias, np.frombuffer(found.weights), np.frombuffer(found.factors).reshape(-1, FACTORS), tuple(metadata))
 
 
 def score_quality(docs: DataFrame, model: FactorizationMachine, text_column: str = "text", columns: list[str] | None = None,
                   score_column: str = "score") -> DataFrame:
-    """``columns`` of every row (all by default) and its score, 0 to 1; a null text scores as an empty one."""
+    """``columns`` of every row (all by default) and its score, 0 to 1; a null text scores as an empty one.
+
+    ``docs`` needs the metadata columns that the model was trained with; nulls count as missing.
+    """
     names = docs.columns if columns is None else columns
-    kept = docs.select(*[F.col(f"`{c}`") for c in names], F.coalesce(F.col(text_column), F.lit("")).alias("_text"))
-    schema = kept.drop("_text").withColumn(score_column, F.lit(0.0)).schema
-    return kept.mapInArrow(_scorer(model, schema.names), schema)
+    text = unused_name(docs, "_text")
+    numbers = [unused_name(docs, f"_number{i}") for i in range(len(model.metadata))]
+    kept = [F.col(f"`{c}`") for c in names]
+    schema = docs.select(*kept, F.lit(0.0).alias(score_column)).schema
+    described = docs.select(*kept, F.coalesce(F.col(text_column), F.lit("")).alias(text),
+                            *[F.col(f"`{m}`").cast("double").alias(n) for m, n in zip(model.metadata, numbers)])
+    return described.mapInArrow(_scorer(model, text, numbers, schema.names), schema)
 
 
-def drop_poor(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def drop_poor(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD, metadata: Sequence[str] = METADATA) -> DataFrame:
     """Documents that a freshly trained model scores at ``threshold`` or more, with all their columns."""
-    scored = score_quality(docs, train(docs, labels), score_column="_score")
-    return scored.where(F.col("_score") >= threshold).drop("_score")
+    score = unused_name(docs, "_score")
+    scored = score_quality(docs, train(docs, labels, metadata=metadata), score_column=score)
+    return scored.where(F.col(score) >= threshold).drop(score)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document."""
     docs = corpus_table(spark, folder, "documents")
-    model = train(docs, corpus_table(spark, folder, "labels"))
+    model = train(docs, corpus_table(spark, folder, "labels"), metadata=METADATA)
     return score_quality(docs, model, columns=["doc_id"]).select(
         "doc_id", is_held_out("doc_id").alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -20,6 +20,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/radlens/corpus/{purpose}-{uuid.uuid4().hex}"
 
 
+def unused_name(frame: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it while ``frame`` has such a column; case doesn't count."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def settled(frame: DataFrame, purpose: str) -> DataFrame:
     """``frame`` written to shared storage and read back.
 

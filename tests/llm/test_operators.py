@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from radlens.llm import (block_labeller, byte_pairs, decontamination, exact_dedup, license_scan, ngram_model, quality_model,
                          sharding, similarity_join, token_store)
@@ -40,7 +41,9 @@ def test_exact_copies(docs, nothing):
         1: (2, 2, False), 2: (2, 2, True), 3: (3, 1, True), 4: (5, 2, False), 5: (5, 2, True), 6: (6, 1, True), 7: (7, 1, True),
         None: (None, 1, True), 8: (8, 1, True)}
     kept = exact_dedup.drop_copies(docs.union(docs))
-    assert kept.columns == docs.columns and kept.count() == 7
+    assert kept.columns == docs.columns and {tuple(r) for r in kept.collect()} == {ROWS[i] for i in (1, 2, 4, 5, 6, 7, 8)}
+    nulls = exact_dedup.drop_copies(docs.where("doc_id = 4"))
+    assert [tuple(r) for r in nulls.collect()] == [ROWS[3]]
     assert exact_dedup.label_copies(nothing).count() == 0
 
 
@@ -70,14 +73,38 @@ def test_large_families_lose_no_link(spark):
     assert [int.from_bytes(linked.get(row[0], row[0])) for row in rows] == expected.tolist()
 
 
+def plain_passages(text, items, window=10):
+    """Hit words of a text, and every maximal match as (item, item word, word, length)."""
+    words = [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for t in (text, *items.values())]
+    own, hits, found = words[0], set(), set()
+    for name, item in zip(items, words[1:]):
+        size = min(window, len(item))
+        for i in range(len(item) - size + 1 if item else 0):
+            for j in range(len(own) - size + 1):
+                if own[j:j + size] == item[i:i + size]:
+                    hits |= {*range(j, j + size)}
+                    if not (i and j and own[j - 1] == item[i - 1]):
+                        n = size
+                        while i + n < len(item) and j + n < len(own) and own[j + n] == item[i + n]:
+                            n += 1
+                        found.add((name, i, j, n))
+    return len(own), len(hits), found
+
+
 def test_passages(spark, docs, nothing):
-    items = spark.createDataFrame([("a", " ".join(f"WORD{i}" for i in range(20, 32))), ("b", "one two"), ("c", None), ("d", "absent words")],
-                                  "item_id string, text string")
-    got = by_id(decontamination.find_passages(docs, items))
-    assert {i: (r.n_hit, r.n_items, r.longest_match) for i, r in got.items() if r.contaminated} == {
-        1: (12, 1, 12), 2: (12, 1, 12), 3: (12, 1, 12), 6: (2, 1, 2)}
-    assert by_id(decontamination.find_passages(docs, items, block_words=1)) == got  # one item a block
-    assert sorted(r.doc_id or 0 for r in decontamination.drop_contaminated(docs, items).collect()) == [0, 4, 5, 7, 8]
+    texts = {"a": " ".join(f"WORD{i}" for i in range(20, 32)), "b": "one two", "c": None, "d": "absent words",
+             "e": " ".join(f"word{i}" for i in [*range(25, 40), *range(100, 115), 7])}
+    items = spark.createDataFrame(list(texts.items()), "item_id string, text string")
+    twice = docs.union(docs.where("doc_id = 3"))  # a repeated row
+    rows = decontamination.find_passages(twice, items).collect()
+    assert len(rows) == len(ROWS) + 1
+    for r in rows:
+        text = next(t for i, t, *_ in ROWS if i == r.doc_id)
+        n_words, n_hit, found = plain_passages(text and text[:5000], texts)
+        assert (r.n_hit, r.contaminated, {tuple(m) for m in r.matches}) == (n_hit, n_hit > 0, found)
+        assert r.n_words == n_words or len(text) > 5000
+    assert sorted(decontamination.find_passages(twice, items, block_words=1).collect(), key=str) == sorted(rows, key=str)  # one item a block
+    assert sorted(r.doc_id or 0 for r in decontamination.drop_contaminated(docs.withColumn("_document", F.lit(1)), items).collect()) == [0, 4, 5, 7, 8]
     assert decontamination.find_passages(docs, items.limit(0)).where("contaminated").count() == 0
     assert decontamination.find_passages(nothing, items).count() == 0
 
@@ -144,6 +171,9 @@ def test_quality_model(spark, nothing):
     scored = quality_model.score_quality(texts, quality_model.train(texts, labels)).collect()
     assert all((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in scored if r.doc_id < 400) and all(0 <= r.score <= 1 for r in scored)
     constant = quality_model.train(texts, labels.limit(0))
+    clashing = texts.selectExpr("*", "1 AS _text", "2 AS _Score", "'x' AS label", "if(doc_id % 3 = 0, null, doc_id) AS n_chars")
+    kept = quality_model.drop_poor(clashing, labels)
+    assert kept.columns == clashing.columns and {r.doc_id for r in kept.collect() if r.doc_id < 400} <= {*range(1, 400, 2)}
     assert quality_model.score_quality(nothing, constant, score_column="new").count() == 0
 
 
