@@ -8,12 +8,12 @@ full length. Shards hold whole documents, so nothing is shuffled.
 
 The benchmark reaches the tasks in blocks of a bounded number of words. A
 larger benchmark makes more blocks, each of which is one more pass over the
-rows, never a larger broadcast, and the driver holds two blocks at a time.
+rows, with its result written to shared storage, never a larger broadcast. The
+driver holds two blocks at a time.
 """
 
 from __future__ import annotations
 
-import hashlib
 import itertools
 from collections.abc import Callable, Iterator
 
@@ -22,13 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radlens.llm.tables import corpus_table, document_key
+from radlens.llm.tables import corpus_table, document_key, settled, unused_name
 from radlens.llm.words import ALPHANUMERIC, Words, slices, split_words
 
 WINDOW = 10
 BLOCK_WORDS = 1 << 20
 _END = np.uint64(0)
-FOUND = "id long, text string, n_words long, hits binary, items array<string>, longest int"
+MATCHES = "array<struct<item:string,item_word:long,word:long,length:long>>"
+FOUND = f"id long, text string, n_words long, n_hit long, matches {MATCHES}"
+_MATCH = pa.list_(pa.struct([("item", pa.string()), *[(n, pa.int64()) for n in ("item_word", "word", "length")]]))
 
 
 class Block:
@@ -41,6 +43,7 @@ class Block:
         hashes = np.concatenate([np.zeros(0, np.uint64), *(w.hashes for w in data)])
         self.ids = np.array(ids, dtype=object)
         self.words, place = with_ends(hashes, counts)
+        self.first = np.cumsum(counts + 1) - counts - 1
         item = np.repeat(np.arange(len(ids)), counts)
         left = np.repeat(np.cumsum(counts), counts) - np.arange(len(hashes))
         length = np.minimum(np.repeat(counts, counts), window)
@@ -120,6 +123,24 @@ def match_lengths(words: np.ndarray, block: Block, suffix: np.ndarray, position:
     return length
 
 
+def maximal_matches(words: np.ndarray, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Item suffix, position and length of every match that no earlier start would make longer."""
+    suffix, position = occurrences(words, block) if len(block.at) and len(words) else (np.zeros(0, np.int64),) * 2
+    along = (position - block.at[suffix] + len(block.words)) * (len(words) + 1) + position
+    starts = ~np.isin(along - 1, along)
+    suffix, position = suffix[starts], position[starts]
+    return suffix, position, match_lengths(words, block, suffix, position)
+
+
+def _covered(matches: list[dict]) -> int:
+    """Words inside any match."""
+    total = end = 0
+    for word, length in sorted((m["word"], m["length"]) for m in matches):
+        total += max(0, word + length - max(end, word))
+        end = max(end, word + length)
+    return total
+
+
 def _searcher(block: Block, last: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Adds one block's matches to what earlier blocks found in the same rows; the last drops the texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,46 +151,25 @@ def _searcher(block: Block, last: bool) -> Callable[[Iterator[pa.RecordBatch]],
                 text = pa.array([""] * (end - start)) if last else part.column("text")
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), text, pa.array(found.counts(), pa.int64()), *_merged(found, block, part)],
-                    ["id", "text", "n_words", "hits", "items", "longest"])
+                    ["id", "text", "n_words", "n_hit", "matches"])
     return run
 
 
 def _merged(found: Words, block: Block, part: pa.RecordBatch) -> list[pa.Array]:
     counts = found.counts()
-    words, place = with_ends(found.hashes, counts)
-    suffix, position = occurrences(words, block) if len(block.at) and len(place) else (np.zeros(0, np.int64),) * 2
-    length = match_lengths(words, block, suffix, position)
-    edge = np.zeros(len(words) + 1, np.int64)
-    np.add.at(edge, position, 1)
-    np.add.at(edge, position + block.length[suffix], -1)
-    hit = (np.cumsum(edge)[:-1] > 0)[place]
-    text = np.searchsorted(np.cumsum(counts + 1), position, "right")
-    longest = np.zeros(len(counts), np.int64)
-    np.maximum.at(longest, text, length)
-    pairs = np.unique(text * max(1, len(block.ids)) + block.item[suffix])
-    items: list[list[str]] = [list(x or ()) for x in part.column("items").to_pylist()]
-    for pair in pairs:
-        items[pair // len(block.ids)].append(block.ids[pair % len(block.ids)])
-    hits = part.column("hits").to_pylist()
-    for i in np.unique(text):
-        own = hit[found.first[i]:found.first[i + 1]]
-        if hits[i]:
-            own = own | np.unpackbits(np.frombuffer(hits[i], np.uint8), count=len(own)).astype(bool)
-        hits[i] = np.packbits(own).tobytes()
-    return [pa.array(hits, pa.binary()), pa.array(items, pa.list_(pa.string())),
-            pa.array(np.maximum(longest, part.column("longest").to_numpy()), pa.int32())]
-
-
-def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        n_hit = [int(np.unpackbits(np.frombuffer(x, np.uint8)).sum()) if x else 0 for x in batch.column("hits").to_pylist()]
-        items = [sorted(set(x)) for x in batch.column("items").to_pylist()]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("n_words"), pa.array(n_hit, pa.int64()),
-             pa.array([len(x) for x in items], pa.int64()),
-             pa.array([hashlib.sha256(",".join(x).encode()).hexdigest() for x in items], pa.string()),
-             batch.column("longest")],
-            ["id", "n_words", "n_hit", "n_items", "items_sha256", "longest_match"])
+    words, _ = with_ends(found.hashes, counts)
+    suffix, position, length = maximal_matches(words, block)
+    ends = np.cumsum(counts + 1)
+    text = np.searchsorted(ends, position, "right")
+    item = block.item[suffix]
+    matches, n_hit = part.column("matches").to_pylist(), part.column("n_hit").to_pylist()
+    for t, i, at, word, n in zip(text.tolist(), item.tolist(), (block.at[suffix] - block.first[item]).tolist(),
+                                 (position - (ends - counts - 1)[text]).tolist(), length.tolist()):
+        matches[t].append({"item": block.ids[i], "item_word": at, "word": word, "length": n})
+    for t in np.unique(text).tolist():
+        matches[t].sort(key=lambda m: (m["word"], m["item"], m["item_word"]))
+        n_hit[t] = _covered(matches[t])
+    return [pa.array(n_hit, pa.int64()), pa.array(matches, _MATCH)]
 
 
 def benchmark_blocks(benchmark: DataFrame, id_column: str, text_column: str, window: int,
@@ -177,7 +177,7 @@ def benchmark_blocks(benchmark: DataFrame, id_column: str, text_column: str, win
     """The benchmark's items in blocks, at least one; texts are read one block at a time."""
     ids: list[str] = []
     texts: list[str] = []
-    size = 0
+    size, some = 0, False
     rows = benchmark.select(F.col(id_column).cast("string"), F.coalesce(F.col(text_column), F.lit("")))
     for item, text in rows.toLocalIterator():
         ids.append("" if item is None else item)
@@ -185,8 +185,9 @@ def benchmark_blocks(benchmark: DataFrame, id_column: str, text_column: str, win
         size += text.count(" ") + 1
         if size >= block_words:
             yield Block(ids, texts, window)
-            ids, texts, size = [], [], 0
-    yield Block(ids, texts, window)
+            ids, texts, size, some = [], [], 0, True
+    if ids or not some:
+        yield Block(ids, texts, window)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -197,29 +198,35 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
     Words are runs of ASCII letters and digits and of characters beyond ASCII,
     with A-Z lower-cased. A passage is ``window`` consecutive words of an item,
     or all words of a shorter one. Columns: the id, ``n_words``, ``n_hit``
-    (words inside any passage), ``n_items`` and ``items_sha256`` (items with
-    passages here, as sorted strings joined by commas), ``longest_match`` (words
-    of the longest verbatim match, 0 without one) and ``contaminated``. A null
-    or wordless text has no passages; neither has a null or wordless item.
+    (words inside any passage), ``contaminated`` and ``matches``, the longest
+    verbatim matches in the order of the document: ``item``, its word and the
+    document's ``word`` at which the match starts, from 0, and ``length`` in
+    words. A null or wordless text has no passages; neither has a null or
+    wordless item. An item without an id counts as one with an empty id.
     """
     frame = docs.select(
         F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"),
-        F.lit(0).cast("long").alias("n_words"), F.lit(None).cast("binary").alias("hits"),
-        F.array().cast("array<string>").alias("items"), F.lit(0).alias("longest"))
+        F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"), F.array().cast(MATCHES).alias("matches"))
     blocks = benchmark_blocks(benchmark, item_column, item_text_column, window, block_words)
     for block, following in itertools.pairwise(itertools.chain(blocks, [None])):
         frame = frame.mapInArrow(_searcher(block, following is None), FOUND)
-    return (frame.mapInArrow(_summaries, "id long, n_words long, n_hit long, n_items long, items_sha256 string, longest_match int")
-            .withColumn("contaminated", F.col("n_hit") > 0).withColumnRenamed("id", id_column))
+        if following is not None:
+            frame = settled(frame, "passages")
+    return frame.select(F.col("id").alias(id_column), "n_words", "n_hit", (F.col("n_hit") > 0).alias("contaminated"), "matches")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", **columns: str) -> DataFrame:
     """Documents without any benchmark passage, with all their columns; ids may be null or repeated."""
-    keyed = docs.withColumn("_document", document_key(id_column, columns.get("text_column", "text")))
-    found = find_passages(keyed, benchmark, "_document", **columns).where("contaminated")
-    return keyed.join(found.select("_document").distinct(), "_document", "left_anti").select(docs.columns)
+    key = unused_name(docs, "_document")
+    keyed = docs.withColumn(key, document_key(id_column, columns.get("text_column", "text")))
+    found = find_passages(keyed, benchmark, key, **columns).where("contaminated")
+    return keyed.join(found.select(key).distinct(), key, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Benchmark passages in every document."""
-    return find_passages(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"))
+    """Benchmark passages in every document: words, items and the longest match."""
+    found = find_passages(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"))
+    items = F.array_sort(F.array_distinct("matches.item"))
+    return found.select("doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
+                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), "contaminated",
+                        F.coalesce(F.array_max("matches.length"), F.lit(0)).alias("longest_match"))
