@@ -16,10 +16,12 @@ from radlens.llm.tables import corpus_table
 
 
 def _keyed(docs: DataFrame, id_column: str, text_column: str, salts: int) -> DataFrame:
+    """Id, text, its digest, a salt, and the row's other columns with a mark for a null text."""
     text = F.coalesce(F.col(text_column), F.lit(""))
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text_column]
     return docs.select(F.col(id_column).alias("_id"), text.alias("_text"), F.unhex(F.sha2(text, 256)).alias("_digest"),
                        F.pmod(F.hash(id_column), F.lit(salts)).alias("_salt"),
-                       F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
+                       F.struct(F.struct(*others).alias("others"), F.col(text_column).isNull().alias("no_text")).alias("_row"))
 
 
 def label_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", salts: int = 16) -> DataFrame:
@@ -55,7 +57,9 @@ def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     keyed = _keyed(docs, id_column, text_column, salts)
     best = F.max_by("_row", F.struct("_id")).alias("_row")
     salted = keyed.groupBy("_digest", "_salt", "_text").agg(best, F.max("_id").alias("_id"))
-    return salted.groupBy("_digest", "_text").agg(best).select("_row.*")
+    kept = salted.groupBy("_digest", "_text").agg(best)
+    text = F.when(~F.col("_row.no_text"), F.col("_text")).alias(text_column)
+    return kept.select(*[text if c == text_column else F.col(f"_row.others.`{c}`") for c in docs.columns])
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
