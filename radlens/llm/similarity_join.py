@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radlens.llm.tables import corpus_table, document_key, settled
+from radlens.llm.tables import corpus_table, document_key, settled, unused_name
 from radlens.llm.words import NOT_SPACE, distinct_per_text, mix, shingles, slices, split_words
 from radlens.operators.graph import connected_components
 
@@ -36,7 +36,7 @@ SHINGLE_WORDS = 4
 PERCENT = 85
 MISSED = 1e-9
 BAND_HASHES, MOST_HASHES = 6, 450
-BLOCK_SETS = 2048
+BLOCK_SETS = 512
 GROUP_SETS = 32
 DEALS = 2
 
@@ -256,15 +256,16 @@ def drop_similar(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     Null ids come last, and the texts' hashes decide between equal ids. Rows equal
     in id and text stay or go together.
     """
-    keyed = docs.withColumn("_document", document_key(id_column, text_column))
-    components = similarity_components(keyed, "_document", text_column, size, percent)
-    others = settled(components.where("_document != component_id").select("_document", "component_id"), "near-copies")
+    key = unused_name(docs, "_document")
+    keyed = docs.withColumn(key, document_key(id_column, text_column))
+    components = similarity_components(keyed, key, text_column, size, percent).withColumnRenamed(key, "node")
+    others = settled(components.where("node != component_id").select("node", "component_id"), "near-copies")
     members = others.union(others.select("component_id", "component_id")).distinct()
-    ranked = (keyed.select("_document", F.struct(F.col(id_column).isNull(), F.col(id_column), "_document").alias("rank"))
-              .join(members, "_document"))
-    first = ranked.groupBy("component_id").agg(F.min("rank").getField("_document").alias("first"))
-    dropped = members.join(first, "component_id").where("_document != first").select("_document")
-    return keyed.join(dropped, "_document", "left_anti").select(docs.columns)
+    ranked = (keyed.select(F.col(key).alias("node"), F.struct(F.col(id_column).isNull(), F.col(id_column), F.col(key).alias("node")).alias("rank"))
+              .join(members, "node"))
+    first = ranked.groupBy("component_id").agg(F.min("rank").getField("node").alias("first"))
+    dropped = members.join(first, "component_id").where("node != first").select(F.col("node").alias(key))
+    return keyed.join(dropped, key, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
