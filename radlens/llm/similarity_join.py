@@ -36,7 +36,7 @@ SHINGLE_WORDS = 4
 PERCENT = 85
 MISSED = 1e-9
 BAND_HASHES, MOST_HASHES = 6, 450
-BLOCK_SETS = 512
+BLOCK_SETS = 2048
 GROUP_SETS = 32
 DEALS = 2
 
