@@ -6,6 +6,7 @@ import pytest
 
 from radlens.plans import coordination, incremental, ingest, operations, runs, studies, timeline, turnaround
 from radlens.streaming import jobs as streaming
+from radlens.streaming import tracking
 
 from tests.compare import diff, duckdb_rows, spark_rows
 
@@ -82,6 +83,8 @@ JOBS = [
     (streaming.timeline_stream_upsert, timeline.TIMELINE_SQL),
     (streaming.reports_stream_turnaround, streaming.REPORTS_STREAM_TURNAROUND_SQL),
     (streaming.audit_stream_latest_status, runs.RUN_AUDIT_LOG_SQL),
+    (tracking.critical_result_alerts, tracking.CRITICAL_RESULT_ALERTS_SQL),
+    (tracking.live_order_tracking, tracking.LIVE_ORDER_TRACKING_SQL),
 ]
 
 
