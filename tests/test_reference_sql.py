@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from radlens.plans import coordination, incremental, ingest, operations, runs, studies, timeline, turnaround
+from radlens.plans import capacity, coordination, incremental, ingest, operations, pathways, runs, studies, timeline, turnaround
 from radlens.streaming import jobs as streaming
 from radlens.streaming import tracking
 
@@ -83,6 +83,11 @@ JOBS = [
     (streaming.timeline_stream_upsert, timeline.TIMELINE_SQL),
     (streaming.reports_stream_turnaround, streaming.REPORTS_STREAM_TURNAROUND_SQL),
     (streaming.audit_stream_latest_status, runs.RUN_AUDIT_LOG_SQL),
+    (capacity.scanner_busy_periods, capacity.SCANNER_BUSY_PERIODS_SQL),
+    (capacity.open_order_peaks, capacity.OPEN_ORDER_PEAKS_SQL),
+    (capacity.time_to_report_curve, capacity.TIME_TO_REPORT_CURVE_SQL),
+    (capacity.order_event_log, capacity.ORDER_EVENT_LOG_SQL),
+    (pathways.imaging_pathways, pathways.IMAGING_PATHWAYS_SQL),
     (tracking.critical_result_alerts, tracking.CRITICAL_RESULT_ALERTS_SQL),
     (tracking.live_order_tracking, tracking.LIVE_ORDER_TRACKING_SQL),
 ]
