@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from radlens.plans import coordination, identity, incremental, ingest, models, operations, runs, studies, timeline, turnaround
+from radlens.plans import (capacity, coordination, identity, incremental, ingest, models, operations, pathways, runs, search, studies,
+                           timeline, turnaround)
 from radlens.streaming import jobs as streaming
+from radlens.streaming import tracking
 
 JOBS = {
     # the three department reports
@@ -113,4 +115,14 @@ JOBS = {
     "patient_imaging_clusters": models.patient_imaging_clusters,
     "quality_anomaly_model": models.quality_anomaly_model,
     "impression_topic_model": models.impression_topic_model,
+    # waiting times, alerts, search
+    "critical_result_alerts": tracking.critical_result_alerts,
+    "live_order_tracking": tracking.live_order_tracking,
+    "scanner_busy_periods": capacity.scanner_busy_periods,
+    "ranked_report_search": search.ranked_report_search,
+    "misspelt_patients": identity.misspelt_patients,
+    "open_order_peaks": capacity.open_order_peaks,
+    "time_to_report_curve": capacity.time_to_report_curve,
+    "imaging_pathways": pathways.imaging_pathways,
+    "order_event_log": capacity.order_event_log,
 }

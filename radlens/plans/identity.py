@@ -32,3 +32,35 @@ def build_identity_clusters(patients: DataFrame) -> DataFrame:
 def patient_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Identity clusters of the patient register (see :func:`build_identity_clusters`)."""
     return build_identity_clusters(read_table(spark, source_dir, "patients"))
+
+
+def misspelt_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of patient ids whose name and birth date differ by one inserted, deleted or replaced character."""
+    return build_misspelt_pairs(read_table(spark, source_dir, "patients"))
+
+
+def build_misspelt_pairs(patients: DataFrame) -> DataFrame:
+    """``patient_id`` and ``other_patient_id`` (the larger) of every pair of entries one edit apart.
+
+    An entry is the lower-cased name with single spaces, and the birth date.
+    Each entry is filed under itself and under what is left when any one of its
+    characters is deleted. Two entries one edit apart share such a key, so no
+    other pairs are compared; the edit distance then confirms them.
+    """
+    entries = (patients.select("patient_id", normalized_name("name").alias("name"), parse_iso_date("dob").cast("string").alias("dob"))
+               .where("name != '' AND dob IS NOT NULL")
+               .select("patient_id", F.concat_ws("|", "name", "dob").alias("entry")).distinct())
+    size = F.length("entry")
+    place = F.sequence(F.lit(1), size)
+    left = F.transform(place, lambda i: F.struct(i.alias("place"), F.xxhash64(
+        F.concat(F.substring("entry", F.lit(1), i - 1), F.substring("entry", i + 1, size))).alias("key")))
+    texts = entries.select("entry").distinct()
+    cut = texts.select("entry", F.explode(left).alias("cut")).select("entry", "cut.place", "cut.key")
+    other = cut.select(F.col("entry").alias("other"), F.col("place").alias("other_place"), "key")
+    whole = texts.select(F.col("entry").alias("other"), F.xxhash64("entry").alias("key"))
+    replaced = cut.join(other, "key").where("place = other_place AND entry < other").select("entry", "other")
+    shortened = cut.join(whole, "key").select("entry", "other")
+    near = replaced.union(shortened).distinct().where(F.levenshtein("entry", "other") == 1)
+    ids = near.join(entries, "entry").join(entries.select(F.col("patient_id").alias("other_id"), F.col("entry").alias("other")), "other")
+    return (ids.where("patient_id != other_id")
+            .select(F.least("patient_id", "other_id").alias("patient_id"), F.greatest("patient_id", "other_id").alias("other_patient_id")).distinct())
