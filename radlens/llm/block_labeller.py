@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radlens.llm.page_blocks import TextBlock, read_blocks
-from radlens.llm.tables import corpus_table
+from radlens.llm.tables import corpus_table, unused_name
 
 TRAINING_PAGES = 1500
 TRAINING_BLOCKS = 100
@@ -225,12 +225,12 @@ def article_blocks(pages: list[list[TextBlock]], model: BlockLabeller | None, ba
     return kept
 
 
-def _extractor(model: BlockLabeller | None, names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _extractor(model: BlockLabeller | None, html_column: str, names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
-                found = article_blocks([read_blocks(page) for page in batch.column("_html").to_pylist()], model)
+                found = article_blocks([read_blocks(page) for page in batch.column(html_column).to_pylist()], model)
                 texts = pa.array(["\n".join(b.text for b in blocks) for blocks in found], pa.string())
                 yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names[:-1]), texts], names)
     return run
@@ -243,8 +243,9 @@ def extract_text(pages: DataFrame, model: BlockLabeller | None, html_column: str
     """
     kept = pages.drop(html_column, text_column)
     schema = kept.withColumn(text_column, F.lit("")).schema
-    source = pages.select(*[F.col(f"`{c}`") for c in kept.columns], F.coalesce(F.col(html_column), F.lit("")).alias("_html"))
-    return source.mapInArrow(_extractor(model, schema.names), schema)
+    source_name = unused_name(pages, "_html")
+    source = pages.select(*[F.col(f"`{c}`") for c in kept.columns], F.coalesce(F.col(html_column), F.lit("")).alias(source_name))
+    return source.mapInArrow(_extractor(model, source_name, schema.names), schema)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,15 +6,20 @@ import html
 import re
 from dataclasses import dataclass
 
+#: The rest of a tag, as browsers read it: a quote opens a value only behind an equals sign, and a
+#: value or tag that is never closed runs to the end of the page.
+_REST = r"""(?:[^>=]|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|))*+"""
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"
-    r"|<(script|style|noscript|template|title|textarea|svg)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/]){_REST}(?<=/)>"
+    r"|<(script|style|noscript|template|title|textarea|svg)(?=[\s/>])[^>]*+>.*?(?:</\1\s*>|\Z)|<[!?][^>]*+(?:>|\Z)"
+    rf"|<(/?)([a-zA-Z][\w:-]*+)({_REST})(?:>|\Z)", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[a-z]+")
 #: Tags that don't end a block of text.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
+#: Open tags that are remembered at most; text below deeper ones belongs to the last.
+DEEPEST = 512
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
@@ -69,7 +74,8 @@ def read_blocks(page: str) -> list[TextBlock]:
                 if paragraph is not None:
                     del stack[paragraph:]
             named = [w for groups in _NAMES.findall(match[4]) for w in _WORD.findall("".join(groups).lower())]
-            stack.append((tag, (tag, *("." + w for w in named))))
+            if len(stack) < DEEPEST:
+                stack.append((tag, (tag, *("." + w for w in named))))
     texts.append(page[at:])
     close()
     return blocks

@@ -2,14 +2,15 @@
 
 import os
 import re
+import time
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from radlens.llm import (block_labeller, byte_pairs, decontamination, exact_dedup, license_scan, ngram_model, quality_model,
-                         sharding, similarity_join, token_store)
+from radlens.llm import (block_labeller, byte_pairs, decontamination, exact_dedup, license_scan, ngram_model, page_blocks,
+                         quality_model, sharding, similarity_join, token_store)
 from radlens.llm.tables import new_folder
 
 LONG = " ".join(f"word{i}" for i in range(300))
@@ -142,6 +143,14 @@ def test_licences_of_other_versions_and_variants(spark):
     assert [got[i] for i in range(len(texts))] == list(texts.values())
 
 
+def test_scattered_words_are_no_notice(spark):
+    notice = next(t for t, label in license_scan.NOTICES.items() if label == "bsd").split()
+    texts = [" ".join(w + " filler" for w in notice), " ".join([*notice[:5], "two", "more", *notice[5:12], "here", *notice[12:]]),
+             " ".join(w + (" filler" if i % 2 else "") for i, w in enumerate(notice))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in license_scan.scan_licenses(docs).collect()} == {0: "", 1: "bsd", 2: ""}
+
+
 def test_shards(spark, nothing):
     ids = spark.range(5000).selectExpr("id AS doc_id", "'t' AS text")
     rows = sharding.assign_shards(ids, [1.0, 2.0, 1.0]).collect()
@@ -184,6 +193,24 @@ def test_page_text(spark):
     assert got == {i: f"Title {i}\nSome text number {i} here." for i in range(300)} | {300: "", 301: ""}
 
 
+def test_pages_with_broken_tags():
+    # made up for the test: stray, missing and unclosed quotes, and a page of nothing else
+    pages = {"<p title='it's'>Text one don't go</p><p>Second</p>": ["Text one don't go", "Second"],
+             '<p class="a"">He said "hello" and left.</p>': ['He said "hello" and left.'],
+             "<p data-x = 'a>b' checked>In</p><p>1 < 2 & 3 > 2</p>": ["In", "1 < 2 & 3 > 2"],
+             '<p>Before</p><p title="never closed>lost': ["Before"], "": [], '<a x="' * 170_000: []}
+    started = time.process_time()
+    assert {page: [b.text for b in page_blocks.read_blocks(page)] for page in pages} == pages
+    assert time.process_time() - started < 2
+
+
+def test_page_columns_may_clash(spark):
+    pages = spark.createDataFrame([(1, "<p>Only text</p>", "a", "b")], "page_id long, html string, _html string, text string")
+    got = block_labeller.extract_text(pages, None)
+    assert got.columns == ["page_id", "_html", "text"] and [tuple(r) for r in got.collect()] == [(1, "a", "Only text")]
+    assert block_labeller.extract_text(pages.limit(0), None).count() == 0
+
+
 @pytest.mark.parametrize("mark", ["article", "section"])
 def test_page_text_of_long_or_unmarked_pages(spark, mark):
     text = "word " * 5000 + "end"
