@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from radlens.llm.tables import corpus_table, numbered
@@ -52,7 +52,7 @@ NOTICES = {
 }
 PAIR = 2
 MIN_SHARE = 0.8
-SLACK = 3
+DRIFT = 6  # words that a notice may gain or lose in all
 _END_OF_TEXT = 0
 
 
@@ -122,14 +122,15 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             whole = [F.when(F.col("seen").bitwiseAND(F.lit(run)) == run, 1 << i).otherwise(0) for i, run in enumerate(runs)]
             named = F.when(F.col("template") == number, sum(whole[1:], whole[0])).otherwise(named)
             wanted = F.when(F.col("template") == number, (1 << len(runs)) - 1).otherwise(wanted)
-    in_order = Window.partitionBy("row", "template").orderBy("diagonal")
-    gap = F.col("diagonal") - F.lag("diagonal").over(in_order)
-    opens = gap.isNull() | F.when(F.col("phrase") | (F.col("template") < 0), F.lit(True)).otherwise(gap > SLACK)
-    spans = (votes.withColumn("opens", opens.cast("long")).withColumn("named", named)
-             .withColumn("span", F.sum("opens").over(in_order))
-             .groupBy("id", "row", "template", "pairs", "label", "phrase", "span")
-             .agg(F.bit_count(F.bit_or("seen")).alias("found"), F.bit_or("named").alias("named"),
-                  F.min("diagonal").alias("start")))
+    # neighbouring diagonals are merged up to a fixed distance, so scattered words never add up to a notice
+    near = Window.partitionBy("row", "template").orderBy("diagonal").rangeBetween(0, DRIFT)
+    exact = F.col("phrase") | (F.col("template") < 0)
+
+    def merged(bits: str) -> Column:
+        return F.when(exact, F.col(bits)).otherwise(F.bit_or(bits).over(near))
+    spans = votes.withColumn("named", named).select(
+        "id", "row", "template", "pairs", "label", "phrase", F.bit_count(merged("seen")).alias("found"), merged("named").alias("named"),
+        F.col("diagonal").alias("start"))
     share = F.col("found") / F.col("pairs")
     found = spans.where(share >= F.when(F.col("phrase"), 1.0).otherwise(MIN_SHARE)).where(F.col("named") == wanted).withColumn("share", share)
     is_text, is_phrase = F.col("template") < 0, F.col("phrase")
