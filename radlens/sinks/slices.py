@@ -7,7 +7,8 @@ results read from an earlier run stay readable, and a run that stops before its
 ledger entry changes nothing.
 
 The ledger has one row per slice and run, so its current state (one row per
-slice) is small enough to plan with: readers list exactly the partitions they need.
+slice) is small enough to plan with: readers list only the folders of runs that
+still own a slice, however many runs came before.
 """
 
 from __future__ import annotations
@@ -61,4 +62,7 @@ def current_rows(spark: SparkSession, path: str, schema: T.StructType, column: s
     wanted = F.lit(False)
     for run, slices in by_run.items():
         wanted = wanted | ((F.col(RUN) == F.lit(run)) & _one_of(column, slices))
-    return read_or_empty(spark, f"{path}/rows", full).where(wanted).drop(RUN)
+    if not by_run:
+        return spark.createDataFrame([], full).drop(RUN)
+    folders = [f"{path}/rows/{RUN}={run}" for run in by_run]
+    return spark.read.schema(full).option("basePath", f"{path}/rows").parquet(*folders).where(wanted).drop(RUN)

@@ -4,11 +4,13 @@ from datetime import date, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import types as T
 
 from radlens.plans.incremental import changed_batches, incremental_timeline_upsert
 from radlens.plans.timeline import patient_timeline
 from radlens.sources.readers import read_table
 from radlens.sources.schemas import REPORTS, RUN_AUDIT
+from radlens.sinks.slices import current_rows, replace_slices
 from radlens.streaming import jobs
 from radlens.streaming.changelog import current_view, read_changes, write_batch
 
@@ -169,3 +171,15 @@ def test_streams_read_tables_stored_as_folders(spark, workdir):
     folder = f"{workdir}/feed"
     spark.createDataFrame(rows, REPORTS).repartition(3).write.parquet(f"{folder}/reports.parquet")
     assert jobs.reports_stream_dedup(spark, folder).select("report_id").distinct().count() == 5
+
+
+def test_replaced_runs_are_not_read_again(spark, workdir):
+    schema = T.StructType([T.StructField("value", T.LongType())])
+    path = f"{workdir}/table"
+    assert current_rows(spark, path, schema, "day").count() == 0
+    for run in range(4):
+        rows = spark.createDataFrame([(run, "a"), (run, "b"), (run, None)], "value long, day string")
+        replace_slices(rows if run < 3 else rows.limit(0), path, "day", {"a": None, "b": None, None: None} if run < 3 else {"b": None})
+    current = current_rows(spark, path, schema, "day")
+    assert sorted(map(str, current.collect())) == ["Row(value=2, day='a')", "Row(value=2, day=None)"]
+    assert len({file.split("/run=")[1].split("/")[0] for file in current.inputFiles()}) == 1
