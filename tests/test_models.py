@@ -246,8 +246,10 @@ def test_forecast_anomalies_clusters_and_topics_have_sane_shapes(spark, data_roo
     clusters = models.patient_imaging_clusters(spark, source, k=4, output_dir=f"{workdir}/km")
     assert {r.cluster for r in clusters.select("cluster").distinct().collect()} <= {0, 1, 2, 3}
     topics = models.impression_topic_model(spark, source, k=4, output_dir=f"{workdir}/lda")
-    # exactly the impressions without any word have no topic
-    wordless = studies.impression_keyword_flags(spark, source).where(~F.col("impression").rlike(r"\p{L}"))
+    # every study has a row; exactly those without an impression, or without a word in it, have no topic
+    flagged = studies.impression_keyword_flags(spark, source)
+    assert topics.count() == spark.read.parquet(f"{source}/studies.parquet").count()
+    wordless = flagged.where(F.col("impression").isNull() | ~F.col("impression").rlike(r"\p{L}"))
     without = topics.where(F.col("topic").isNull())
     assert {r.study_id for r in without.collect()} == {r.study_id for r in wordless.collect()}
     assert topics.where(F.col("topic").isNotNull() & (~F.col("topic").between(0, 3) | F.col("top_terms").isNull())).count() == 0
