@@ -10,8 +10,10 @@
    groups whose bound reaches the threshold, and which are not yet wholly
    connected to the query, are opened for exact counts.
 3. A family of several blocks is dealt twice, at random, which connects the bulk
-   of a large group of near copies. Only its sets outside the largest component
-   are then compared with the whole family, block by block.
+   of a large group of near copies. If its sets outside the largest component fit
+   one block, they are then compared with the whole family. Otherwise the family is
+   a chain of loosely similar sets, and each is compared only with the sets that
+   share a band key with it.
 4. Components are built from the links found, at most one per set and task.
 
 Two sets linked at the threshold share a band key with a probability above
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 
 from radlens.llm.tables import corpus_table, document_key, settled, unused_name
 from radlens.llm.words import NOT_SPACE, distinct_per_text, mix, shingles, slices, split_words
-from radlens.operators.graph import connected_components
+from radlens.operators.graph import connected_components, shared_components
 
 SHINGLE_WORDS = 4
 PERCENT = 85
@@ -104,6 +106,23 @@ def _profiler(size: int, percent: int):
     return run
 
 
+def _key_reader(percent: int):
+    """Band keys of sets that are at hand as tokens."""
+    bands, hashes = band_shape(percent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, GROUP_SETS):
+                part = batch.slice(start, GROUP_SETS)
+                sets = [np.frombuffer(t, np.uint64) for t in part.column("tokens").to_pylist()]
+                first = np.cumsum([0, *map(len, sets)])
+                keys = _band_keys(np.concatenate(sets), first, bands, hashes).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("digest"), pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * bands),
+                                                                     pa.array(keys.ravel()))], ["digest", "keys"])
+    return run
+
+
 def _set_reader(size: int):
     """Texts to shingle sets, for the few documents that have similar ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,10 +193,8 @@ def _linked(links: DataFrame) -> DataFrame:
     return connected_components(None, links.select("node", F.col("other").alias("key")).union(links.select("other", "other")))
 
 
-def _remaining_tasks(sets: DataFrame, linked: DataFrame, block_sets: int) -> DataFrame:
+def _tasks_outside_largest(placed: DataFrame, block_sets: int) -> DataFrame:
     """Tasks that compare the sets outside their family's largest component with the whole family."""
-    placed = (sets.select("digest", "family").join(linked, F.col("digest") == F.col("node"), "left")
-              .select("digest", "family", F.coalesce("component", "digest").alias("component")))
     sizes = placed.groupBy("family", "component").agg(F.count(F.lit(1)).alias("n"))
     largest = (sizes.groupBy("family").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("n"))
                .where(F.col("n") > F.col("top.n"))
@@ -186,17 +203,33 @@ def _remaining_tasks(sets: DataFrame, linked: DataFrame, block_sets: int) -> Dat
     bulk, spread = F.col("component") == F.col("largest"), F.xxhash64("digest")
     own = F.when(bulk, F.pmod(spread, "first")).otherwise(F.col("first") + F.pmod(spread, "others"))
     end = F.col("first") + F.col("others")
-    dealt = (placed.join(largest, "family").withColumn("own", own)
-             .withColumn("with", F.explode(F.sequence(F.when(bulk, F.col("first")).otherwise(F.lit(0)), end - 1)))
-             .where("own != with")
-             .select("digest", "component", (F.least("own", "with") * end + F.greatest("own", "with")).alias("task")))
-    return sets.join(dealt, "digest")
+    return (placed.join(largest, "family").withColumn("own", own)
+            .withColumn("with", F.explode(F.sequence(F.when(bulk, F.col("first")).otherwise(F.lit(0)), end - 1)))
+            .where("own != with")
+            .select("digest", "component", "family", (F.least("own", "with") * end + F.greatest("own", "with")).alias("task")))
+
+
+def _remaining_tasks(sets: DataFrame, linked: DataFrame, percent: int, block_sets: int) -> DataFrame:
+    """Tasks for the links that random blocks of large families may have missed."""
+    placed = settled(sets.select("digest", "family").join(linked, F.col("digest") == F.col("node"), "left")
+                     .select("digest", "family", F.coalesce("component", "digest").alias("component")), "placed")
+    sizes = placed.groupBy("family", "component").agg(F.count(F.lit(1)).alias("n"))
+    loose = sizes.groupBy("family").agg((F.sum("n") - F.max("n")).alias("apart")).where(F.col("apart") > block_sets).select("family")
+    loose = settled(loose, "loose-families")
+    tasks = _tasks_outside_largest(placed.join(loose, "family", "left_anti"), block_sets)
+    if not loose.isEmpty():
+        keys = sets.join(loose, "family", "left_semi").select("digest", "tokens").mapInArrow(
+            _key_reader(percent), "digest binary, keys array<long>")
+        buckets = (keys.select("digest", F.explode(F.array_distinct("keys")).alias("family"))
+                   .join(placed.select("digest", "component"), "digest").select("digest", "family", "component"))
+        tasks = tasks.union(_tasks_outside_largest(settled(buckets, "buckets"), block_sets))
+    return sets.select("digest", "tokens").join(tasks, "digest")
 
 
 def link_families(sets: DataFrame, percent: int = PERCENT, block_sets: int = BLOCK_SETS) -> DataFrame:
     """``node`` and ``component`` of every set with a link.
 
-    ``sets`` has ``digest``, ``tokens`` (sorted 64-bit hashes), ``family`` and
+    ``sets`` has ``digest``, ``tokens`` (sorted 64-bit hashes), ``family`` (a number) and
     ``blocks``, the number of blocks of ``block_sets`` that the family fills.
     """
     def dealt(turn):
@@ -207,7 +240,7 @@ def link_families(sets: DataFrame, percent: int = PERCENT, block_sets: int = BLO
     large = sets.where("blocks > 1")
     if large.isEmpty():
         return linked
-    return _linked(links.union(_links(_remaining_tasks(large, linked, block_sets), percent)))
+    return _linked(links.union(_links(_remaining_tasks(large, linked, percent, block_sets), percent)))
 
 
 def similarity_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -228,16 +261,16 @@ def similarity_components(docs: DataFrame, id_column: str = "doc_id", text_colum
     held = profiles.where("n_shingles > 0")
     # equal sets have equal keys, so one row per set is shuffled and not one per key
     keys = held.groupBy("digest").agg(F.any_value("keys").alias("keys")).select("digest", F.explode(F.array_distinct("keys")).alias("key"))
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    families = connected_components(None, keys.join(shared, "key").select(F.col("digest").alias("node"), "key"))
+    # families only gather candidates, so 64 bits of a digest are enough to name a set here
+    families = settled(shared_components(keys.select(F.xxhash64("digest").alias("node"), "key")), "families")
     blocks = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
     one_each = held.groupBy("digest").agg(F.min(F.struct("id", "text_key")).alias("first"))
-    candidates = (families.join(blocks, "component").join(one_each, F.col("node") == F.col("digest"))
+    candidates = (families.join(blocks, "component").join(one_each, F.col("node") == F.xxhash64("digest"))
                   .select("digest", F.col("component").alias("family"), "blocks", "first.id", "first.text_key"))
 
     same = keyed["id"].eqNullSafe(candidates["id"]) & (keyed["text_key"] == candidates["text_key"])
     sets = settled(keyed.join(candidates, same).select("digest", "family", "blocks", "text")
-                   .mapInArrow(_set_reader(size), "digest binary, family binary, blocks int, tokens binary")
+                   .mapInArrow(_set_reader(size), "digest binary, family long, blocks int, tokens binary")
                    .dropDuplicates(["digest"]), "sets")
     linked = link_families(sets, percent)
     named = (held.groupBy("digest").agg(F.min("id").alias("least"))

@@ -66,14 +66,41 @@ def test_large_families_lose_no_link(spark):
         changed = random.choice(60, 3 if i % 8 else 4 if i % 64 else 40, replace=False)
         own[changed] = random.integers(1, 2**60, len(changed))
         sets.append(np.sort(own))
-    rows = [(i.to_bytes(2), b"f", 10, s.tobytes()) for i, s in enumerate(sets)]
-    frame = spark.createDataFrame(rows, "digest binary, family binary, blocks int, tokens binary")
+    rows = [(i.to_bytes(2), 1, 10, s.tobytes()) for i, s in enumerate(sets)]
+    frame = spark.createDataFrame(rows, "digest binary, family long, blocks int, tokens binary")
     linked = {bytes(r.node): bytes(r.component) for r in similarity_join.link_families(frame, 85, block_sets=40).collect()}
     expected = similarity_join.link_sets(sets, 85)
     assert len(set(expected)) > 5
     assert [int.from_bytes(linked.get(row[0], row[0])) for row in rows] == expected.tolist()
 
 
+def test_components_equal_all_pairs(spark):
+    # made up for the test: pairs a little above and below the threshold, chains of edits, repeated rows, short texts
+    random = np.random.default_rng(8)
+    texts = ["", None, "two words", "Two  WORDS", "two words more"]
+    for _ in range(150):
+        words = [f"w{n}" for n in random.integers(0, 10**6, 80)]
+        texts.append(" ".join(words))
+        for _ in range(random.integers(1, 4)):
+            for at in random.choice(80, random.integers(1, 4), replace=False):
+                words[at] += "x"
+            texts.append(" ".join(words))
+    texts.append(texts[9])
+    sets = []
+    for text in texts:
+        words = (text or "").lower().split()
+        sets.append({tuple(words[i:i + 4]) for i in range(max(1, len(words) - 3))} if words else set())
+    label, links = list(range(len(texts))), 0
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if a and b and 100 * len(a & b) >= 85 * len(a | b):
+                links += 1
+                label = [min(label[i], label[j]) if x in (label[i], label[j]) else x for x in label]
+    assert links > 100
+    got = by_id(similarity_join.similarity_components(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [(got[i].n_shingles, got[i].component_id) for i in range(len(texts))] == [(len(s), label[i]) for i, s in enumerate(sets)]
+
+
 def plain_passages(text, items, window=10):
     """Hit words of a text, and every maximal match as (item, item word, word, length)."""
     words = [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for t in (text, *items.values())]
