@@ -50,13 +50,26 @@ def _are_stars(ties: DataFrame) -> bool:
         "out > 1 or out > 0 and into > 0").isEmpty()
 
 
+def linked_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest node) of every node linked with another.
+
+    ``links`` has the two ends of each link, ``node`` and ``other``, in any order.
+    """
+    ties = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("to"))
+    return _components(ties.where("node != to").distinct().checkpoint())
+
+
 def shared_components(memberships: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """``node`` and ``component`` (its smallest node) of every node that shares a key with another."""
     ties = _ties(memberships.select(F.col(node).alias("node"), F.col(key).alias("key")))
+    return _components(ties).withColumnRenamed("node", node)
+
+
+def _components(ties: DataFrame) -> DataFrame:
     while not _are_stars(ties):
         ties = _contracted(ties)
     centres = ties.select("to", "to").distinct()
-    return ties.union(centres).toDF(node, "component")
+    return ties.union(centres).toDF("node", "component")
 
 
 def connected_components(nodes: DataFrame | None, memberships: DataFrame, node: str = "node",
