@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from radlens.llm.tables import corpus_table, document_key, settled, unused_name
 from radlens.llm.words import NOT_SPACE, distinct_per_text, mix, shingles, slices, split_words
-from radlens.operators.graph import connected_components, shared_components
+from radlens.operators.graph import linked_components, shared_components
 
 SHINGLE_WORDS = 4
 PERCENT = 85
@@ -189,10 +189,6 @@ def _links(tasks: DataFrame, percent: int) -> DataFrame:
                    .applyInArrow(_linker(percent), "node binary, other binary"), "links")
 
 
-def _linked(links: DataFrame) -> DataFrame:
-    return connected_components(None, links.select("node", F.col("other").alias("key")).union(links.select("other", "other")))
-
-
 def _tasks_outside_largest(placed: DataFrame, block_sets: int) -> DataFrame:
     """Tasks that compare the sets outside their family's largest component with the whole family."""
     sizes = placed.groupBy("family", "component").agg(F.count(F.lit(1)).alias("n"))
@@ -236,11 +232,11 @@ def link_families(sets: DataFrame, percent: int = PERCENT, block_sets: int = BLO
         return turn * F.col("blocks") + F.pmod(F.xxhash64("digest", turn), "blocks")
     turns = F.sequence(F.lit(1), F.least("blocks", F.lit(DEALS)))
     links = _links(sets.select("family", F.col("digest").alias("component"), "tokens", F.explode(F.transform(turns, dealt)).alias("task")), percent)
-    linked = _linked(links)
+    linked = linked_components(links)
     large = sets.where("blocks > 1")
     if large.isEmpty():
         return linked
-    return _linked(links.union(_links(_remaining_tasks(large, linked, percent, block_sets), percent)))
+    return linked_components(links.union(_links(_remaining_tasks(large, linked, percent, block_sets), percent)))
 
 
 def similarity_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

@@ -32,9 +32,12 @@ def settled(frame: DataFrame, purpose: str) -> DataFrame:
     """``frame`` written to shared storage and read back.
 
     Later steps then read files instead of repeating the work, and the loss of
-    an executor costs only the tasks that ran on it.
+    an executor costs only the tasks that ran on it. Spark deletes the shuffle
+    files of finished steps when their plans are collected as garbage, which a
+    driver with free memory puts off; asking for it here keeps executors' disks free.
     """
     folder = new_folder(frame.sparkSession, purpose)
+    frame.sparkSession.sparkContext._jvm.System.gc()
     frame.write.option("compression", "zstd").parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
