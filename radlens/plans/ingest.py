@@ -12,7 +12,7 @@ from radlens.functions.dates import is_blank, parse_iso_date
 from radlens.functions.modality import normalize_modality
 from radlens.operators.typed import type_patients, type_studies, with_study_month
 from radlens.plans.sql_fragments import iso_date as _d, modality_group as _group
-from radlens.session import job_folder, source_name
+from radlens.session import job_folder, run_folder, source_name
 from radlens.sinks.slices import current_rows, current_slices, replace_slices
 from radlens.sources.readers import read_table, read_tables
 from radlens.sources.schemas import NOT_NULL, SCHEMAS
@@ -52,8 +52,23 @@ def load_studies_checked(spark: SparkSession, source_dir: str, strict: bool = Fa
     return type_studies(checked), observation
 
 
-def load_studies(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
-    """Typed studies; nothing dropped. Violation counts are observed while the rows are read."""
+def write_violations(raw: DataFrame, table: str, date_column: str, path: str) -> None:
+    """Write one row per check of ``raw``: table_name, violation (such as null_dob), rows_violating, row_count."""
+    measures = _violation_measures(table, date_column)
+    counts = raw.agg(F.count(F.lit(1)).alias("row_count"), *measures)
+    names = [c for c in counts.columns if c != "row_count"]
+    pairs = ", ".join(f"'{c}', `{c}`" for c in names)
+    counts.selectExpr(f"'{table}' as table_name", f"stack({len(names)}, {pairs}) as (violation, rows_violating)", "row_count") \
+        .write.parquet(path)
+
+
+def load_studies(spark: SparkSession, source_dir: str, strict: bool = False, violations_path: str | None = None) -> DataFrame:
+    """Typed studies; nothing dropped.
+
+    Counts of NULLs and invalid dates go to a small table of the run at ``violations_path``.
+    """
+    write_violations(read_table(spark, source_dir, "studies"), "studies", "study_date",
+                     violations_path or f"{run_folder(spark, 'load_studies', source_dir)}/violations")
     return load_studies_checked(spark, source_dir, strict)[0].select(
         "study_id", "patient_id", "modality", "study_date", "quality_score", "report_xml")
 
@@ -65,8 +80,13 @@ def load_patients_checked(spark: SparkSession, source_dir: str, strict: bool = F
     return type_patients(checked), observation
 
 
-def load_patients(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
-    """Typed patient register; nothing dropped, repeated ids kept."""
+def load_patients(spark: SparkSession, source_dir: str, strict: bool = False, violations_path: str | None = None) -> DataFrame:
+    """Typed patient register; nothing dropped, repeated ids kept.
+
+    Counts of NULLs and invalid birth dates go to a small table of the run at ``violations_path``.
+    """
+    write_violations(read_table(spark, source_dir, "patients"), "patients", "dob",
+                     violations_path or f"{run_folder(spark, 'load_patients', source_dir)}/violations")
     return load_patients_checked(spark, source_dir, strict)[0]
 
 

@@ -28,6 +28,9 @@ def test_load_studies_observes_violations_and_strict_mode_fails(spark, workdir):
     assert counts["null_report_xml"] == 1 and counts["invalid_study_date"] == 2
     with pytest.raises(ingest.SchemaViolationError):
         ingest.load_studies(spark, src, strict=True)
+    assert ingest.load_studies(spark, src, violations_path=f"{workdir}/violations").count() == 4
+    written = {r.violation: (r.table_name, r.rows_violating, r.row_count) for r in spark.read.parquet(f"{workdir}/violations").collect()}
+    assert written["invalid_study_date"] == ("studies", 2, 4) and written["null_patient_id"] == ("studies", 0, 4)
 
 
 def test_quarantine_rerun_adds_no_rows(spark, workdir):

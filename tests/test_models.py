@@ -5,7 +5,7 @@ import os
 import re
 import xml.etree.ElementTree as ET
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -255,6 +255,18 @@ def test_forecast_anomalies_clusters_and_topics_have_sane_shapes(spark, data_roo
     assert topics.where(F.col("topic").isNotNull() & (~F.col("topic").between(0, 3) | F.col("top_terms").isNull())).count() == 0
 
 
+def test_planted_quality_drift_is_found(spark, workdir):
+    # made up for the test: steady scores, a bad third day, and a day of scores below the scale
+    first = date(2025, 1, 1)
+    rows = [(f"s{day}-{i}", i, "CT", str(first + timedelta(days=day)),
+             {2: 30, 40: -900}.get(day, 80 + (day + i) % 3), "<R/>") for day in range(60) for i in range(4)]
+    source = write_tables(spark, workdir, {"studies": rows})
+    found = models.quality_anomaly_model(spark, source).collect()
+    assert len(found) == 60 and sum(r.studies for r in found) == 240
+    assert {(r.study_date - first).days for r in found if r.is_anomaly} == {2, 40}
+    assert all(r.is_anomaly is not None for r in found)
+
+
 def test_forecast_backtest_matches_brute_force(spark, data_root):
     import pandas as pd
     from datetime import timedelta
