@@ -51,16 +51,20 @@ def build_misspelt_pairs(patients: DataFrame) -> DataFrame:
                .where("name != '' AND dob IS NOT NULL")
                .select("patient_id", F.concat_ws("|", "name", "dob").alias("entry")).distinct())
     size = F.length("entry")
-    place = F.sequence(F.lit(1), size)
-    left = F.transform(place, lambda i: F.struct(i.alias("place"), F.xxhash64(
-        F.concat(F.substring("entry", F.lit(1), i - 1), F.substring("entry", i + 1, size))).alias("key")))
-    texts = entries.select("entry").distinct()
-    cut = texts.select("entry", F.explode(left).alias("cut")).select("entry", "cut.place", "cut.key")
-    other = cut.select(F.col("entry").alias("other"), F.col("place").alias("other_place"), "key")
-    whole = texts.select(F.col("entry").alias("other"), F.xxhash64("entry").alias("key"))
-    replaced = cut.join(other, "key").where("place = other_place AND entry < other").select("entry", "other")
-    shortened = cut.join(whole, "key").select("entry", "other")
-    near = replaced.union(shortened).distinct().where(F.levenshtein("entry", "other") == 1)
-    ids = near.join(entries, "entry").join(entries.select(F.col("patient_id").alias("other_id"), F.col("entry").alias("other")), "other")
+    left = F.transform(F.sequence(F.lit(0), size), lambda i: F.struct(i.alias("place"), F.xxhash64(
+        F.when(i == 0, F.col("entry")).otherwise(F.concat(F.substring("entry", F.lit(1), i - 1), F.substring("entry", i + 1, size)))).alias("key")))
+    # place 0 is the whole entry; both sides of the join read the same shuffled keys
+    keys = (entries.select("entry").distinct().select("entry", F.explode(left).alias("cut"))
+            .select("entry", "cut.place", "cut.key").repartition("key"))
+    one, other = keys.alias("one"), keys.alias("other")
+    replaced = "one.place = other.place AND one.entry < other.entry"
+    shortened = "one.place > 0 AND other.place = 0"
+    # Spark takes the keys for as small as the register's file and would collect them for a broadcast
+    near = (one.join(other.hint("merge"), F.col("one.key") == F.col("other.key"))
+            .where(f"({replaced}) OR ({shortened})")
+            .select("one.entry", F.col("other.entry").alias("other"))
+            .where(F.levenshtein("entry", "other") == 1).distinct())
+    others = entries.select(F.col("patient_id").alias("other_id"), F.col("entry").alias("other"))
+    ids = near.join(entries.hint("merge"), "entry").join(others.hint("merge"), "other")
     return (ids.where("patient_id != other_id")
             .select(F.least("patient_id", "other_id").alias("patient_id"), F.greatest("patient_id", "other_id").alias("other_patient_id")).distinct())

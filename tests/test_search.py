@@ -62,3 +62,12 @@ def test_misspelt_patients_are_all_pairs_one_edit_apart(spark):
     expected = {(i, j) for i, a in entries for j, b in entries if i < j and one_edit(a, b)}
     found = identity.build_misspelt_pairs(spark.createDataFrame(rows, SCHEMAS["patients"])).collect()
     assert len(found) == len(expected) > 50 and {tuple(r) for r in found} == expected
+
+
+def test_misspelt_patients_keep_their_keys_out_of_broadcasts(spark, workdir):
+    # invented patients, in a file far below the size that Spark broadcasts
+    rows = [(i, f"{'Ann' * 40} {i}", "1980-01-02", "F") for i in range(12)]
+    source = write_tables(spark, workdir, {"patients": rows})
+    pairs = identity.misspelt_patients(spark, source)
+    assert len(pairs.collect()) == 45 + 4  # any two single digits; 10 with 0, 1 and 11; 11 with 1
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
