@@ -124,6 +124,22 @@ def test_near_duplicate_impressions_on_built_rows(spark, workdir):
     assert len({r.group_id for r in got.values()}) == 1 and got["s1"].group_studies == 3
 
 
+def test_near_copies_are_found_without_broadcasting_texts(spark, workdir):
+    # made up for the test: pairs of near copies in a file below the size that Spark broadcasts
+    texts = [" ".join(f"w{k // 2}x{i}" for i in range(300)) + f" end{k}" for k in range(1500)]
+    reports = [f"<Report><Title>T</Title><Impression>{text}</Impression></Report>" for text in texts]
+    src = write_tables(spark, workdir, {"studies": [(f"s{k}", k, "CT", "2025-01-01", 90, xml) for k, xml in enumerate(reports)]})
+    # an empty broadcast has 1 MB; the shingles have several
+    settings = {"spark.sql.maxBroadcastTableSize": "1200k", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert [r.group_studies for r in models.near_duplicate_impressions(spark, src).collect()] == [2] * 1500
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 @pytest.mark.parametrize("block_texts", [512, 16])
 def test_near_copies_are_found_among_texts_of_stock_sentences(spark, block_texts):
     random = np.random.default_rng(3)
